@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.functions.cleaning import count_where, fraction, pct_half_up
+from revlake.operators.ranking import top_rows_per_group
 
 KEY = "parent_asin"
 VOTES = "number_of_helpful_votes"
@@ -167,18 +168,6 @@ def fact_rating_distribution(product_reviews: DataFrame) -> DataFrame:
     )
 
 
-def top_rows_per_group(df: DataFrame, group: str | list[str], order: list, k: int) -> DataFrame:
-    """At most k rows per group, by ``order``; k is the feature, not a cap.
-
-    Planned as a window group limit: each task keeps only its k best rows per
-    group before the shuffle, so a huge group (a common or NULL title) sends
-    at most k rows per task across the network.
-    """
-    window = Window.partitionBy(*([group] if isinstance(group, str) else group)).orderBy(*order)
-    return (df.withColumn("_rank", F.row_number().over(window))
-            .filter(F.col("_rank") <= k).drop("_rank"))
-
-
 def fact_top_helpful_reviews(joined: DataFrame, k: int = TOP_HELPFUL_K) -> DataFrame:
     """For each product title, the k reviews with the most helpful votes.
 

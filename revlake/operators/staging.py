@@ -49,25 +49,28 @@ def raw_text(df: DataFrame, name: str):
 _WHOLE_NUMBER_FIELDS = {"helpful_vote", "rating_number"}
 
 
-def stg_reviews(raw: DataFrame) -> DataFrame:
+def stg_reviews(raw: DataFrame, extra: list | None = None) -> DataFrame:
     """Cleaned reviews, one row per raw review row.
 
     Columns: helpful_vote int (never NULL), parent_asin, rating int (1-5 or
-    NULL), text (NULL when blank).
+    NULL), text (NULL when blank), then any ``extra`` columns (e.g. the review
+    time) that a report carries along.
     """
     return raw.select(
         clean_votes(raw_number(raw, "helpful_vote")).alias("helpful_vote"),
         clean_text(raw_text(raw, KEY)).alias(KEY),
         clean_review_rating(raw_number(raw, "rating")).alias("rating"),
         clean_text(raw_text(raw, "text")).alias("text"),
+        *(extra or []),
     )
 
 
-def stg_meta(raw: DataFrame) -> DataFrame:
+def stg_meta(raw: DataFrame, extra: list | None = None) -> DataFrame:
     """Cleaned product rows, one row per raw product row; keys may repeat.
 
     Columns: parent_asin, average_rating decimal(3,2), number_of_ratings int,
-    price decimal(10,2), seller (from store), title.
+    price decimal(10,2), seller (from store), title, then any ``extra``
+    columns a report carries along.
     """
     return raw.select(
         clean_text(raw_text(raw, KEY)).alias(KEY),
@@ -76,6 +79,7 @@ def stg_meta(raw: DataFrame) -> DataFrame:
         clean_price(raw_number(raw, "price")).alias("price"),
         clean_text(raw_text(raw, "store")).alias("seller"),
         clean_text(raw_text(raw, "title")).alias("title"),
+        *(extra or []),
     )
 
 
