@@ -4,7 +4,8 @@ The ``sql`` folder beside this module holds one DuckDB statement per job,
 written straight from each job's definition over views named after the input
 tables. The test suite runs them on small inputs and compares the results with
 the Spark jobs. ``{day_l_staging}`` expands to shared CTEs (day L, both
-cleaned feeds and their join) and ``{ws}`` to the whitespace set that
+cleaned feeds and their join), ``{day_r_reviews}`` to the cleaned reviews of
+day R and ``{ws}`` to the whitespace set that
 cleaning trims.
 """
 
@@ -34,8 +35,9 @@ def _read(name: str) -> str:
 
 def load(name: str) -> str:
     text = _read(name)
-    if "{day_l_staging}" in text:
-        text = text.replace("{day_l_staging}", _read("_day_l_staging"))
+    for part in ("day_l_staging", "day_r_reviews"):
+        if "{" + part + "}" in text:
+            text = text.replace("{" + part + "}", _read("_" + part))
     return text.replace("{ws}", _whitespace_literal())
 
 
