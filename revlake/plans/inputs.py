@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlake.operators import staging
 from revlake.sources import snapshots, tables
@@ -20,17 +21,29 @@ from revlake.sources import snapshots, tables
 class DailyInputs:
     """Lazy, shared DataFrames for one folder of snapshot tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, day: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None, day: str | None = None,
+                 reviews: DataFrame | None = None, products: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
         self._day = day
+        self._reviews = reviews
+        self._products = products
+
+    @classmethod
+    def from_frames(cls, reviews: DataFrame, products: DataFrame, day: str | None = None) -> "DailyInputs":
+        """Inputs over snapshot DataFrames that carry a ``run_date`` column."""
+        return cls(reviews.sparkSession, None, day, reviews, products)
 
     @cached_property
     def reviews_all(self) -> DataFrame:
+        if self._reviews is not None:
+            return self._reviews
         return tables.review_snapshots(self.spark, self.folder)
 
     @cached_property
     def products_all(self) -> DataFrame:
+        if self._products is not None:
+            return self._products
         return tables.product_snapshots(self.spark, self.folder)
 
     @cached_property
@@ -81,3 +94,50 @@ class DailyInputs:
     @cached_property
     def latest_raw_reviews(self) -> DataFrame:
         return snapshots.on_day(self.reviews_all, self.latest_review_day)
+
+
+class StoreInputs(DailyInputs):
+    """Inputs read from two partitioned snapshot stores instead of tables.
+
+    Days are found by listing partition folders, and each day is read on its
+    own, so days whose inferred column types differ never need merging.
+    Records that are not JSON objects (a ``_corrupt_record`` row) are not
+    reviews or products and are left out.
+    """
+
+    def __init__(self, spark: SparkSession, review_store: str, product_store: str,
+                 day: str | None = None):
+        super().__init__(spark, None, day)
+        self.review_store = review_store
+        self.product_store = product_store
+
+    @cached_property
+    def review_days(self) -> list[str]:
+        return snapshots.store_days(self.spark, self.review_store)
+
+    @cached_property
+    def product_days(self) -> list[str]:
+        return snapshots.store_days(self.spark, self.product_store)
+
+    def _records(self, store: str, day: str | None) -> DataFrame:
+        if day is None:
+            raise ValueError(f"store {store} has no usable day")
+        df = snapshots.read_store(self.spark, store, day)
+        if CORRUPT in df.columns:
+            df = df.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+        return df
+
+    @cached_property
+    def raw_reviews(self) -> DataFrame:
+        return self._records(self.review_store, self.day)
+
+    @cached_property
+    def raw_products(self) -> DataFrame:
+        return self._records(self.product_store, self.day)
+
+    @cached_property
+    def latest_raw_reviews(self) -> DataFrame:
+        return self._records(self.review_store, self.latest_review_day)
+
+
+CORRUPT = "_corrupt_record"

@@ -127,6 +127,16 @@ def write_day(df: DataFrame, store: str, day: str, schema: T.StructType | None =
      .parquet(day_path(store, day)))
 
 
+def write_days(df: DataFrame, store: str) -> None:
+    """Store every day present in ``df`` in one pass, each replacing only its day.
+
+    Dynamic partition overwrite rewrites exactly the ``run_date`` folders the
+    data holds and leaves all other days alone.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").partitionBy(RUN_DATE).parquet(store))
+
+
 def read_store(spark: SparkSession, store: str, mode: str = LATEST,
                schema: T.StructType | None = None) -> DataFrame:
     """Read a partitioned store as its latest day, one named day, or all days.
