@@ -7,10 +7,12 @@ need products read day L, the latest day present for both feeds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlake.functions.cleaning import clean_text
 from revlake.operators import approx, history, product_reports, quality, review_reports, staging
 from revlake.plans.inputs import DailyInputs
+from revlake.session import new_work_dir
 from revlake.sources import tables
 
 # ---------------------------------------------------------------- day R
@@ -174,3 +176,33 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def runs_needing_restart(spark: SparkSession, folder: str) -> DataFrame:
     return quality.runs_needing_restart(tables.ingest_runs(spark, folder))
+
+
+def _apply_days(spark: SparkSession, snapshots_df: DataFrame, days: list[str], merge, folder: str) -> DataFrame:
+    """Apply snapshot days in order as upserts; each version is stored.
+
+    Writing every version to shared storage keeps the lineage one merge long,
+    so a lost executor recomputes at most one day's merge.
+    """
+    current = None
+    for i, day in enumerate(days):
+        merged = merge(current, snapshots_df.filter(F.col("run_date") == day), day)
+        path = f"{folder}/v{i:04d}-{day}"
+        merged.write.mode("overwrite").parquet(path)
+        current = spark.read.parquet(path)
+    return current
+
+
+def review_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per review: the latest version over all snapshot days."""
+    inputs = DailyInputs(spark, folder)
+    store = new_work_dir(spark, "current-reviews")
+    return _apply_days(spark, inputs.reviews_all, inputs.review_days, history.merge_reviews, store)
+
+
+def product_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned row per product key, from the latest day holding it."""
+    inputs = DailyInputs(spark, folder)
+    store = new_work_dir(spark, "current-products")
+    current = _apply_days(spark, inputs.products_all, inputs.product_days, history.merge_products, store)
+    return current.select("parent_asin", *history.PRODUCT_VALUES, "product_rows", "last_run_date")

@@ -61,7 +61,8 @@ def read_delivery(spark: SparkSession, paths: str | list[str], root_name: str |
     return before the line feed stays part of the line, as delivered.
     ``file_name`` is the path after the folder named ``root_name`` when given.
     """
-    return numbered_lines(spark.read.text(paths, wholetext=True), root_name, feed)
+    files = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True)
+    return numbered_lines(files, root_name, feed)
 
 
 def numbered_lines(files: DataFrame, root_name: str | None = None, feed: str | None = None) -> DataFrame:
