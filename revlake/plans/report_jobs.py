@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.functions.cleaning import clean_text
-from revlake.operators import approx, history, product_reports, quality, review_reports, staging
+from revlake.operators import (
+    approx,
+    history,
+    product_reports,
+    quality,
+    review_reports,
+    sentiment_model,
+    staging,
+)
 from revlake.plans.inputs import DailyInputs
 from revlake.session import new_work_dir
 from revlake.sources import tables
@@ -206,3 +214,15 @@ def product_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     store = new_work_dir(spark, "current-products")
     current = _apply_days(spark, inputs.products_all, inputs.product_days, history.merge_products, store)
     return current.select("parent_asin", *history.PRODUCT_VALUES, "product_rows", "last_run_date")
+
+
+def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on day R's reviews, save the model and metrics, predict the holdout."""
+    labelled = sentiment_model.labelled_reviews(DailyInputs(spark, folder).latest_raw_reviews)
+    labelled = labelled.checkpoint() if spark.sparkContext.getCheckpointDir() else labelled.cache()
+    model = sentiment_model.train(labelled)
+    out = new_work_dir(spark, "sentiment-model")
+    model.write().overwrite().save(f"{out}/model")
+    predictions = sentiment_model.predict(model, labelled)
+    sentiment_model.holdout_metrics(predictions).write.mode("overwrite").parquet(f"{out}/metrics")
+    return sentiment_model.per_key(predictions)
