@@ -57,17 +57,29 @@ def fact_product_overall(joined: DataFrame) -> DataFrame:
     """Per product key: representative title, seller, price and review counts.
 
     Title, seller and price are independent maxima and may come from
-    different product rows of a repeated key.
+    different product rows of a repeated key. The review counts are first
+    reduced per (key, title, seller, price) with a hash aggregate, so the
+    text maxima, which Spark can only compute with a sort-based aggregate,
+    run over one row per product row instead of one per review.
     """
-    return joined.groupBy(KEY).agg(
+    stars = F.col(STARS)
+    per_product_row = joined.groupBy(KEY, "product_title", "seller", "price").agg(
+        F.count("*").alias("_rows"),
+        F.sum(stars).cast("long").alias("_star_sum"),
+        F.count(stars).alias("_rated"),
+        count_where(stars == 5).alias("_five"),
+        count_where(stars == 1).alias("_one"),
+        count_where(F.col(MESSAGE).isNull()).alias("_no_message"),
+    )
+    return per_product_row.groupBy(KEY).agg(
         F.max("product_title").alias("product_title"),
         F.max("seller").alias("seller"),
         F.max("price").alias("price"),
-        F.count("*").alias("total_reviews"),
-        F.avg(STARS).alias("avg_user_rating"),
-        count_where(F.col(STARS) == 5).alias("five_star_reviews"),
-        count_where(F.col(STARS) == 1).alias("one_star_reviews"),
-        count_where(F.col(MESSAGE).isNull()).alias("reviews_without_message"),
+        F.sum("_rows").cast("long").alias("total_reviews"),
+        (F.sum("_star_sum").cast("double") / F.sum("_rated")).alias("avg_user_rating"),
+        F.sum("_five").cast("long").alias("five_star_reviews"),
+        F.sum("_one").cast("long").alias("one_star_reviews"),
+        F.sum("_no_message").cast("long").alias("reviews_without_message"),
     )
 
 

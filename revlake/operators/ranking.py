@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlake.session import materialize
+
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank by ``value`` (descending) is at most k; ties all kept.
@@ -20,9 +22,10 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -
     best), so the cut needs no single-task sort of the whole input. Rows at
     or above the cut are ranked through their distinct values, of which
     there are at most k, and a join on the value brings the rank back.
-    NULL values never rank.
+    NULL values never rank. The input is materialized once, since the cut,
+    the ranks and the rows all read it.
     """
-    ranked = df.filter(F.col(value).isNotNull())
+    ranked = materialize(df.filter(F.col(value).isNotNull()))
     cut = ranked.select(value).orderBy(F.desc(value)).limit(k).agg(F.min(value)).scalar()
     kept = ranked.filter(F.col(value) >= cut)
     per_value = kept.groupBy(value).agg(F.count("*").alias("_n"))

@@ -14,23 +14,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from revlake.operators import marts
 from revlake.plans.ingest import Lake
 from revlake.plans.inputs import DailyInputs
+from revlake.session import materialize
 
 STAGING_VIEWS = ("stg_reviews", "stg_meta", "int_joined_product_data")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute once for several consumers; survive losing an executor."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def store_table(df: DataFrame, name: str, folder: str) -> None:
     """Replace a table as a whole: write a new version, then repoint the table."""
     spark = df.sparkSession

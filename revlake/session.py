@@ -57,3 +57,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = f"{shared_root(spark)}/revlake/checkpoints"
     sc.setCheckpointDir(target)
     return target
+
+
+def materialize(df):
+    """Compute a DataFrame once for several consumers.
+
+    With a checkpoint folder (the cluster's shared ``spark.checkpoint.dir``)
+    the rows are written there and lineage is cut, so losing an executor
+    later costs a re-read, not a recomputation; otherwise they are persisted
+    in memory and on local disk.
+    """
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
