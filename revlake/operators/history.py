@@ -224,6 +224,49 @@ def merge_products(current: DataFrame | None, rows: DataFrame, day: str) -> Data
     return stays.select(*cols).unionByName(arrives.select(*cols))
 
 
+def day_prices(rows: DataFrame) -> DataFrame:
+    """One row per cleaned product key of one day: its greatest valid price."""
+    return (
+        rows.select(clean_text(KEY).alias(KEY), clean_price(raw_number(rows, "price")).alias("price"))
+        .filter(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(F.max("price").alias("price"))
+    )
+
+
+HISTORY_COLUMNS = [KEY, "price", "valid_from", "valid_to", "is_current"]
+
+
+def merge_price_history(history: DataFrame | None, rows: DataFrame, day: str) -> DataFrame:
+    """Apply the next product day to the price history, by key.
+
+    An open version whose key is present with the same price (NULL equal to
+    NULL) stays open; an open version whose key is absent or repriced is
+    closed with ``valid_to`` = this day; a key without an open version at the
+    same price opens one from this day. Closed versions are untouched. Days
+    must be applied in order; applying the latest day again changes nothing.
+    """
+    prices = day_prices(rows)
+    opened = prices.select(KEY, "price", F.lit(day).alias("valid_from"),
+                           F.lit(None).cast("string").alias("valid_to"), F.lit(True).alias("is_current"))
+    if history is None:
+        return opened
+    closed = history.filter(~F.col("is_current"))
+    open_now = history.filter(F.col("is_current")).alias("h")
+    today = prices.alias("d")
+    paired = open_now.join(today, F.col(f"h.{KEY}") == F.col(f"d.{KEY}"), "full")
+    same = (F.col(f"h.{KEY}").isNotNull() & F.col(f"d.{KEY}").isNotNull()
+            & F.col("h.price").eqNullSafe(F.col("d.price")))
+    kept = paired.filter(F.col(f"h.{KEY}").isNotNull()).select(
+        F.col(f"h.{KEY}").alias(KEY), F.col("h.price").alias("price"), F.col("h.valid_from"),
+        F.when(same, F.col("h.valid_to")).otherwise(F.lit(day)).alias("valid_to"),
+        same.alias("is_current"))
+    started = paired.filter(F.col(f"d.{KEY}").isNotNull() & ~F.coalesce(same, F.lit(False))).select(
+        F.col(f"d.{KEY}").alias(KEY), F.col("d.price").alias("price"), F.lit(day).alias("valid_from"),
+        F.lit(None).cast("string").alias("valid_to"), F.lit(True).alias("is_current"))
+    return closed.select(*HISTORY_COLUMNS).unionByName(kept).unionByName(started)
+
+
 def product_price_history(snapshots: DataFrame, days: list[str]) -> DataFrame:
     """Price versions per product: stretches of consecutive days, same price.
 

@@ -178,8 +178,10 @@ def late_arriving_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Price versions per product, merged day by day into a stored history."""
     inputs = DailyInputs(spark, folder)
-    return history.product_price_history(inputs.products_all, inputs.product_days)
+    store = new_work_dir(spark, "price-history")
+    return _apply_days(spark, inputs.products_all, inputs.product_days, history.merge_price_history, store)
 
 
 def runs_needing_restart(spark: SparkSession, folder: str) -> DataFrame:

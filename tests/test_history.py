@@ -66,3 +66,25 @@ def test_top_k_with_ties_matches_rank(spark):
         expected = sorted((i, 1 + sum(1 for _, w in present if w > v)) for i, v in present
                           if 1 + sum(1 for _, w in present if w > v) <= k)
         assert got == expected, k
+
+
+def test_price_history_merge_equals_batch(spark):
+    # Made-up product days: a price that holds, changes, vanishes and returns.
+    rows = [
+        ("K1", 10.0, "d1"), ("K1", 10.0, "d2"), ("K1", 12.0, "d3"), ("K1", 12.0, "d4"),
+        ("K2", None, "d1"), ("K2", None, "d2"), ("K2", 5.0, "d4"),
+        (" K3 ", 7.0, "d2"), ("K3", 7.0, "d2"), ("K3", 8.0, "d2"),
+        ("", 1.0, "d1"),
+    ]
+    df = spark.createDataFrame(rows, "parent_asin string, price double, run_date string")
+    days = ["d1", "d2", "d3", "d4"]
+    merged = None
+    for day in days:
+        merged = history.merge_price_history(merged, df.filter(F.col("run_date") == day), day)
+    batch = history.product_price_history(df, days)
+    as_set = lambda d: sorted((tuple(r) for r in d.select(*history.HISTORY_COLUMNS).collect()), key=repr)
+    assert as_set(merged) == as_set(batch)
+    again = history.merge_price_history(merged, df.filter(F.col("run_date") == "d4"), "d4")
+    assert as_set(again) == as_set(merged)
+    k1 = sorted((r.valid_from, r.valid_to) for r in batch.collect() if r.parent_asin == "K1")
+    assert k1 == [("d1", "d3"), ("d3", None)]
