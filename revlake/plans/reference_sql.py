@@ -5,7 +5,7 @@ written straight from each job's definition over views named after the input
 tables. The test suite runs them on small inputs and compares the results with
 the Spark jobs. ``{day_l_staging}`` expands to shared CTEs (day L, both
 cleaned feeds and their join), ``{day_r_reviews}`` to the cleaned reviews of
-day R and ``{ws}`` to the whitespace set that
+day R, ``{mart_counts}`` to the row count of each mart and ``{ws}`` to the whitespace set that
 cleaning trims.
 """
 
@@ -34,8 +34,12 @@ def _read(name: str) -> str:
 
 
 def load(name: str) -> str:
-    text = _read(name)
-    for part in ("day_l_staging", "day_r_reviews"):
+    return expand(_read(name))
+
+
+def expand(text: str) -> str:
+    """Expand the shared CTE and whitespace placeholders of a statement."""
+    for part in ("day_l_staging", "day_r_reviews", "mart_counts"):
         if "{" + part + "}" in text:
             text = text.replace("{" + part + "}", _read("_" + part))
     return text.replace("{ws}", _whitespace_literal())
