@@ -5,7 +5,8 @@ written straight from each job's definition over views named after the input
 tables. The test suite runs them on small inputs and compares the results with
 the Spark jobs. ``{day_l_staging}`` expands to shared CTEs (day L, both
 cleaned feeds and their join), ``{day_r_reviews}`` to the cleaned reviews of
-day R, ``{mart_counts}`` to the row count of each mart and ``{ws}`` to the whitespace set that
+day R, ``{mart_counts}`` to the row count of each mart, and
+``{day_l_staging@YYYY-MM-DD}`` to the staging CTEs of a named day and ``{ws}`` to the whitespace set that
 cleaning trims.
 """
 
@@ -25,8 +26,13 @@ CLEAN_WHITESPACE = [
 ]
 
 
-def _whitespace_literal() -> str:
-    return "(" + " || ".join(f"chr({cp})" for cp in CLEAN_WHITESPACE) + ")"
+# Code points stripped from delivered feed lines: all Unicode white space,
+# no-break spaces and the next-line control included.
+LINE_WHITESPACE = sorted(set(CLEAN_WHITESPACE) | {0x85, 0xA0, 0x2007, 0x202F})
+
+
+def _whitespace_literal(points=CLEAN_WHITESPACE) -> str:
+    return "(" + " || ".join(f"chr({cp})" for cp in points) + ")"
 
 
 def _read(name: str) -> str:
@@ -39,9 +45,18 @@ def load(name: str) -> str:
 
 def expand(text: str) -> str:
     """Expand the shared CTE and whitespace placeholders of a statement."""
+    marker = "{day_l_staging@"
+    while marker in text:
+        start = text.index(marker)
+        end = text.index("}", start)
+        day = text[start + len(marker):end]
+        fixed = _read("_day_l_staging").replace(
+            "SELECT max(run_date) AS l FROM days_in_both", f"SELECT '{day}' AS l")
+        text = text[:start] + fixed + text[end + 1:]
     for part in ("day_l_staging", "day_r_reviews", "mart_counts"):
         if "{" + part + "}" in text:
             text = text.replace("{" + part + "}", _read("_" + part))
+    text = text.replace("{line_ws}", _whitespace_literal(LINE_WHITESPACE))
     return text.replace("{ws}", _whitespace_literal())
 
 
