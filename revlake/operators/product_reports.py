@@ -73,8 +73,9 @@ def category_path_rollup(products: DataFrame, stg_reviews: DataFrame) -> DataFra
         .distinct()
     )
     with_reviews = nodes.join(reviews_per_key(stg_reviews), KEY, "left")
+    # (level, path, key) rows are already distinct, so counting keys counts products.
     return with_reviews.groupBy("level", "path").agg(
-        F.countDistinct(KEY).alias("products"),
+        F.count(KEY).alias("products"),
         F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("reviews"),
     )
 

@@ -48,17 +48,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/revlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``checkpoint()`` has a target: the configured one if set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    target = f"{shared_root(spark)}/revlake/checkpoints"
-    sc.setCheckpointDir(target)
-    return target
-
-
 def materialize(df):
     """Compute a DataFrame once for several consumers.
 

@@ -47,11 +47,6 @@ def latest_common_snapshot(reviews: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-def common_day(reviews: DataFrame, products: DataFrame) -> str | None:
-    """The latest day present in both feeds, as a literal for partition pruning."""
-    return latest_common_snapshot(reviews, products).first()[RUN_DATE]
-
-
 def latest_day(df: DataFrame) -> str | None:
     days = snapshot_days(df)
     return days[-1] if days else None
@@ -69,15 +64,6 @@ def on_day(df: DataFrame, day: str | None) -> DataFrame:
     return df.filter(F.col(RUN_DATE) == F.lit(day))
 
 
-def require_day(reviews: DataFrame, products: DataFrame, day: str) -> str:
-    """Fail unless the named day is present for both feeds."""
-    missing = [name for name, df in (("reviews", reviews), ("products", products))
-               if day not in snapshot_days(df)]
-    if missing:
-        raise ValueError(f"snapshot day {day} is missing for: {', '.join(missing)}")
-    return day
-
-
 # ---------------------------------------------------------------- stores
 
 

@@ -40,9 +40,21 @@ def first_sightings(reviews: DataFrame) -> DataFrame:
         *REVIEW_KEY, F.col(snapshots.RUN_DATE).alias("first_run_date"))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_dedup(spark: SparkSession, store: str, schema: T.StructType, output: str,
                 checkpoint: str) -> StreamingQuery:
-    """Write first sightings to a Parquet sink (exactly-once via its log)."""
+    """Write first sightings to a Parquet sink (exactly-once via its log).
+
+    The seen-keys state grows with the number of distinct reviews and is
+    never expired, so it is kept in RocksDB (off the JVM heap, spilling to
+    local disk, checkpointed incrementally) unless the session already
+    names a state store.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key, ""):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
     return (first_sightings(review_stream(spark, store, schema))
             .writeStream.format("parquet").option("path", output)
             .option("checkpointLocation", checkpoint).outputMode("append")
