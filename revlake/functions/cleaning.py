@@ -64,10 +64,21 @@ def is_finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+INT_MAX = 2_147_483_647
+# Largest value decimal(10,2) holds once rounded to cents.
+PRICE_LIMIT = 99_999_999.995
+
+
+def _fail_if(cond: Column, message: str, value: Column) -> Column:
+    """``value``, or a job failure where ``cond`` holds, whatever the ANSI setting."""
+    return F.when(cond, F.raise_error(F.lit(message))).otherwise(value)
+
+
 def clean_votes(c: str | Column) -> Column:
     """Helpful votes: NULL or negative counts as 0. Values beyond int fail."""
     col = _col(c)
-    return F.when(col.isNull() | (col < 0), F.lit(0)).otherwise(col).cast("int")
+    votes = F.when(col.isNull() | (col < 0), F.lit(0)).otherwise(col)
+    return _fail_if(votes > INT_MAX, "helpful_vote exceeds the int range", votes).cast("int")
 
 
 def clean_review_rating(c: str | Column) -> Column:
@@ -97,7 +108,9 @@ def clean_price(c: str | Column) -> Column:
     large for decimal(10,2) fails the job rather than being clamped.
     """
     col = _col(c).cast("double")
-    return F.when((col > 0) & is_finite(col), col.cast("decimal(10,2)"))
+    valid = (col > 0) & is_finite(col)
+    return F.when(valid, _fail_if(col >= PRICE_LIMIT, "price exceeds decimal(10,2)", col)
+                  .cast("decimal(10,2)"))
 
 
 def pct_half_up(n: str | Column, d: str | Column) -> Column:
