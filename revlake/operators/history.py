@@ -78,7 +78,9 @@ def snapshot_diff_reviews(snapshots: DataFrame, days: list[str]) -> DataFrame:
     A key's content in a day is the set of its distinct rows without
     ``run_date``. Each day's keys are compared with the previous day's through
     one full outer join on (key, day), the previous day's side relabelled with
-    the day that follows it.
+    the day that follows it. The set is built by partial aggregation, where
+    identical copies collapse, so it holds a review's distinct versions of one
+    day (normally one), however many copies the feed repeats.
     """
     content_cols = [c for c in snapshots.columns if c not in REVIEW_KEY and c != RUN_DATE]
     content = (

@@ -20,6 +20,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for runs over very large inputs on a cluster, on top of the above:
+# a generous initial shuffle width that adaptive execution coalesces down,
+# larger target partitions for scans and shuffles, and RocksDB for streaming
+# state. The shared checkpoint folder comes from the cluster.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "revlake",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings applied."""
