@@ -204,3 +204,28 @@ def duplicate_review_rows(raw: DataFrame) -> DataFrame:
         .filter(F.col("copies") >= 2)
         .select("user_id", "asin", "review_time", "copies")
     )
+
+
+# A word is a run of letters or digits, in any script.
+WORD = r"[\p{L}\p{N}]+"
+
+
+def review_length_by_rating(raw: DataFrame) -> DataFrame:
+    """Per cleaned star rating (NULL a group): how long the review texts are.
+
+    Words are runs of letters or digits; reviews without text count in
+    ``reviews`` but not in the word statistics.
+    """
+    text = clean_text("text")
+    words = F.when(text.isNotNull(), F.regexp_count(text, F.lit(WORD)))
+    return (
+        cleaned(raw, words.alias("_words"))
+        .groupBy("rating")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count("_words").alias("reviews_with_text"),
+            F.avg("_words").alias("avg_words"),
+            F.max("_words").alias("max_words"),
+        )
+        .orderBy(F.asc_nulls_first("rating"))
+    )

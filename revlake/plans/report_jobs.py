@@ -228,3 +228,8 @@ def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     predictions = sentiment_model.predict(model, labelled)
     sentiment_model.holdout_metrics(predictions).write.mode("overwrite").parquet(f"{out}/metrics")
     return sentiment_model.per_key(predictions)
+
+
+def review_length_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Review text length per star rating in the latest review snapshot."""
+    return review_reports.review_length_by_rating(DailyInputs(spark, folder).latest_raw_reviews)
