@@ -46,13 +46,23 @@ class DailyInputs:
             return self._products
         return tables.product_snapshots(self.spark, self.folder)
 
+    @cached_property
+    def _days(self) -> dict[str, list[str]]:
+        """Days of both tables from one small aggregate over their run_date columns."""
+        tagged = self.reviews_all.select(F.lit("reviews").alias("_t"), snapshots.RUN_DATE).unionByName(
+            self.products_all.select(F.lit("products").alias("_t"), snapshots.RUN_DATE))
+        rows = tagged.groupBy("_t").agg(
+            F.collect_set(F.col(snapshots.RUN_DATE).cast("string")).alias("_days")).collect()
+        found = {r["_t"]: sorted(d for d in r["_days"] if d is not None) for r in rows}
+        return {"reviews": found.get("reviews", []), "products": found.get("products", [])}
+
     @cached_property
     def review_days(self) -> list[str]:
-        return snapshots.snapshot_days(self.reviews_all)
+        return self._days["reviews"]
 
     @cached_property
     def product_days(self) -> list[str]:
-        return snapshots.snapshot_days(self.products_all)
+        return self._days["products"]
 
     @cached_property
     def day(self) -> str | None:
