@@ -1,6 +1,6 @@
 """Sketch-based aggregates for large inputs.
 
-Distinct counts use HyperLogLog++ and quantiles use Spark's mergeable
+Distinct counts use HyperLogLog sketches and quantiles use Spark's mergeable
 quantile summaries, both computed as partial aggregates per task and merged
 after the shuffle, so no group's values are ever gathered in one place.
 """
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 KEY = "parent_asin"
 
-# Relative standard deviation of the distinct-reviewer sketch. At 1 % the
-# sketch has 2^14 registers and stays exact in practice for small counts.
-DISTINCT_RSD = 0.01
+# Size of the distinct-reviewer sketch: 2^14 buckets once dense, about 0.8 %
+# relative standard error. Small groups stay in the sketch's compact list and
+# set modes, which grow with the group's distinct values, not with 2^14.
+DISTINCT_LG_K = 14
 # Quantile accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 VOTE_QUANTILES = [0.5, 0.9, 0.99]
@@ -22,11 +23,18 @@ VOTE_QUANTILES = [0.5, 0.9, 0.99]
 FREQUENT_SHARE = 0.01
 
 
-def approx_distinct_reviewers(cleaned_reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per product: exact review count and an estimate of distinct reviewers."""
+def approx_distinct_reviewers(cleaned_reviews: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Per product: exact review count and an estimate of distinct reviewers.
+
+    A product catalog has very many small groups and a few huge ones. A
+    sketch that starts sparse keeps the per-group buffer proportional to the
+    group for the many small products, while the dense form bounds memory
+    for the huge ones.
+    """
+    sketch = F.hll_sketch_agg("user_id", lg_k)
     return cleaned_reviews.groupBy(KEY).agg(
         F.count("*").alias("reviews"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_reviewers"),
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_reviewers"),
     )
 
 
