@@ -76,33 +76,42 @@ def snapshot_diff_reviews(snapshots: DataFrame, days: list[str]) -> DataFrame:
     """Per day: reviews new, removed, changed or unchanged since the day before.
 
     A key's content in a day is the set of its distinct rows without
-    ``run_date``. Each day's keys are compared with the previous day's through
-    one full outer join on (key, day), the previous day's side relabelled with
-    the day that follows it. The set is built by partial aggregation, where
-    identical copies collapse, so it holds a review's distinct versions of one
-    day (normally one), however many copies the feed repeats.
+    ``run_date``. One aggregation per review key gathers its distinct
+    (day, row) versions; identical copies collapse in the partial aggregate,
+    so a key holds at most one entry per distinct version and day, however
+    often the feed repeats it. Consecutive days are then compared inside each
+    key's row, and only (day, status) pairs leave it, so the whole diff costs
+    a single shuffle of the snapshot rows.
     """
     content_cols = [c for c in snapshots.columns if c not in REVIEW_KEY and c != RUN_DATE]
-    content = (
-        snapshots.groupBy(*REVIEW_KEY, RUN_DATE)
-        .agg(F.sort_array(F.collect_set(F.struct(*content_cols))).alias("content"))
-    )
-    current = content.select(*REVIEW_KEY, F.col(RUN_DATE).alias("day"), F.col("content").alias("now"))
-    following = day_lookup(next_days(days))
-    before = content.select(
-        *REVIEW_KEY, following[F.col(RUN_DATE)].alias("day"), F.col("content").alias("then"),
-    ).filter(F.col("day").isNotNull())
-    paired = current.join(before, [*REVIEW_KEY, "day"], "full")
-    has_now, has_then = F.col("now").isNotNull(), F.col("then").isNotNull()
-    same = F.col("now") == F.col("then")
-    counts = paired.groupBy("day").agg(
-        F.count_if(has_now & ~has_then).alias("new_reviews"),
-        F.count_if(~has_now & has_then).alias("removed_reviews"),
-        F.count_if(has_now & has_then & ~same).alias("changed_reviews"),
-        F.count_if(has_now & has_then & same).alias("unchanged_reviews"),
+    versions = (
+        snapshots.select(*REVIEW_KEY, F.struct(F.col(RUN_DATE).alias("_day"),
+                                               F.struct(*content_cols).alias("_row")).alias("_v"))
+        .groupBy(*REVIEW_KEY)
+        .agg(F.collect_set("_v").alias("_vs"))
     )
+    prev, following = day_lookup(previous_days(days)), day_lookup(next_days(days))
+
+    def content(day):
+        return F.sort_array(F.transform(F.filter("_vs", lambda v: v["_day"] == day), lambda v: v["_row"]))
+
+    seen = F.array_distinct(F.transform("_vs", lambda v: v["_day"]))
+    candidates = F.array_distinct(F.filter(
+        F.concat(seen, F.transform(seen, lambda d: following[d])), lambda d: d.isNotNull()))
+
+    def status(day):
+        now, then = content(day), content(prev[day])
+        has_now, has_then = F.size(now) > 0, F.size(then) > 0
+        return F.struct(day.alias("day"), (F.when(has_now & ~has_then, "new")
+                                           .when(~has_now & has_then, "removed")
+                                           .when(now == then, "unchanged")
+                                           .otherwise("changed")).alias("status"))
+
+    statuses = versions.select(F.explode(F.transform(candidates, status)).alias("s")).select("s.*")
+    counts = statuses.groupBy("day").agg(
+        *[F.count_if(F.col("status") == name).alias(f"{name}_reviews")
+          for name in ("new", "removed", "changed", "unchanged")])
     listed = snapshots.sparkSession.createDataFrame([(d,) for d in days], "day string")
-    prev = day_lookup(previous_days(days))
     return listed.join(counts, "day", "left").select(
         F.col("day").alias(RUN_DATE),
         prev[F.col("day")].alias("previous_run_date"),
