@@ -6,6 +6,8 @@ need products read day L, the latest day present for both feeds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,25 +183,35 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Price versions per product, merged day by day into a stored history."""
     inputs = DailyInputs(spark, folder)
     store = new_work_dir(spark, "price-history")
-    return _apply_days(spark, inputs.products_all, inputs.product_days, history.merge_price_history, store)
+    return _apply_days(spark, inputs.products_all, inputs.product_days, history.merge_price_history,
+                       store, [history.KEY])
 
 
 def runs_needing_restart(spark: SparkSession, folder: str) -> DataFrame:
     return quality.runs_needing_restart(tables.ingest_runs(spark, folder))
 
 
-def _apply_days(spark: SparkSession, snapshots_df: DataFrame, days: list[str], merge, folder: str) -> DataFrame:
-    """Apply snapshot days in order as upserts; each version is stored.
+def _apply_days(spark: SparkSession, snapshots_df: DataFrame, days: list[str], merge, folder: str,
+                keys: list[str]) -> DataFrame:
+    """Apply snapshot days in order as merges by key; each version is stored.
 
-    Writing every version to shared storage keeps the lineage one merge long,
-    so a lost executor recomputes at most one day's merge.
+    Every version is written to shared storage, bucketed and sorted by the
+    merge key, and registered as a table. The next merge then joins the
+    stored version without shuffling it again (only the incoming day moves),
+    and lineage stays one merge long, so a lost executor recomputes at most
+    one day's merge.
     """
-    current = None
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run = uuid.uuid4().hex[:8]
+    current, previous_table = None, None
     for i, day in enumerate(days):
         merged = merge(current, snapshots_df.filter(F.col("run_date") == day), day)
-        path = f"{folder}/v{i:04d}-{day}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+        table = f"merge_{run}_v{i:04d}"
+        (merged.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+         .option("path", f"{folder}/v{i:04d}-{day}").saveAsTable(table))
+        if previous_table:
+            spark.sql(f"DROP TABLE IF EXISTS {previous_table}")  # catalog entry only; files stay
+        current, previous_table = spark.table(table), table
     return current
 
 
@@ -207,14 +219,16 @@ def review_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     """One row per review: the latest version over all snapshot days."""
     inputs = DailyInputs(spark, folder)
     store = new_work_dir(spark, "current-reviews")
-    return _apply_days(spark, inputs.reviews_all, inputs.review_days, history.merge_reviews, store)
+    return _apply_days(spark, inputs.reviews_all, inputs.review_days, history.merge_reviews, store,
+                       history.REVIEW_KEY)
 
 
 def product_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned row per product key, from the latest day holding it."""
     inputs = DailyInputs(spark, folder)
     store = new_work_dir(spark, "current-products")
-    current = _apply_days(spark, inputs.products_all, inputs.product_days, history.merge_products, store)
+    current = _apply_days(spark, inputs.products_all, inputs.product_days, history.merge_products, store,
+                          [history.KEY])
     return current.select("parent_asin", *history.PRODUCT_VALUES, "product_rows", "last_run_date")
 
 
