@@ -68,14 +68,18 @@ def write_batch(batch: DataFrame, batch_id: int, output: str, rejects: str) -> N
 
 def start_feed_normalizer(spark: SparkSession, landing: str, output: str, rejects: str,
                           checkpoint: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          remember_files_for: str = "3650d") -> StreamingQuery:
     """Start the stream: new files under ``landing`` -> normalized lines + rejects.
 
     ``available_now`` processes what has landed and stops (a scheduled run);
     otherwise the query keeps running and picks up files as they arrive.
     """
     root_name = landing.rstrip("/").rsplit("/", 1)[-1]
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    # The source remembers every file it took for this long, so a file landed
+    # again under the same name within the horizon is skipped, not re-read.
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("maxFileAge", remember_files_for))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(f"{landing.rstrip('/')}/*/*")
