@@ -13,6 +13,7 @@ next refresh replaces it as a whole.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from revlake.plans.inputs import DailyInputs
 from revlake.session import materialize
 
 STAGING_VIEWS = ("stg_reviews", "stg_meta", "int_joined_product_data")
+# Marts built at the same time during a refresh.
+MART_CONCURRENCY = 4
 
 
 def store_table(df: DataFrame, name: str, folder: str) -> None:
@@ -35,7 +38,7 @@ def store_table(df: DataFrame, name: str, folder: str) -> None:
 
 def refresh_marts(spark: SparkSession, inputs: DailyInputs, lake: Lake,
                   names: list[str] | None = None, table_suffix: str = "",
-                  folder_suffix: str = "") -> DataFrame:
+                  folder_suffix: str = "", concurrency: int = MART_CONCURRENCY) -> DataFrame:
     """Rebuild the named marts (all by default) from day L of ``inputs``.
 
     Returns one row per mart built: mart, run_date and rows of the stored
@@ -49,21 +52,28 @@ def refresh_marts(spark: SparkSession, inputs: DailyInputs, lake: Lake,
     if day is None:
         raise ValueError("the review and product feeds share no snapshot day")
     joined = materialize(inputs.joined)
-    results = []
+
+    def build(name: str) -> tuple[str, str, int]:
+        if name == "fact_rating_distribution":
+            # Reads the product-reviews mart of this same build and day.
+            source = (spark.table(f"fact_product_reviews{table_suffix}")
+                      if "fact_product_reviews" in wanted else marts.fact_product_reviews(joined))
+            df = marts.fact_rating_distribution(source)
+        else:
+            df = marts.build_mart(name, joined)
+        table = f"{name}{table_suffix}"
+        store_table(df, table, lake.mart(name, folder_suffix))
+        return name, day, spark.table(table).count()
+
+    ordered = [n for n in marts.MART_NAMES if n in wanted]
+    first = [n for n in ordered if n == "fact_product_reviews"]
+    rest = [n for n in ordered if n not in first]
     try:
-        for name in marts.MART_NAMES:
-            if name not in wanted:
-                continue
-            if name == "fact_rating_distribution":
-                # Reads the product-reviews mart of this same build and day.
-                source = (spark.table(f"fact_product_reviews{table_suffix}")
-                          if "fact_product_reviews" in wanted else marts.fact_product_reviews(joined))
-                df = marts.fact_rating_distribution(source)
-            else:
-                df = marts.build_mart(name, joined)
-            table = f"{name}{table_suffix}"
-            store_table(df, table, lake.mart(name, folder_suffix))
-            results.append((name, day, spark.table(table).count()))
+        results = [build(n) for n in first]
+        # Independent marts run as concurrent Spark jobs, so small stages of
+        # one mart overlap with others instead of leaving executors idle.
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            results += list(pool.map(build, rest))
     finally:
         joined.unpersist()
     return spark.createDataFrame(results, "mart string, run_date string, rows long")
