@@ -15,6 +15,7 @@ it, and nothing is shuffled until a report groups the results.
 
 from __future__ import annotations
 
+import functools
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,37 +53,43 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[jsonlines.__name__])
 
 
-def read_delivery(spark: SparkSession, paths: str | list[str], root_name: str | None = None,
-                  feed: str | None = None) -> DataFrame:
-    """Read JSON Lines files (gzip detected by extension) as numbered lines.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
 
-    Each file is read whole and split on line feeds, which gives exact
-    1-based line numbers; a gzip file is one task either way. A carriage
-    return before the line feed stays part of the line, as delivered.
-    ``file_name`` is the path after the folder named ``root_name`` when given.
+FILE_LINE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+
+def read_delivery(spark: SparkSession, root: str, pattern: str = "*/*") -> DataFrame:
+    """Read delivered JSON Lines files under ``root`` as numbered lines.
+
+    Files are ``<root>/<feed>/<name>`` (gzip when the name ends in .gz); the
+    feed is the first folder and ``file_name`` is the path below ``root``.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True)
-    return numbered_lines(files, root_name, feed)
-
-
-def numbered_lines(files: DataFrame, root_name: str | None = None, feed: str | None = None) -> DataFrame:
-    """Whole-file text rows (``value``) -> one row per line with its number."""
-    path = F.input_file_name()
-    if root_name is not None:
-        path = F.substring_index(path, f"/{root_name}/", -1)
-    parts = F.split(F.col("value"), "\n", -1)
-    with_parts = files.select(path.alias("_path"), parts.alias("_lines"))
-    # A final line feed ends the last line; it does not start a new one.
-    lines_only = F.when(F.element_at("_lines", -1) == "",
-                        F.slice("_lines", 1, F.size("_lines") - 1)).otherwise(F.col("_lines"))
-    exploded = with_parts.select("_path", F.posexplode(lines_only).alias("_pos", "line"))
-    feed_col = F.lit(feed) if feed is not None else F.regexp_extract("_path", r"^([^/]+)/", 1)
-    return exploded.select(
-        feed_col.cast("string").alias("feed"),
-        F.col("_path").alias("file_name"),
-        (F.col("_pos") + 1).cast("long").alias("line_no"),
-        "line",
-    )
+    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{pattern}")
+    return landed_lines(files, root.rstrip("/").rsplit("/", 1)[-1])
+
+
+def landed_lines(files: DataFrame, root_name: str) -> DataFrame:
+    """Binary file rows (path, content) -> feed, file_name, line_no, line.
+
+    Each file is one task (gzip cannot be split). Its lines are decompressed
+    lazily and emitted in bounded Arrow batches, so no file is ever held as
+    one decompressed value. Lines split on line feeds only: a carriage return
+    before the line feed stays part of the line, as delivered.
+    """
+    _ship_by_value()
+    split = functools.partial(jsonlines.split_files, root_name=root_name)
+    lines = files.select("path", "content").mapInArrow(split, FILE_LINE_SCHEMA)
+    return lines.select(F.regexp_extract("file_name", r"^([^/]+)/", 1).alias("feed"),
+                        "file_name", "line_no", "line")
 
 
 def stripped(lines: DataFrame) -> DataFrame:

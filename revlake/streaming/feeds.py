@@ -13,46 +13,12 @@ side folder the same way.
 
 from __future__ import annotations
 
-import functools
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from revlake.functions import jsonlines
 from revlake.sources import feeds
 
-BINARY_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modificationTime", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
-
-FILE_LINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
-
-
-def _ship_by_value() -> None:
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[jsonlines.__name__])
-
-
-def landed_lines(files: DataFrame, root_name: str) -> DataFrame:
-    """Binary file rows (path, content) -> feed, file_name, line_no, line."""
-    _ship_by_value()
-    split = functools.partial(jsonlines.split_files, root_name=root_name)
-    lines = files.select("path", "content").mapInArrow(split, FILE_LINE_SCHEMA)
-    return lines.select(F.regexp_extract("file_name", r"^([^/]+)/", 1).alias("feed"),
-                        "file_name", "line_no", "line")
-
-
 def write_batch(batch: DataFrame, batch_id: int, output: str, rejects: str) -> None:
     """Normalize one micro-batch of files; replaying a batch id overwrites it."""
     parsed = feeds.parse(feeds.scan_lines(batch)).cache()
@@ -78,12 +44,12 @@ def start_feed_normalizer(spark: SparkSession, landing: str, output: str, reject
     root_name = landing.rstrip("/").rsplit("/", 1)[-1]
     # The source remembers every file it took for this long, so a file landed
     # again under the same name within the horizon is skipped, not re-read.
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = (spark.readStream.format("binaryFile").schema(feeds.BINARY_FILE_SCHEMA)
               .option("maxFileAge", remember_files_for))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(f"{landing.rstrip('/')}/*/*")
-    lines = landed_lines(files, root_name)
+    lines = feeds.landed_lines(files, root_name)
     writer = (lines.writeStream
               .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, output, rejects))
               .option("checkpointLocation", checkpoint))

@@ -85,7 +85,7 @@ def test_gzip_files_round_trip(spark, scratch_dir):
     os.makedirs(folder)
     with gzip.open(os.path.join(folder, "part-1.jsonl.gz"), "wt", encoding="utf-8") as fh:
         fh.write('{"A": 1}\n\n{bad\r\n[1, 2]\n')
-    lines = feeds.read_delivery(spark, os.path.join(scratch_dir, "landing"), root_name="landing")
+    lines = feeds.read_delivery(spark, os.path.join(scratch_dir, "landing"))
     got = sorted((r.feed, r.file_name, r.line_no, r.line) for r in lines.collect())
     assert got == [("reviews", "reviews/part-1.jsonl.gz", 1, '{"A": 1}'),
                    ("reviews", "reviews/part-1.jsonl.gz", 2, ""),
