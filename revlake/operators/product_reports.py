@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlake.functions.cleaning import (
+    clean_product_rating,
+    clean_review_rating,
     clean_text,
     count_where,
     fraction,
@@ -19,7 +21,7 @@ from revlake.functions.cleaning import (
     pct_half_up,
 )
 from revlake.operators.ranking import rank_within_groups
-from revlake.operators.staging import join_reviews_products
+from revlake.operators.staging import join_reviews_products, raw_number
 
 KEY = "parent_asin"
 STARS = "user_rating"
@@ -245,3 +247,43 @@ def product_rating_reconciliation(stg_meta: DataFrame, stg_reviews: DataFrame) -
         "review_avg_rating",
         (F.col("review_avg_rating") - F.col("store_average_rating")).alias("rating_gap"),
     )
+
+
+def store_rating_drift(products: DataFrame, reviews: DataFrame, days: list[str]) -> DataFrame:
+    """Per product: the store's rating and the review mean, first day against last.
+
+    Over the snapshot days present in both feeds (``days``), per cleaned key
+    and day: the store's rating (greatest valid ``average_rating`` of its rows)
+    and the mean of its reviews' valid stars. Both feeds are reduced to one row
+    per (key, day) before they meet, so a popular product joins as a few rows.
+    Products need a store rating on at least one of the days.
+    """
+    in_days = F.col("run_date").isin(*days)
+    store = (
+        products.filter(in_days)
+        .select(clean_text(KEY).alias(KEY), "run_date",
+                clean_product_rating(raw_number(products, "average_rating")).cast("double").alias("store"))
+        .filter(F.col(KEY).isNotNull())
+        .groupBy(KEY, "run_date").agg(F.max("store").alias("store_rating"))
+    )
+    stars = (
+        reviews.filter(in_days)
+        .select(clean_text(KEY).alias(KEY), "run_date",
+                clean_review_rating(raw_number(reviews, "rating")).alias("stars"))
+        .filter(F.col(KEY).isNotNull())
+        .groupBy(KEY, "run_date").agg(F.avg("stars").alias("review_rating"))
+    )
+    per_day = store.join(stars, [KEY, "run_date"], "left")
+    drift = per_day.groupBy(KEY).agg(
+        F.min("run_date").alias("first_day"),
+        F.max("run_date").alias("last_day"),
+        F.min_by("store_rating", "run_date").alias("store_rating_first"),
+        F.max_by("store_rating", "run_date").alias("store_rating_last"),
+        F.min_by("review_rating", "run_date").alias("review_rating_first"),
+        F.max_by("review_rating", "run_date").alias("review_rating_last"),
+    )
+    return drift.select(
+        "*",
+        (F.col("store_rating_last") - F.col("store_rating_first")).alias("store_change"),
+        (F.col("review_rating_last") - F.col("review_rating_first")).alias("review_change"),
+    )

@@ -247,3 +247,10 @@ def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def review_length_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Review text length per star rating in the latest review snapshot."""
     return review_reports.review_length_by_rating(DailyInputs(spark, folder).latest_raw_reviews)
+
+
+def store_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Store rating against review mean per product, first common day vs last."""
+    inputs = DailyInputs(spark, folder)
+    common = sorted(set(inputs.review_days) & set(inputs.product_days))
+    return product_reports.store_rating_drift(inputs.products_all, inputs.reviews_all, common)
