@@ -73,7 +73,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, lake: Lake,
     day = run_date or snapshots.today()
     feed_lines = lines.filter(F.col("feed") == feed)
     # Parsed once and kept for both outputs; only rejects need the raw line.
-    parsed = feeds.parse(feeds.scan_lines(feed_lines)).select(
+    parsed = feeds.parse(feeds.scan_lines(feed_lines), ("value",)).select(
         "file_name", "line_no", F.when(~F.col("kept"), F.col("raw_line")).alias("raw_line"),
         "kept", "value", "reason")
     parsed = parsed.checkpoint() if _can_checkpoint(spark) else parsed.cache()

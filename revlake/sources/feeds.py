@@ -103,17 +103,38 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     return stripped(lines).filter(F.col("line") != "")
 
 
-def parse(lines: DataFrame) -> DataFrame:
+ALL_OUTPUTS = ("value", "keys", "collisions")
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's cores before the Python step.
+
+    A gzip file is read by one task, so a delivery of few files would parse
+    on few cores. When the input has fewer partitions than the cluster has
+    cores, lines are redistributed round-robin; a large input already has
+    many partitions and is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def parse(lines: DataFrame, outputs: tuple[str, ...] = ALL_OUTPUTS) -> DataFrame:
     """Parse the stripped ``line`` of each row once, in Arrow batches.
 
-    Other columns pass through. Adds kept (NULL for a blank line), value (the
-    normalized JSON text of a kept line), reason (why a line was rejected),
-    keys (raw and normalized object keys) and collisions (keys renamed with
-    a suffix, with their path).
+    Other columns pass through. Adds kept (NULL for a blank line) and reason
+    (why a line was rejected), then the requested ``outputs``: value (the
+    normalized JSON text of a kept line), keys (raw and normalized object
+    keys) and collisions (keys renamed with a suffix, with their path).
+    Asking for fewer outputs skips the work they need.
     """
     _ship_by_value()
-    out_schema = T.StructType([f for f in lines.schema.fields if f.name != "line"] + PARSE_SCHEMA)
-    return lines.mapInArrow(jsonlines.parse_batches, out_schema)
+    lines = spread(lines)
+    added = [f for f in PARSE_SCHEMA if f.name in ("kept", "reason") or f.name in outputs]
+    out_schema = T.StructType([f for f in lines.schema.fields if f.name != "line"] + added)
+    body = functools.partial(jsonlines.parse_batches, fields=tuple(outputs))
+    return lines.mapInArrow(body, out_schema)
 
 
 def line_scan(lines: DataFrame) -> DataFrame:
@@ -127,29 +148,29 @@ def rejects(lines: DataFrame) -> DataFrame:
     The raw line is kept unstripped with its file, line number and reason;
     the job carries on past them.
     """
-    return (parse(scan_lines(lines)).filter(~F.col("kept"))
+    return (parse(scan_lines(lines), outputs=()).filter(~F.col("kept"))
             .select("file_name", "line_no", F.col("raw_line").alias("line"), "reason"))
 
 
-def kept_lines(lines: DataFrame) -> DataFrame:
+def kept_lines(lines: DataFrame, outputs: tuple[str, ...] = ALL_OUTPUTS) -> DataFrame:
     """Parse results of the lines that are valid JSON."""
-    return parse(scan_lines(lines).drop("raw_line")).filter(F.col("kept"))
+    return parse(scan_lines(lines).drop("raw_line"), outputs).filter(F.col("kept"))
 
 
 def normalized_lines(lines: DataFrame) -> DataFrame:
     """Every kept line rewritten with normalized, collision-free keys."""
-    return kept_lines(lines).select("file_name", "line_no", "value")
+    return kept_lines(lines, ("value",)).select("file_name", "line_no", "value")
 
 
 def normalized_lines_by_feed(lines: DataFrame) -> DataFrame:
     """Kept lines with their feed: feed, file_name, line_no, value."""
-    return kept_lines(lines).select("feed", "file_name", "line_no", "value")
+    return kept_lines(lines, ("value",)).select("feed", "file_name", "line_no", "value")
 
 
 def key_normalization(lines: DataFrame) -> DataFrame:
     """Each distinct raw object key, its normalized name and lines using it."""
     return (
-        kept_lines(lines).select(F.explode("keys").alias("k"))
+        kept_lines(lines, ("keys",)).select(F.explode("keys").alias("k"))
         .groupBy(F.col("k.raw_key").alias("raw_key"), F.col("k.normalized_key").alias("normalized_key"))
         .agg(F.count("*").alias("lines"))
     )
@@ -157,13 +178,14 @@ def key_normalization(lines: DataFrame) -> DataFrame:
 
 def key_collisions(lines: DataFrame) -> DataFrame:
     """Keys renamed with a ``__dup_`` suffix, with their object's path."""
-    return kept_lines(lines).select("file_name", "line_no", F.explode("collisions").alias("c")).select(
+    return kept_lines(lines, ("collisions",)).select(
+        "file_name", "line_no", F.explode("collisions").alias("c")).select(
         "file_name", "line_no", "c.path", "c.raw_key", "c.output_key")
 
 
 def reject_summary(lines: DataFrame) -> DataFrame:
     """Per delivered file: lines, blank, rejected and kept lines, reject rate."""
-    parsed = parse(stripped(lines).drop("raw_line"))
+    parsed = parse(stripped(lines).drop("raw_line"), outputs=())
     summary = parsed.groupBy("feed", "file_name").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("kept").isNull()).alias("blank_lines"),

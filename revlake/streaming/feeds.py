@@ -21,7 +21,7 @@ from revlake.sources import feeds
 
 def write_batch(batch: DataFrame, batch_id: int, output: str, rejects: str) -> None:
     """Normalize one micro-batch of files; replaying a batch id overwrites it."""
-    parsed = feeds.parse(feeds.scan_lines(batch)).cache()
+    parsed = feeds.parse(feeds.scan_lines(batch), ("value",)).cache()
     try:
         (parsed.filter(F.col("kept")).select("feed", "file_name", "line_no", "value")
          .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
