@@ -29,52 +29,64 @@ from revlake.sources import tables
 
 
 def monthly_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: reviews, distinct reviewers, rated reviews, mean stars, votes."""
     return review_reports.monthly_review_trend(DailyInputs(spark, folder).latest_raw_reviews)
 
 
 def sentiment_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: star bands and the positive percentage of all reviews."""
     return review_reports.sentiment_by_month(DailyInputs(spark, folder).latest_raw_reviews)
 
 
 def rolling_30_day_product_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: the last ``window_days`` before the day against the ones before."""
     inputs = DailyInputs(spark, folder)
     return review_reports.rolling_product_summary(inputs.latest_raw_reviews, inputs.latest_review_day)
 
 
 def trailing_30_day_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day with reviews: that day's count and trailing-window count and mean."""
     return review_reports.trailing_review_counts(DailyInputs(spark, folder).latest_raw_reviews)
 
 
 def verified_purchase_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: mean stars of verified-purchase reviews against the rest."""
     return review_reports.verified_purchase_rating_gap(DailyInputs(spark, folder).latest_raw_reviews)
 
 
 def image_review_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: reviews with customer photos and the number of photos."""
     return review_reports.image_review_share(DailyInputs(spark, folder).latest_raw_reviews)
 
 
 def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer: reviews, products, mean stars, votes, first and last review."""
     return review_reports.reviewer_activity(DailyInputs(spark, folder).latest_raw_reviews)
 
 
 def top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewers ranked by helpful votes earned, rank <= k, ties all kept."""
     return review_reports.top_reviewers(reviewer_activity(spark, folder))
 
 
 def key_variants_after_trim(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned product keys that the raw reviews spell in several ways."""
     return review_reports.key_variants_after_trim(DailyInputs(spark, folder).latest_raw_reviews)
 
 
 def duplicate_review_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of review rows repeated in full within one snapshot day."""
     return review_reports.duplicate_review_rows(DailyInputs(spark, folder).latest_raw_reviews)
 
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: exact review count and an estimate of distinct reviewers."""
     raw = DailyInputs(spark, folder).latest_raw_reviews
     return approx.approx_distinct_reviewers(review_reports.cleaned(raw, "user_id"))
 
 
 def frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products drawing at least ``share`` of all reviews, with their counts."""
     raw = DailyInputs(spark, folder).latest_raw_reviews
     return approx.frequent_products(review_reports.cleaned(raw))
 
@@ -87,6 +99,7 @@ def _meta_with_category(inputs: DailyInputs) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main category: products, joined reviews, mean stars, positive share."""
     inputs = DailyInputs(spark, folder)
     joined = staging.join_reviews_products(inputs.stg_reviews, _meta_with_category(inputs),
                                            product_extra=["main_category"])
@@ -94,55 +107,66 @@ def category_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_path_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Products and reviews at every level of the products' category paths."""
     inputs = DailyInputs(spark, folder)
     products = inputs.raw_products.select(clean_text("parent_asin").alias("parent_asin"), "categories")
     return product_reports.category_path_rollup(products, inputs.stg_reviews)
 
 
 def seller_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each seller, its k most reviewed products, ties at the cut kept."""
     return product_reports.seller_top_products(DailyInputs(spark, folder).joined)
 
 
 def price_band_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per price band: reviews, products, mean stars and five-star share."""
     return product_reports.price_band_performance(DailyInputs(spark, folder).joined)
 
 
 def shared_title_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles held by two or more product keys, which compete for top reviews."""
     inputs = DailyInputs(spark, folder)
     return product_reports.shared_title_products(inputs.stg_meta, inputs.joined)
 
 
 def product_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each attribute and list field is filled in one product day."""
     return product_reports.product_attribute_profile(DailyInputs(spark, folder).raw_products)
 
 
 def seller_monthly_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (seller, month): joined reviews, mean stars and one-star reviews."""
     inputs = DailyInputs(spark, folder)
     timed = staging.stg_reviews(inputs.raw_reviews, extra=["review_time"])
     return product_reports.seller_monthly_ratings(timed, inputs.stg_meta)
 
 
 def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review keys that match no product row (NULL included), with counts."""
     inputs = DailyInputs(spark, folder)
     return product_reports.orphan_reviews(inputs.stg_reviews, inputs.stg_meta)
 
 
 def duplicate_product_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Product keys with several rows and how far they multiply joined reviews."""
     inputs = DailyInputs(spark, folder)
     return product_reports.duplicate_product_keys(inputs.stg_meta, inputs.stg_reviews)
 
 
 def product_rating_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The store's own rating per product against what the cleaned reviews give."""
     inputs = DailyInputs(spark, folder)
     return product_reports.product_rating_reconciliation(inputs.stg_meta, inputs.stg_reviews)
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (table, rule): how many rows of the day the rule changed or flagged."""
     inputs = DailyInputs(spark, folder)
     return quality.validation_report(inputs.raw_reviews, inputs.raw_products)
 
 
 def approx_helpful_vote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: review count and approximate 50th, 90th, 99th vote percentiles."""
     return approx.approx_helpful_vote_quantiles(DailyInputs(spark, folder).joined)
 
 
@@ -162,6 +186,7 @@ def joined_all_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def helpful_vote_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: votes gained between two snapshot days by reviews in both."""
     inputs = DailyInputs(spark, folder)
     days = inputs.review_days
     if len(days) < 2:
@@ -170,11 +195,13 @@ def helpful_vote_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_diff_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: reviews new, removed, changed or unchanged since the day before."""
     inputs = DailyInputs(spark, folder)
     return history.snapshot_diff_reviews(inputs.reviews_all, inputs.review_days)
 
 
 def late_arriving_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews first seen in a snapshot although posted before the previous day."""
     inputs = DailyInputs(spark, folder)
     return history.late_arriving_reviews(inputs.reviews_all, inputs.review_days)
 
@@ -188,6 +215,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def runs_needing_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed days whose ingest never succeeded, with their latest attempt."""
     return quality.runs_needing_restart(tables.ingest_runs(spark, folder))
 
 
