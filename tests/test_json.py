@@ -1,7 +1,6 @@
 import gzip
 import os
 
-from pyspark.sql import functions as F
 
 from revlake.functions.jsonlines import normalize_key, parse_line
 from revlake.sources import feeds
