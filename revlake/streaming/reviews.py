@@ -29,15 +29,27 @@ def review_stream(spark: SparkSession, store: str, schema: T.StructType,
     return reader.parquet(store)
 
 
-def first_sightings(reviews: DataFrame) -> DataFrame:
-    """Each review key once, at its first sighting; later copies are dropped.
+def sighting_state(reviews: DataFrame) -> DataFrame:
+    """Per review key: its earliest day and the first and latest trigger that saw it.
 
-    State for keys is never expired, so a review seen again months later is
-    still recognized. Days must reach the stream in ``run_date`` order, one
-    day per trigger, for the first sighting to be the earliest day.
+    ``current_timestamp()`` is the micro-batch time in a stream, so a key
+    whose first and latest trigger times are equal was seen for the first
+    time in the current trigger. Copies collapse in the aggregate, and the
+    result does not depend on how days are split across triggers.
     """
-    return reviews.dropDuplicates(REVIEW_KEY).select(
-        *REVIEW_KEY, F.col(snapshots.RUN_DATE).alias("first_run_date"))
+    stamped = reviews.withColumn("_seen_at", F.current_timestamp())
+    return stamped.groupBy(*REVIEW_KEY).agg(
+        F.min(snapshots.RUN_DATE).alias("first_run_date"),
+        F.min("_seen_at").alias("_first_seen_at"),
+        F.max("_seen_at").alias("_last_seen_at"),
+    )
+
+
+def write_first_sightings(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Keep the keys first seen in this trigger; a replayed batch overwrites itself."""
+    new = batch.filter(F.col("_first_seen_at") == F.col("_last_seen_at"))
+    (new.select(*REVIEW_KEY, "first_run_date")
+     .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,25 +57,27 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def start_dedup(spark: SparkSession, store: str, schema: T.StructType, output: str,
                 checkpoint: str) -> StreamingQuery:
-    """Write first sightings to a Parquet sink (exactly-once via its log).
+    """Write each review key once, at its first sighting, as the stream goes.
 
-    The seen-keys state grows with the number of distinct reviews and is
-    never expired, so it is kept in RocksDB (off the JVM heap, spilling to
-    local disk, checkpointed incrementally) unless the session already
-    names a state store.
+    The per-key state grows with the number of distinct reviews and is never
+    expired, so it is kept in RocksDB (off the JVM heap, spilling to local
+    disk, checkpointed incrementally) unless the session already names a
+    state store. Output folders are named by batch id, so a batch replayed
+    after a failure replaces its own output: each key is written once.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key, ""):
         spark.conf.set(key, ROCKSDB_PROVIDER)
-    return (first_sightings(review_stream(spark, store, schema))
-            .writeStream.format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).outputMode("append")
+    return (sighting_state(review_stream(spark, store, schema))
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda df, batch_id: write_first_sightings(df, batch_id, output))
+            .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def dedup_summary(spark: SparkSession, output: str, days: list[str]) -> DataFrame:
     """Per month: distinct reviews and those first seen after their due day."""
-    return review_dedup_by_month(spark.read.parquet(output), days)
+    return review_dedup_by_month(spark.read.parquet(output).drop("batch"), days)
 
 
 def windowed_counts(reviews: DataFrame, tolerance: str = LATE_ROW_TOLERANCE) -> DataFrame:

@@ -36,6 +36,24 @@ def test_dedup_emits_each_review_once_across_restarts(spark, scratch_dir):
     assert [(r.month, r.reviews, r.late_reviews) for r in summary] == [("2026-03", 3, 1)]
 
 
+def test_dedup_when_several_days_land_before_one_trigger(spark, scratch_dir):
+    # Made-up reviews: the second and third days land together, so one
+    # trigger sees both; u1 appears on all three days.
+    days = {
+        "2026-03-11": [("u1", "a", T, 5.0, 1, "2026-03-11")],
+        "2026-03-12": [("u1", "a", T, 5.0, 2, "2026-03-12"), ("u2", "b", T, 4.0, 0, "2026-03-12")],
+        "2026-03-13": [("u2", "b", T, 4.0, 1, "2026-03-13"), ("u1", "a", T, 5.0, 3, "2026-03-13")],
+    }
+    store, out, ck = f"{scratch_dir}/reviews", f"{scratch_dir}/first_seen", f"{scratch_dir}/ck"
+    schema = deliver(spark, store, days["2026-03-11"], "2026-03-11")
+    review_stream.start_dedup(spark, store, schema, out, ck).awaitTermination()
+    deliver(spark, store, days["2026-03-12"], "2026-03-12")
+    deliver(spark, store, days["2026-03-13"], "2026-03-13")
+    review_stream.start_dedup(spark, store, schema, out, ck).awaitTermination()
+    rows = [(r.user_id, r.first_run_date) for r in spark.read.parquet(out).collect()]
+    assert sorted(rows) == [("u1", "2026-03-11"), ("u2", "2026-03-12")]
+
+
 def test_windowed_counts_drop_rows_behind_the_watermark(spark, scratch_dir):
     # Made-up stream: day one moves event time forward; a row from long before
     # arrives in a later delivery and is too late to count.
