@@ -15,10 +15,12 @@ from revlake.functions.cleaning import (
     clean_price,
     clean_product_rating,
     clean_rating_count,
+    clean_review_rating,
     clean_text,
     clean_votes,
     day_start_utc,
     month_of,
+    utc_day,
 )
 from revlake.operators.staging import raw_number
 
@@ -319,3 +321,61 @@ def product_price_history(snapshots: DataFrame, days: list[str]) -> DataFrame:
             (F.col("_to") == last).alias("is_current"),
         )
     )
+
+
+def seller_price_change_impact(products: DataFrame, reviews: DataFrame, days: list[str]) -> DataFrame:
+    """Per seller: reviews and mean stars before and after its products' price changes.
+
+    A price change is a product key present on two consecutive product days
+    with different greatest valid prices (NULL equal to NULL); it happens on
+    the later day D. Each review of the product (``reviews`` is one review
+    snapshot) counts as before the change when posted before D 00:00 UTC and
+    after it otherwise. Reviews are first reduced to one row per (product,
+    UTC day), so a product with a large share of the reviews joins its few
+    change events as a handful of rows. The seller is the product's greatest
+    cleaned store on day D.
+    """
+    previous = day_lookup(previous_days(days))
+    priced = (
+        products.select(clean_text(KEY).alias(KEY), RUN_DATE,
+                        clean_price(raw_number(products, "price")).alias("price"),
+                        clean_text("store").alias("seller"))
+        .filter(F.col(KEY).isNotNull())
+        .groupBy(KEY, RUN_DATE)
+        .agg(F.max("price").alias("price"), F.max("seller").alias("seller"))
+    )
+    before_day = priced.select(KEY, F.col(RUN_DATE).alias("_prev_day"), F.col("price").alias("_old_price"))
+    changes = (
+        priced.withColumn("_prev_day", previous[F.col(RUN_DATE)])
+        .join(before_day, [KEY, "_prev_day"])
+        .filter(~F.col("price").eqNullSafe(F.col("_old_price")))
+        .select(KEY, F.col(RUN_DATE).alias("change_day"), "seller",
+                (F.col("price") > F.col("_old_price")).alias("_up"),
+                (F.col("price") < F.col("_old_price")).alias("_down"))
+    )
+    daily_reviews = (
+        reviews.select(clean_text(KEY).alias(KEY), utc_day("review_time").alias("_day"),
+                       clean_review_rating(raw_number(reviews, "rating")).alias("_stars"))
+        .filter(F.col(KEY).isNotNull())
+        .groupBy(KEY, "_day")
+        .agg(F.count("*").alias("_n"), F.sum("_stars").alias("_sum"), F.count("_stars").alias("_rated"))
+    )
+    after = F.col("_day") >= F.to_date("change_day")
+    paired = changes.join(daily_reviews, KEY, "left")
+    per_change = paired.groupBy(KEY, "change_day", "seller", "_up", "_down").agg(
+        F.coalesce(F.sum(F.when(~after, F.col("_n"))), F.lit(0)).alias("_n_before"),
+        F.sum(F.when(~after, F.col("_sum"))).alias("_sum_before"),
+        F.sum(F.when(~after, F.col("_rated"))).alias("_rated_before"),
+        F.coalesce(F.sum(F.when(after, F.col("_n"))), F.lit(0)).alias("_n_after"),
+        F.sum(F.when(after, F.col("_sum"))).alias("_sum_after"),
+        F.sum(F.when(after, F.col("_rated"))).alias("_rated_after"),
+    )
+    return per_change.groupBy("seller").agg(
+        F.count("*").alias("price_changes"),
+        F.count_if(F.col("_up")).alias("price_increases"),
+        F.count_if(F.col("_down")).alias("price_decreases"),
+        F.sum("_n_before").cast("long").alias("reviews_before"),
+        (F.sum("_sum_before") / F.sum("_rated_before")).alias("avg_rating_before"),
+        F.sum("_n_after").cast("long").alias("reviews_after"),
+        (F.sum("_sum_after") / F.sum("_rated_after")).alias("avg_rating_after"),
+    )

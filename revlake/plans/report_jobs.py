@@ -282,3 +282,10 @@ def store_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
     inputs = DailyInputs(spark, folder)
     common = sorted(set(inputs.review_days) & set(inputs.product_days))
     return product_reports.store_rating_drift(inputs.products_all, inputs.reviews_all, common)
+
+
+def seller_price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: review stars before and after product price changes (latest review day)."""
+    inputs = DailyInputs(spark, folder)
+    return history.seller_price_change_impact(inputs.products_all, inputs.latest_raw_reviews,
+                                              inputs.product_days)
