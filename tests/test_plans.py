@@ -25,3 +25,36 @@ def test_top_helpful_reviews_limits_before_the_shuffle(spark, sf0001):
     df = mart_jobs.fact_top_helpful_reviews(spark, sf0001)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_snapshot_diff_shuffles_snapshot_rows_once(spark, sf0001):
+    from revlake.plans import report_jobs
+
+    text = plan_text(report_jobs.snapshot_diff_reviews(spark, sf0001))
+    assert text.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_overall_mart_hash_aggregates_before_text_maxima(spark, sf0001):
+    text = plan_text(mart_jobs.fact_product_overall(spark, sf0001))
+    assert "HashAggregate(keys=[parent_asin" in text
+    first_sort_aggregate = text.find("SortAggregate")
+    # The sort-based aggregate sits above (is printed before) the hash pre-aggregation.
+    assert first_sort_aggregate < text.find("HashAggregate(keys=[parent_asin")
+
+
+def test_merge_reads_stored_version_without_a_shuffle(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from revlake.operators import history
+    from revlake.sources import tables
+
+    source = tables.review_snapshots(spark, sf0001)
+    first = history.merge_reviews(None, source.filter(F.col("run_date") == "2026-09-01"), "2026-09-01")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (first.write.bucketBy(buckets, *history.REVIEW_KEY).sortBy(*history.REVIEW_KEY)
+     .option("path", f"{scratch_dir}/v0").saveAsTable("plan_test_reviews_v0"))
+    merged = history.merge_reviews(spark.table("plan_test_reviews_v0"),
+                                   source.filter(F.col("run_date") == "2026-10-15"), "2026-10-15")
+    text = merged._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning") == 1
+    spark.sql("DROP TABLE plan_test_reviews_v0")
