@@ -59,8 +59,9 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             .withColumn("hashes", hashes).withColumn("hash", hash_).drop("hashes"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents (all their columns) with a struct `found`.
+def find_contamination(docs: DataFrame, benchmark: DataFrame,
+                       carry: list[str] | None = None) -> DataFrame:
+    """The documents (the columns to carry, by default all) with a struct `found`.
 
     It holds n_words, hits (the places of words inside benchmark windows, from 0) and items (the
     sorted ids, as strings, of items with a window in the text). Null texts have no
@@ -70,7 +71,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = {WINDOW} | {row["size"] for row in windows.select("size").distinct().collect()}
     if windows.count() <= MOST_BROADCAST:
         windows = F.broadcast(windows)
-    own = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    carry = [name for name in carry or docs.columns if name != "found"]
+    own = F.struct(*[F.col(f"`{name}`") for name in carry])
     texts = _hashed(docs.select(own.alias("doc"), F.monotonically_increasing_id().alias("row"),
                                 _words("text").alias("words")))
     # One more entry stands for the document itself, so that it stays without hits too.
@@ -93,5 +95,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "hits", lambda hit: F.sequence(hit["at"], hit["at"] + hit["size"] - 1)))))
     items = F.array_sort(F.array_distinct(F.flatten("hits.items")))
     return found.select(
-        *[F.col("doc").getField(name).alias(name) for name in docs.columns if name != "found"],
+        *[F.col("doc").getField(name).alias(name) for name in carry],
         F.struct("n_words", places.alias("hits"), items.alias("items")).alias("found"))

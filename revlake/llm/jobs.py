@@ -48,8 +48,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in benchmark passages, and of which items."""
-    docs = documents(spark, folder).select("doc_id", "text")
-    found = decontamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = decontamination.find_contamination(
+        documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), ["doc_id"])
     n_hit = F.size("found.hits").cast("long")
     return found.select("doc_id", "found.n_words", n_hit.alias("n_hit"),
                         F.size("found.items").cast("long").alias("n_items"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from revlake.llm.tokens import Encoder, read_definition, slices
+from revlake.llm.tokens import share_tokenizer, shared_encoder, slices
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -31,10 +31,10 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024,
     Each document ends with the end id; a null or empty text is that id alone.
     Rows are independent, so null or repeated ids and other columns do no harm.
     """
-    definition = read_definition(tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def run(batches):
-        encoder = Encoder(definition)
+        encoder = shared_encoder(tokenizer)
         packer = _Packer(window, TaskContext.get().partitionId())
         for batch in slices(batches):
             ids, ends = encoder.encode(batch.column("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.llm.storage import stored
-from revlake.llm.tokens import Encoder, read_definition, slices
+from revlake.llm.tokens import share_tokenizer, shared_encoder, slices
 from revlake.session import new_work_dir
 
 KEYS_PER_BUCKET = 20_000
@@ -49,12 +49,12 @@ def write_store(docs: DataFrame, tokenizer_path: str) -> TokenStore:
     Null texts are empty. Documents without a key come first and are found under
     the null key; documents that share a key follow each other, ordered by a hash of the text.
     """
-    definition = read_definition(tokenizer_path)
-    id_bytes = Encoder(definition).dtype.itemsize
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    id_bytes = shared_encoder(tokenizer).dtype.itemsize
     store = TokenStore(new_work_dir(docs.sparkSession, "tokens"), id_bytes)
 
     def run(batches):
-        encoder, entries = Encoder(definition), []
+        encoder, entries = shared_encoder(tokenizer), []
         for batch in slices(batches):
             ids, ends = encoder.encode(batch.column("text"))
             starts = np.concatenate([[0], ends[:-1]])

@@ -2,7 +2,7 @@
 
 A byte-level tokenizer first cuts a text into words and then encodes each word
 by itself. Most words of a corpus are repetitions, so each distinct one is
-encoded once per task and the ids of a text are gathered from that table. The
+encoded once per worker process and the ids of a text are gathered from that table. The
 result equals encoding the whole text.
 """
 
@@ -11,21 +11,34 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 END_OF_DOCUMENT = 0
 
-# A new word starts at the last space before visible text and after a line
-# break before visible text. The class holds Unicode's white space.
-_VISIBLE = r"([^\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}])"
+# Where one word ends and another begins, as seen from the characters on both sides: a
+# space or line break joins nothing before it, and a letter no punctuation after it. The
+# class holds Unicode's white space.
+_WHITE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_VISIBLE = f"([^{_WHITE}])"
 _CUT = "\x00"
+_SPACE_CUT = (" " + _VISIBLE, _CUT + r" \1")
+_OTHER_CUTS = (("\n" + _VISIBLE, "\n" + _CUT + r"\1"), (r"(\pL)([.,])", r"\1" + _CUT + r"\2"))
 # Words kept in the table; a full table is emptied, which costs time only.
-_TABLE_WORDS = 1_500_000
+_TABLE_WORDS = 1_200_000
 
 
-def read_definition(path: str) -> str:
-    """The tokenizer file as text, to be sent along with a job's tasks."""
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """The tokenizer file, read here and sent to each worker process once."""
     with open(path, encoding="utf-8") as file:
-        return file.read()
+        return spark.sparkContext.broadcast({"definition": file.read()})
+
+
+def shared_encoder(tokenizer: Broadcast) -> Encoder:
+    """This worker process's encoder, which keeps its table of words between tasks."""
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+    return tokenizer.value["encoder"]
 
 
 class Encoder:
@@ -40,48 +53,44 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._row: dict[str, int] = {}
-        self._ids = np.zeros(1 << 16, self.dtype)
-        self._ends = np.zeros(1 << 14, np.int64)
+        self._known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        first, used = len(self._row), self._ends[len(self._row)]
+        ids = np.array(found.ids, self.dtype).tobytes()
         counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        while used + len(found) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        while first + len(words) >= len(self._ends):
-            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-        self._ids[used:used + len(found)] = found.ids
-        self._ends[first + 1:first + 1 + len(words)] = used + np.cumsum(counts)
-        self._row.update(zip(words, range(first, first + len(words))))
+        ends = (np.cumsum(counts) * self.dtype.itemsize).tolist()
+        self._known.update(zip(words, [ids[a:b] for a, b in zip([0, *ends], ends)]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text closed by the end id, and
         where each text's ids end. A null text is an empty one."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring(texts, _CUT)
-        cut = pc.replace_substring_regex(texts, " " + _VISIBLE, _CUT + r" \1")
-        cut = pc.replace_substring_regex(cut, "\n" + _VISIBLE, "\n" + _CUT + r"\1")
-        cut = pc.if_else(whole, pa.scalar("", pa.large_string()), cut)
+        cut = pc.if_else(whole, pa.scalar("", pa.large_string()), texts)
+        if pc.any(pc.match_substring_regex(cut, f" ([{_WHITE}]|$)")).as_py():
+            cut = pc.replace_substring_regex(cut, *_SPACE_CUT)
+        else:  # the same cuts, found faster
+            cut = pc.replace_substring(cut, " ", _CUT + " ")
+        for pattern, marked in _OTHER_CUTS:
+            cut = pc.replace_substring_regex(cut, pattern, marked)
         words = pc.split_pattern(cut, _CUT)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self._row) + len(distinct) > _TABLE_WORDS:
+        if len(self._known) + len(distinct) > _TABLE_WORDS:
             self._forget()
-        if new := [word for word in distinct if word not in self._row]:
+        if new := [word for word in distinct if word not in self._known]:
             self._learn(new)
-        rows = np.fromiter(map(self._row.__getitem__, distinct), np.int64, len(distinct))
-        rows = rows[coded.indices.to_numpy()]
-        starts, sizes = self._ends[rows], self._ends[rows + 1] - self._ends[rows]
-        stops = np.concatenate([[0], np.cumsum(sizes)])
-        offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-        lengths = np.diff(stops[offsets])
-        ids = self._ids[np.arange(stops[-1]) + np.repeat(starts - stops[:-1], sizes)]
+        cells = pa.array([self._known[word] for word in distinct], pa.large_binary())
+        found = cells.take(coded.indices)
+        _, stops, data = found.buffers()
+        stops = np.frombuffer(stops, np.int64, len(found) + 1) // self.dtype.itemsize
+        ids = np.frombuffer(data or b"", self.dtype, stops[-1])
+        ends = stops[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        lengths = np.diff(ends)
         if pc.any(whole).as_py():
             return self._with_whole(texts, whole.to_numpy(zero_copy_only=False), ids, lengths)
-        ends = np.cumsum(lengths + 1)
-        return np.insert(ids, np.cumsum(lengths), END_OF_DOCUMENT), ends
+        return np.insert(ids, ends[1:], END_OF_DOCUMENT), np.cumsum(lengths + 1)
 
     def _with_whole(self, texts, whole, ids, lengths) -> tuple[np.ndarray, np.ndarray]:
         """As encode, with the texts that hold the cut mark encoded in one piece."""
