@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from revlake.llm import decontamination, packing, quality, token_store
+from revlake.llm import classifier, decontamination, packing, personal_data, quality, token_store
 from revlake.llm.storage import documents, stored
 
 
@@ -55,3 +55,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
                         (n_hit > 0).alias("contaminated"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents, learned from the labels outside the held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    docs = documents(spark, folder)
+    model = classifier.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return classifier.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: strict finds by kind, and all spans."""
+    found = personal_data.find_personal_data(documents(spark, folder).select("doc_id", "text"))
+    counts = [F.size(F.filter("strict", lambda s: s.kind == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.describe("strict"), 256).alias("base_sha256"),
+                        personal_data.describe("spans").alias("spans"))
