@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from revlake.llm import classifier, decontamination, packing, personal_data, quality, token_store
+from revlake.llm import (
+    classifier, decontamination, near_duplicates, packing, personal_data, quality, token_store,
+)
 from revlake.llm.storage import documents, stored
 
 
@@ -74,3 +76,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.describe("strict"), 256).alias("base_sha256"),
                         personal_data.describe("spans").alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, linked where sets share 85 % of their union."""
+    return near_duplicates.find_groups(documents(spark, folder), 85).drop("text_key")

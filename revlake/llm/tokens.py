@@ -113,5 +113,6 @@ def slices(batches, most_bytes: int = 8 << 20):
         while at < len(batch):
             before = stops[at - 1] if at else 0
             end = max(at + 1, int(np.searchsorted(stops, before + most_bytes, "right")))
-            yield batch.slice(at, end - at)
+            # Copied, not sliced: some string functions of Arrow misread a slice's offset.
+            yield batch.take(pa.array(range(at, end)))
             at = end
