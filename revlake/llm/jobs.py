@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlake.llm import (
-    classifier, decontamination, near_duplicates, packing, personal_data, quality, token_store,
+    classifier, decontamination, language_model, near_duplicates, packing, passages, personal_data,
+    quality, token_store,
 )
 from revlake.llm.storage import documents, stored
 
@@ -81,3 +82,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, linked where sets share 85 % of their union."""
     return near_duplicates.find_groups(documents(spark, folder), 85).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of the documents that repeat an earlier one, to be removed."""
+    return passages.repeated_passages(documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual each document's word pairs are in the rest of the corpus."""
+    return language_model.score(documents(spark, folder))

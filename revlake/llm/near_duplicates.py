@@ -156,23 +156,25 @@ def _blocks(clusters: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Label the linked nodes (`a`, `b`) with the smallest node they reach: `node`, `label`.
 
-    Each round takes the smallest label around a node and then that label's own label, so
-    the rounds grow with the logarithm of the longest chain.
+    Each round moves every node to its smallest neighbour and keeps only the links between
+    nodes that are still apart, so the links shrink from round to round.
     """
-    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(edges.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")), "labels")
+    labels = None
     while True:
-        around = (edges.join(labels.toDF("b", "label"), "b").groupBy(F.col("a").alias("node"))
-                  .agg(F.min("label").alias("near")))
-        near = labels.join(around, "node").select(
-            "node", F.col("label").alias("old"), F.least("label", "near").alias("near"))
-        jumped = near.join(labels.toDF("near", "far"), "near").select(
-            "node", "old", F.least("near", "far").alias("label"))
-        jumped = stored(jumped, "labels")
-        labels = jumped.select("node", "label")
-        if jumped.where("old <> label").isEmpty():
+        links = stored(links.where("a <> b").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        if labels is not None and links.isEmpty():
             return labels
+        ends = links.select(F.col("a").alias("node"), F.col("a").alias("near")).union(
+            links.select(F.col("b").alias("node"), F.col("a").alias("near")))
+        moved = stored(ends.groupBy("node").agg(F.min("near").alias("to")), "moved")
+        if labels is None:
+            labels = moved.toDF("node", "label")
+        else:
+            labels = stored(labels.join(moved.toDF("label", "to"), "label", "left").select(
+                "node", F.coalesce("to", "label").alias("label")), "labels")
+        links = links.join(moved.toDF("a", "to_a"), "a").join(moved.toDF("b", "to_b"), "b").select(
+            F.col("to_a").alias("a"), F.col("to_b").alias("b"))
 
 
 def find_groups(docs: DataFrame, percent: int = 80) -> DataFrame:

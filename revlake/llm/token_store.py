@@ -98,8 +98,8 @@ def read_documents(spark: SparkSession, store: TokenStore) -> DataFrame:
                 heads = np.ones(len(table), bool)
                 heads[1:] = (table[["key", "null"]][1:] != table[["key", "null"]][:-1])
                 runs = starts[np.maximum.accumulate(np.where(heads, np.arange(len(table)), 0))]
-                for k in range(0, len(table), 2000):
-                    part = slice(k, k + 2000)
+                for k in range(0, len(table), 500):
+                    part = slice(k, k + 500)
                     yield pa.record_batch([
                         pa.array([shard.as_py()] * len(table[part]), pa.int32()),
                         starts[part], pa.array(table["key"][part], mask=table["null"][part] == 1),
