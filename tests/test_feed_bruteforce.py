@@ -2,7 +2,6 @@
 
 import json
 import os
-import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,31 +11,20 @@ from revlake.sources import feeds, tables
 
 
 def brute_key(key):
-    key = re.sub(r"[^a-z0-9]+", "_", key.strip().lower()).strip("_")
-    return key or "field"
+    spaced = "".join(c if c in "abcdefghijklmnopqrstuvwxyz0123456789" else " " for c in key.lower())
+    return "_".join(spaced.split()) or "field"
 
 
 def brute_rename(value, path, collisions, seen_keys):
+    """The rule as stated: a key is numbered by how many keys before it have its plain name."""
     if isinstance(value, Obj):
-        last = {}
-        order = []
-        for k, v in value:
-            if k not in last:
-                order.append(k)
-            last[k] = v
-        out, counts = {}, {}
-        for k in order:
-            base = brute_key(k)
-            seen_keys.add(k)
-            if base in counts:
-                counts[base] += 1
-                name = f"{base}__dup_{counts[base]}"
-                collisions.append((path, k, name))
-            else:
-                counts[base] = 0
-                name = base
-            out[name] = brute_rename(last[k], f"{path}.{name}", collisions, seen_keys)
-        return out
+        last = dict(value)
+        plain = [brute_key(k) for k in last]
+        earlier = [plain[:i].count(name) for i, name in enumerate(plain)]
+        names = [f"{n}__dup_{e}" if e else n for n, e in zip(plain, earlier)]
+        seen_keys.update(last)
+        collisions += [(path, k, n) for k, n, e in zip(last, names, earlier) if e]
+        return {n: brute_rename(v, f"{path}.{n}", collisions, seen_keys) for n, v in zip(names, last.values())}
     if isinstance(value, list):
         return [brute_rename(v, f"{path}[{i}]", collisions, seen_keys) for i, v in enumerate(value)]
     return value

@@ -52,6 +52,18 @@ def test_collision_paths():
     ]
 
 
+def test_deep_values_long_integers_and_lone_surrogates():
+    deep = '{"A b":' * 2000 + "[1]" + "}" * 2000
+    value, renamer, reason = parse_line(deep)
+    assert reason is None and value.count('"a_b": ') == 2000
+    long = "9" * 5000
+    assert parse_line('{"N": %s}' % long)[0] == '{"n": %s}' % long
+    # Made up for the test: an escape that stands for half a character.
+    value, renamer, reason = parse_line(r'{"\ud800 A": 1, "a": 2}')
+    assert value == '{"a": 1, "a__dup_1": 2}'
+    assert list(renamer.raw_keys) == ["\\ud800 A", "a"]
+
+
 def _delivery(spark, lines):
     rows = [("reviews", "reviews/f.jsonl.gz", i + 1, line) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "feed string, file_name string, line_no long, line string")
