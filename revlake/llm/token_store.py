@@ -211,8 +211,11 @@ def _look_up(keys: pa.Table, index: pa.Table) -> pa.Table:
                      cell("shards", "<i4")[rows], cell("runs", "<i8")[rows]], names)
 
 
-def fetch(spark: SparkSession, store: TokenStore, keys: DataFrame) -> DataFrame:
-    """The documents of the keys, found through the index, as `read_documents` gives them."""
+def fetch(spark: SparkSession, store: TokenStore, keys: DataFrame, read=F.col("ids")) -> DataFrame:
+    """The documents of the keys, found through the index: `shard`, `offset`, `doc_id`,
+    `n_tokens`, and what is read of the ids. That is computed where the file is read, so a
+    digest instead of the ids keeps them from moving between machines."""
     places = locate(spark, store, keys).withColumnRenamed("doc_id", "asked")
-    return (read_documents(spark, store).join(places, ["shard", "run"])
-            .where(F.col("doc_id").eqNullSafe(F.col("asked"))).drop("asked"))
+    documents = read_documents(spark, store).select("shard", "run", "offset", "doc_id", "n_tokens", read)
+    return documents.join(places, ["shard", "run"]).where(
+        F.col("doc_id").eqNullSafe(F.col("asked"))).drop("asked", "run")

@@ -25,7 +25,7 @@ _CUT = "\x00"
 _SPACE_CUT = (" " + _VISIBLE, _CUT + r" \1")
 _OTHER_CUTS = (("\n" + _VISIBLE, "\n" + _CUT + r"\1"), (r"(\pL)([.,])", r"\1" + _CUT + r"\2"))
 # Words kept in the table; a full table is emptied, which costs time only.
-_TABLE_WORDS = 700_000
+_TABLE_WORDS = 500_000
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
