@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.llm.storage import stored
@@ -211,7 +211,8 @@ def _look_up(keys: pa.Table, index: pa.Table) -> pa.Table:
                      cell("shards", "<i4")[rows], cell("runs", "<i8")[rows]], names)
 
 
-def fetch(spark: SparkSession, store: TokenStore, keys: DataFrame, read=F.col("ids")) -> DataFrame:
+def fetch(spark: SparkSession, store: TokenStore, keys: DataFrame,
+          read: Column | str = "ids") -> DataFrame:
     """The documents of the keys, found through the index: `shard`, `offset`, `doc_id`,
     `n_tokens`, and what is read of the ids. That is computed where the file is read, so a
     digest instead of the ids keeps them from moving between machines."""
