@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 # Whitespace removed by clean(): Java's Character.isWhitespace set, i.e. spaces,
 # tabs, line breaks and the Unicode space separators, but not the no-break
 # spaces U+00A0, U+2007 and U+202F.
-_EDGE_WHITESPACE = r"^\p{javaWhitespace}+|\p{javaWhitespace}+\z"
+_EDGE_WHITESPACE = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2008\u2009\u200a\u2028\u2029\u205f\u3000"
+)
 
 # Whitespace removed when stripping a delivered feed line: everything Unicode
 # treats as white space, no-break spaces and carriage returns included.
@@ -37,7 +40,7 @@ def clean_text(c: str | Column) -> Column:
     Case, inner spaces and Unicode are kept. Spark's ``trim`` only removes
     the space character, so a tab-only review would otherwise count as text.
     """
-    stripped = F.regexp_replace(_col(c).cast("string"), _EDGE_WHITESPACE, "")
+    stripped = F.btrim(_col(c).cast("string"), F.lit(_EDGE_WHITESPACE))
     return F.nullif(stripped, F.lit(""))
 
 
@@ -47,6 +50,10 @@ def strip_line(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), pattern, "")
 
 
+# A number as text. A cast alone also reads type suffixes, as in "7f" or "12.5d".
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def lenient_double(c: str | Column, is_text: bool = False) -> Column:
     """A raw numeric value as double.
 
@@ -56,14 +63,11 @@ def lenient_double(c: str | Column, is_text: bool = False) -> Column:
     """
     col = _col(c)
     if is_text:
-        return clean_text(col).try_cast("double")
+        text = clean_text(col)
+        return F.when(text.rlike(_NUMBER), text.try_cast("double"))
     return col.cast("double")
 
 
-def is_finite(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
 INT_MAX = 2_147_483_647
 # Largest value decimal(10,2) holds once rounded to cents.
 PRICE_LIMIT = 99_999_999.995
@@ -105,10 +109,10 @@ def clean_price(c: str | Column) -> Column:
     """Price: kept when strictly positive and a number, as decimal(10,2).
 
     The test comes before rounding, so 0.004 is kept as 0.00. A price too
-    large for decimal(10,2) fails the job rather than being clamped.
+    large for decimal(10,2), infinity included, fails the job rather than being clamped.
     """
     col = _col(c).cast("double")
-    valid = (col > 0) & is_finite(col)
+    valid = (col > 0) & ~F.isnan(col)
     return F.when(valid, _fail_if(col >= PRICE_LIMIT, "price exceeds decimal(10,2)", col)
                   .cast("decimal(10,2)"))
 

@@ -1,10 +1,9 @@
-"""The reporting marts built from the joined reviews.
+"""The reporting marts built from reviews and products.
 
-Each mart is a function of the joined DataFrame (or, for the rating
-distribution, of the product-reviews mart). Aggregations group by one or two
-keys with NULL as a group of its own; Spark runs them as partial (map-side)
-plus final aggregates, so a product holding a large share of the reviews
-still ships only one partial row per task across the shuffle.
+Reviews are first added up per product key and only then joined to the product
+rows (``review_totals``), so a product holding a large share of the reviews
+joins as one row and no review text is shuffled. All marts but the most helpful
+reviews are sums over those totals; NULL keys and titles are groups of their own.
 
 In the joined rows, *votes* is ``number_of_helpful_votes``, *stars* is
 ``user_rating`` and repeated rows all count.
@@ -14,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.functions.cleaning import count_where, fraction, pct_half_up
@@ -25,16 +24,42 @@ VOTES = "number_of_helpful_votes"
 STARS = "user_rating"
 MESSAGE = "review_message"
 
-# Star bands: positive from 4 stars, neutral at 3, negative up to 2.
-POSITIVE_FROM = 4
-NEUTRAL_AT = 3
-NEGATIVE_UP_TO = 2
-
 # Reviews kept per title in the most-helpful-reviews mart.
 TOP_HELPFUL_K = 10
 
 
-def fact_product_reviews(joined: DataFrame) -> DataFrame:
+def review_totals(reviews: DataFrame, products: DataFrame,
+                  product_extra: list[str] | None = None) -> DataFrame:
+    """Each product row with the sums over its key's cleaned reviews.
+
+    Columns: the key, product_title, seller, price (and ``product_extra``), then
+    reviews, with_text, votes, top_votes and stars_1 to stars_5, the reviews per
+    star value. Keys without a product row keep their sums beside NULLs; products
+    without reviews are left out, as in the joined reviews.
+    """
+    per_key = reviews.groupBy(KEY).agg(
+        F.count("*").alias("reviews"),
+        F.count("text").alias("with_text"),
+        F.sum("helpful_vote").alias("votes"),
+        F.max("helpful_vote").alias("top_votes"),
+        *[count_where(F.col("rating") == n).alias(f"stars_{n}") for n in range(1, 6)],
+    )
+    rows = products.filter(F.col(KEY).isNotNull()).select(
+        KEY, F.col("title").alias("product_title"), "seller", "price", *(product_extra or []))
+    return per_key.join(rows, KEY, "left")
+
+
+def total(name: str) -> Column:
+    return F.sum(name).cast("long")
+
+
+def mean_stars() -> Column:
+    """Mean stars of a group of totals; NULL where no review is rated."""
+    stars = {n: F.sum(f"stars_{n}") for n in range(1, 6)}
+    return fraction(sum(n * count for n, count in stars.items()), sum(stars.values()))
+
+
+def fact_product_reviews(totals: DataFrame) -> DataFrame:
     """Per (product, title): reviews with text, mean stars, votes, top price.
 
     ``number_of_reviews`` counts only rows with text and may be 0, while the
@@ -42,84 +67,71 @@ def fact_product_reviews(joined: DataFrame) -> DataFrame:
     one. Returned ordered by ``number_of_reviews`` ascending.
     """
     return (
-        joined.groupBy(KEY, "product_title")
+        totals.groupBy(KEY, "product_title")
         .agg(
-            F.count(MESSAGE).alias("number_of_reviews"),
-            F.avg(STARS).alias("avg_rating"),
-            F.sum(VOTES).cast("long").alias("total_helpful_votes"),
+            total("with_text").alias("number_of_reviews"),
+            mean_stars().alias("avg_rating"),
+            total("votes").alias("total_helpful_votes"),
             F.max("price").alias("current_price"),
         )
         .orderBy("number_of_reviews")
     )
 
 
-def fact_product_overall(joined: DataFrame) -> DataFrame:
+def fact_product_overall(totals: DataFrame) -> DataFrame:
     """Per product key: representative title, seller, price and review counts.
 
     Title, seller and price are independent maxima and may come from
-    different product rows of a repeated key. The review counts are first
-    reduced per (key, title, seller, price) with a hash aggregate, so the
-    text maxima, which Spark can only compute with a sort-based aggregate,
-    run over one row per product row instead of one per review.
+    different product rows of a repeated key.
     """
-    stars = F.col(STARS)
-    per_product_row = joined.groupBy(KEY, "product_title", "seller", "price").agg(
-        F.count("*").alias("_rows"),
-        F.sum(stars).cast("long").alias("_star_sum"),
-        F.count(stars).alias("_rated"),
-        count_where(stars == 5).alias("_five"),
-        count_where(stars == 1).alias("_one"),
-        count_where(F.col(MESSAGE).isNull()).alias("_no_message"),
-    )
-    return per_product_row.groupBy(KEY).agg(
+    return totals.groupBy(KEY).agg(
         F.max("product_title").alias("product_title"),
         F.max("seller").alias("seller"),
         F.max("price").alias("price"),
-        F.sum("_rows").cast("long").alias("total_reviews"),
-        (F.sum("_star_sum").cast("double") / F.sum("_rated")).alias("avg_user_rating"),
-        F.sum("_five").cast("long").alias("five_star_reviews"),
-        F.sum("_one").cast("long").alias("one_star_reviews"),
-        F.sum("_no_message").cast("long").alias("reviews_without_message"),
+        total("reviews").alias("total_reviews"),
+        mean_stars().alias("avg_user_rating"),
+        total("stars_5").alias("five_star_reviews"),
+        total("stars_1").alias("one_star_reviews"),
+        (total("reviews") - total("with_text")).alias("reviews_without_message"),
     )
 
 
-def fact_product_sentiment(joined: DataFrame) -> DataFrame:
+def fact_product_sentiment(totals: DataFrame) -> DataFrame:
     """Per (product, title): star bands and the positive percentage.
 
-    Sentiment comes from stars, not text. The percentage's denominator is
-    every row, unrated ones included.
+    Sentiment comes from stars, not text: positive from 4 stars, neutral at 3,
+    negative up to 2. The percentage's denominator is every row, unrated ones included.
     """
-    stars = F.col(STARS)
     return (
-        joined.groupBy(KEY, "product_title")
+        totals.groupBy(KEY, "product_title")
         .agg(
-            count_where(stars >= POSITIVE_FROM).alias("positive_reviews"),
-            count_where(stars == NEUTRAL_AT).alias("neutral_reviews"),
-            count_where(stars <= NEGATIVE_UP_TO).alias("negative_reviews"),
-            F.count("*").alias("_rows"),
+            (total("stars_4") + total("stars_5")).alias("positive_reviews"),
+            total("stars_3").alias("neutral_reviews"),
+            (total("stars_1") + total("stars_2")).alias("negative_reviews"),
+            total("reviews").alias("_rows"),
         )
         .withColumn("pct_positive_reviews", pct_half_up("positive_reviews", "_rows"))
         .drop("_rows")
     )
 
 
-def fact_helpful_products(joined: DataFrame) -> DataFrame:
+def fact_helpful_products(totals: DataFrame) -> DataFrame:
     """Per (product, title): total, mean and highest helpful votes."""
-    return joined.groupBy(KEY, "product_title").agg(
-        F.sum(VOTES).cast("long").alias("total_helpful_votes"),
-        F.avg(VOTES).alias("avg_helpful_votes"),
-        F.max(VOTES).alias("max_helpful_votes"),
+    return totals.groupBy(KEY, "product_title").agg(
+        total("votes").alias("total_helpful_votes"),
+        fraction(F.sum("votes"), F.sum("reviews")).alias("avg_helpful_votes"),
+        F.max("top_votes").alias("max_helpful_votes"),
     )
 
 
-def fact_review_quality(joined: DataFrame) -> DataFrame:
+def fact_review_quality(totals: DataFrame) -> DataFrame:
     """Per product key: reviews, reviews without text and its percentage."""
     return (
-        joined.groupBy(KEY)
+        totals.groupBy(KEY)
         .agg(
-            F.count("*").alias("total_reviews"),
-            count_where(F.col(MESSAGE).isNull()).alias("reviews_without_text"),
-            F.avg(VOTES).alias("avg_helpful_votes"),
+            total("reviews").alias("total_reviews"),
+            (total("reviews") - total("with_text")).alias("reviews_without_text"),
+            fraction(F.sum("votes"), F.sum("reviews")).alias("avg_helpful_votes"),
         )
         .select(
             KEY,
@@ -131,22 +143,21 @@ def fact_review_quality(joined: DataFrame) -> DataFrame:
     )
 
 
-def fact_seller_reviews(joined: DataFrame) -> DataFrame:
+def fact_seller_reviews(totals: DataFrame) -> DataFrame:
     """Per seller: review counts, star counts, mean stars and their fractions.
 
     The NULL seller pools unmatched reviews and products without a store.
     The ``pct_*`` columns are unrounded fractions between 0 and 1. Returned
     ordered by ``total_reviews`` descending.
     """
-    stars = F.col(STARS)
     return (
-        joined.groupBy("seller")
+        totals.groupBy("seller")
         .agg(
-            F.count("*").alias("total_reviews"),
-            count_where(F.col(MESSAGE).isNull()).alias("reviews_without_message"),
-            count_where(stars == 5).alias("five_star_reviews"),
-            count_where(stars == 1).alias("one_star_reviews"),
-            F.avg(STARS).alias("avg_rating"),
+            total("reviews").alias("total_reviews"),
+            (total("reviews") - total("with_text")).alias("reviews_without_message"),
+            total("stars_5").alias("five_star_reviews"),
+            total("stars_1").alias("one_star_reviews"),
+            mean_stars().alias("avg_rating"),
         )
         .withColumn("pct_reviews_without_message",
                     fraction("reviews_without_message", "total_reviews"))
@@ -169,12 +180,12 @@ def fact_rating_distribution(product_reviews: DataFrame) -> DataFrame:
         .groupBy("rating")
         .agg(F.count("*").alias("number_of_products"))
     )
-    total = F.sum("number_of_products").over(Window.partitionBy())
+    all_products = F.sum("number_of_products").over(Window.partitionBy())
     return (
         buckets.select(
             F.col("rating").cast("double").alias("rating"),
             "number_of_products",
-            pct_half_up(F.col("number_of_products"), total).alias("pct_of_products"),
+            pct_half_up(F.col("number_of_products"), all_products).alias("pct_of_products"),
         )
         .orderBy("rating")
     )
@@ -196,8 +207,8 @@ def fact_top_helpful_reviews(joined: DataFrame, k: int = TOP_HELPFUL_K) -> DataF
         MESSAGE, STARS, VOTES, "seller", "product_title")
 
 
-# Mart name -> builder. The rating distribution reads the product-reviews
-# mart of the same build; every other mart reads the joined reviews.
+# Mart name -> builder. The rating distribution reads the product-reviews mart, the most
+# helpful reviews come from the joined reviews, and all others from the review totals.
 MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "fact_product_reviews": fact_product_reviews,
     "fact_product_overall": fact_product_overall,
@@ -210,13 +221,13 @@ MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 MART_NAMES = list(MART_BUILDERS)
-READS_PRODUCT_REVIEWS = {"fact_rating_distribution"}
 
 
-def build_mart(name: str, joined: DataFrame, product_reviews: DataFrame | None = None) -> DataFrame:
+def build_mart(name: str, totals: DataFrame, joined: DataFrame) -> DataFrame:
     if name not in MART_BUILDERS:
         raise ValueError(f"unknown mart: {name}")
-    if name in READS_PRODUCT_REVIEWS:
-        return MART_BUILDERS[name](product_reviews if product_reviews is not None
-                                   else fact_product_reviews(joined))
-    return MART_BUILDERS[name](joined)
+    if name == "fact_top_helpful_reviews":
+        return fact_top_helpful_reviews(joined)
+    if name == "fact_rating_distribution":
+        return fact_rating_distribution(fact_product_reviews(totals))
+    return MART_BUILDERS[name](totals)

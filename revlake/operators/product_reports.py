@@ -1,7 +1,7 @@
 """Reports over the cleaned feeds of day L and their join.
 
-Most take the staging outputs (``stg_reviews``, ``stg_meta``) or the joined
-rows. Per-key review counts are aggregated before any join, so a product with
+Most take the staging outputs (``stg_reviews``, ``stg_meta``) or the review
+totals per product row. Per-key review counts are aggregated before any join, so a product with
 a large share of the reviews joins as one row.
 """
 
@@ -20,6 +20,7 @@ from revlake.functions.cleaning import (
     month_of,
     pct_half_up,
 )
+from revlake.operators.marts import mean_stars, total
 from revlake.operators.ranking import rank_within_groups
 from revlake.operators.staging import join_reviews_products, raw_number
 
@@ -41,16 +42,15 @@ def reviews_per_key(stg_reviews: DataFrame) -> DataFrame:
             .groupBy(KEY).agg(F.count("*").alias("reviews")))
 
 
-def category_performance(joined_with_category: DataFrame) -> DataFrame:
+def category_performance(totals_with_category: DataFrame) -> DataFrame:
     """Per main category: products, joined reviews, mean stars, positive share."""
-    stars = F.col(STARS)
     return (
-        joined_with_category.groupBy("main_category")
+        totals_with_category.groupBy("main_category")
         .agg(
             F.countDistinct(KEY).alias("products"),
-            F.count("*").alias("reviews"),
-            F.avg(STARS).alias("avg_user_rating"),
-            count_where(stars >= 4).alias("_positive"),
+            total("reviews").alias("reviews"),
+            mean_stars().alias("avg_user_rating"),
+            (total("stars_4") + total("stars_5")).alias("_positive"),
         )
         .withColumn("pct_positive_reviews", pct_half_up("_positive", "reviews"))
         .drop("_positive")
@@ -82,12 +82,12 @@ def category_path_rollup(products: DataFrame, stg_reviews: DataFrame) -> DataFra
     )
 
 
-def seller_top_products(joined: DataFrame, k: int = SELLER_TOP_K) -> DataFrame:
+def seller_top_products(totals: DataFrame, k: int = SELLER_TOP_K) -> DataFrame:
     """For each seller, its k most reviewed products, ties at the cut kept."""
     per_product = (
-        joined.filter(F.col("seller").isNotNull() & F.col(KEY).isNotNull())
+        totals.filter(F.col("seller").isNotNull() & F.col(KEY).isNotNull())
         .groupBy("seller", KEY)
-        .agg(F.count("*").alias("reviews"), F.avg(STARS).alias("avg_user_rating"))
+        .agg(total("reviews").alias("reviews"), mean_stars().alias("avg_user_rating"))
     )
     return rank_within_groups(per_product, "seller", "reviews", k).select(
         "seller", KEY, "reviews", "avg_user_rating", "rank")
@@ -102,22 +102,22 @@ def price_band(price: F.Column, floors: list[float] = PRICE_BAND_FLOORS) -> F.Co
     return band.cast("decimal(10,2)")
 
 
-def price_band_performance(joined: DataFrame, floors: list[float] = PRICE_BAND_FLOORS) -> DataFrame:
+def price_band_performance(totals: DataFrame, floors: list[float] = PRICE_BAND_FLOORS) -> DataFrame:
     """Per price band: reviews, products, mean stars and five-star share."""
     return (
-        joined.groupBy(price_band(F.col("price"), floors).alias("band_floor"))
+        totals.groupBy(price_band(F.col("price"), floors).alias("band_floor"))
         .agg(
-            F.count("*").alias("reviews"),
+            total("reviews").alias("reviews"),
             F.countDistinct(KEY).alias("products"),
-            F.avg(STARS).alias("avg_user_rating"),
-            count_where(F.col(STARS) == 5).alias("_five"),
+            mean_stars().alias("avg_user_rating"),
+            total("stars_5").alias("_five"),
         )
         .withColumn("five_star_share", fraction("_five", "reviews"))
         .drop("_five")
     )
 
 
-def shared_title_products(stg_meta: DataFrame, joined: DataFrame) -> DataFrame:
+def shared_title_products(stg_meta: DataFrame, totals: DataFrame) -> DataFrame:
     """Titles held by two or more product keys, which compete for top reviews."""
     titles = (
         stg_meta.filter(F.col("title").isNotNull())
@@ -125,9 +125,9 @@ def shared_title_products(stg_meta: DataFrame, joined: DataFrame) -> DataFrame:
         .agg(F.countDistinct(KEY).alias("products"), F.count("*").alias("product_rows"))
         .filter(F.col("products") >= 2)
     )
-    reviews = (joined.filter(F.col("product_title").isNotNull())
+    reviews = (totals.filter(F.col("product_title").isNotNull())
                .groupBy(F.col("product_title").alias("title"))
-               .agg(F.count("*").alias("reviews")))
+               .agg(total("reviews").alias("reviews")))
     return (titles.join(reviews, "title", "left")
             .select("title", "products", "product_rows",
                     F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews")))
@@ -190,13 +190,10 @@ def seller_monthly_ratings(stg_reviews_timed: DataFrame, stg_meta: DataFrame) ->
 
 def orphan_reviews(stg_reviews: DataFrame, stg_meta: DataFrame) -> DataFrame:
     """Review keys that match no product row (NULL included), with counts."""
-    product_keys = stg_meta.filter(F.col(KEY).isNotNull()).select(KEY).distinct()
-    return (
-        stg_reviews.join(product_keys, KEY, "left_anti")
-        .groupBy(KEY)
-        .agg(F.count("*").alias("reviews"),
-             F.sum("helpful_vote").cast("long").alias("helpful_votes"))
-    )
+    product_keys = stg_meta.filter(F.col(KEY).isNotNull()).select(KEY)
+    per_key = stg_reviews.groupBy(KEY).agg(
+        F.count("*").alias("reviews"), F.sum("helpful_vote").cast("long").alias("helpful_votes"))
+    return per_key.join(product_keys, KEY, "left_anti")
 
 
 def duplicate_product_keys(stg_meta: DataFrame, stg_reviews: DataFrame) -> DataFrame:

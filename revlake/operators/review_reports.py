@@ -81,9 +81,9 @@ def rolling_product_summary(raw: DataFrame, day: str, window_days: int = WINDOW_
     [A - 2n days, A - n days), where A is the snapshot day at 00:00 UTC. Only
     rows of the two windows are read; the time filter reaches the scan.
     """
-    anchor = day_start_utc(F.lit(day))
-    current_from = anchor - F.make_interval(days=F.lit(window_days))
-    previous_from = anchor - F.make_interval(days=F.lit(2 * window_days))
+    # Whole UTC days: an interval of days would follow the session's time zone.
+    anchor, current_from, previous_from = (
+        day_start_utc(F.date_sub(F.to_date(F.lit(day)), n * window_days)) for n in range(3))
     t = F.col("review_time")
     rows = cleaned(raw, "review_time").filter((t >= previous_from) & (t < anchor))
     current = t >= current_from

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.operators import staging
+from revlake.operators import marts, staging
 from revlake.sources import snapshots, tables
 
 
@@ -100,6 +100,11 @@ class DailyInputs:
     def joined(self) -> DataFrame:
         return staging.int_joined_product_data(self.stg_reviews, self.stg_meta)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Reviews added up per key beside each product row; see ``marts.review_totals``."""
+        return marts.review_totals(self.stg_reviews, self.stg_meta)
+
     # Day R -------------------------------------------------------------
     @cached_property
     def latest_raw_reviews(self) -> DataFrame:

@@ -67,12 +67,13 @@ def snapshot_read_modes(spark: SparkSession, folder: str, named_day: str = "2026
     """Rows read back as the latest day, one named day and all days."""
     store = _fresh_store(spark, "snapshot-modes")
     snapshots.write_days(tables.review_snapshots(spark, folder), store)
-    reads = [
-        snapshots.read_store(spark, store, mode).select(F.lit(mode).alias("mode"))
+    # Each read is counted by itself, so that an empty day reports 0 rows.
+    latest, named, everything = (
+        snapshots.read_store(spark, store, mode).agg(F.count("*").alias("rows"))
+        .select(F.lit(mode).alias("mode"), "rows")
         for mode in (snapshots.LATEST, named_day, snapshots.ALL)
-    ]
-    union = reads[0].unionByName(reads[1]).unionByName(reads[2])
-    return union.groupBy("mode").agg(F.count("*").alias("rows"))
+    )
+    return latest.unionByName(named).unionByName(everything)
 
 
 def catalog_register_snapshots(spark: SparkSession, folder: str,

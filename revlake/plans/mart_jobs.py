@@ -36,38 +36,38 @@ def int_joined_product_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_product_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Per (product, title): reviews with text, mean stars, votes, top price."""
-    return marts.fact_product_reviews(DailyInputs(spark, folder).joined)
+    return marts.fact_product_reviews(DailyInputs(spark, folder).totals)
 
 
 def fact_product_overall(spark: SparkSession, folder: str) -> DataFrame:
     """Per product key: representative title, seller, price and review counts."""
-    return marts.fact_product_overall(DailyInputs(spark, folder).joined)
+    return marts.fact_product_overall(DailyInputs(spark, folder).totals)
 
 
 def fact_product_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Per (product, title): star bands and the positive percentage."""
-    return marts.fact_product_sentiment(DailyInputs(spark, folder).joined)
+    return marts.fact_product_sentiment(DailyInputs(spark, folder).totals)
 
 
 def fact_helpful_products(spark: SparkSession, folder: str) -> DataFrame:
     """Per (product, title): total, mean and highest helpful votes."""
-    return marts.fact_helpful_products(DailyInputs(spark, folder).joined)
+    return marts.fact_helpful_products(DailyInputs(spark, folder).totals)
 
 
 def fact_review_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per product key: reviews, reviews without text and its percentage."""
-    return marts.fact_review_quality(DailyInputs(spark, folder).joined)
+    return marts.fact_review_quality(DailyInputs(spark, folder).totals)
 
 
 def fact_seller_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller: review counts, star counts, mean stars and their fractions."""
-    return marts.fact_seller_reviews(DailyInputs(spark, folder).joined)
+    return marts.fact_seller_reviews(DailyInputs(spark, folder).totals)
 
 
 def fact_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Products per rounded mean rating and their share of bucketed products."""
-    joined = DailyInputs(spark, folder).joined
-    return marts.fact_rating_distribution(marts.fact_product_reviews(joined))
+    totals = DailyInputs(spark, folder).totals
+    return marts.fact_rating_distribution(marts.fact_product_reviews(totals))
 
 
 def fact_top_helpful_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Mart refresh: build staging and the join once, then store every mart.
+"""Mart refresh: add up the reviews per product once, then store every mart.
 
-The joined reviews feed seven of the eight marts, so they are materialized
-once per refresh (a reliable checkpoint to shared storage when the session has
-a checkpoint folder, else a memory-and-disk persist) and released afterwards.
+Seven of the eight marts read the review totals, one row per product row, which
+are written once as Parquet to the shared folder. Only the most helpful reviews
+need the reviews themselves.
 
 Each mart is written to a new version folder and the table is then pointed
 at it, so a refresh that stops half way never leaves a table holding a
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlake.operators import marts
 from revlake.plans.ingest import Lake
 from revlake.plans.inputs import DailyInputs
-from revlake.session import materialize
+from revlake.session import new_work_dir
 
 STAGING_VIEWS = ("stg_reviews", "stg_meta", "int_joined_product_data")
 # Marts built at the same time during a refresh.
@@ -32,7 +32,13 @@ def store_table(df: DataFrame, name: str, folder: str) -> None:
     spark = df.sparkSession
     version = f"{folder}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(version)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(name)
+            return
+        # A table can't change its column types in place.
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
 
 
@@ -51,16 +57,16 @@ def refresh_marts(spark: SparkSession, inputs: DailyInputs, lake: Lake,
     day = inputs.day
     if day is None:
         raise ValueError("the review and product feeds share no snapshot day")
-    joined = materialize(inputs.joined)
+    path = new_work_dir(spark, "review-totals")
+    inputs.totals.write.parquet(path)
+    totals = spark.read.parquet(path)
 
     def build(name: str) -> tuple[str, str, int]:
-        if name == "fact_rating_distribution":
+        if name == "fact_rating_distribution" and "fact_product_reviews" in wanted:
             # Reads the product-reviews mart of this same build and day.
-            source = (spark.table(f"fact_product_reviews{table_suffix}")
-                      if "fact_product_reviews" in wanted else marts.fact_product_reviews(joined))
-            df = marts.fact_rating_distribution(source)
+            df = marts.fact_rating_distribution(spark.table(f"fact_product_reviews{table_suffix}"))
         else:
-            df = marts.build_mart(name, joined)
+            df = marts.build_mart(name, totals, inputs.joined)
         table = f"{name}{table_suffix}"
         store_table(df, table, lake.mart(name, folder_suffix))
         return name, day, spark.table(table).count()
@@ -68,14 +74,11 @@ def refresh_marts(spark: SparkSession, inputs: DailyInputs, lake: Lake,
     ordered = [n for n in marts.MART_NAMES if n in wanted]
     first = [n for n in ordered if n == "fact_product_reviews"]
     rest = [n for n in ordered if n not in first]
-    try:
-        results = [build(n) for n in first]
-        # Independent marts run as concurrent Spark jobs, so small stages of
-        # one mart overlap with others instead of leaving executors idle.
-        with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            results += list(pool.map(build, rest))
-    finally:
-        joined.unpersist()
+    results = [build(n) for n in first]
+    # Independent marts run as concurrent Spark jobs, so small stages of
+    # one mart overlap with others instead of leaving executors idle.
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        results += list(pool.map(build, rest))
     return spark.createDataFrame(results, "mart string, run_date string, rows long")
 
 

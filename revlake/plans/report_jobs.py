@@ -15,6 +15,7 @@ from revlake.functions.cleaning import clean_text
 from revlake.operators import (
     approx,
     history,
+    marts,
     product_reports,
     quality,
     review_reports,
@@ -101,9 +102,8 @@ def _meta_with_category(inputs: DailyInputs) -> DataFrame:
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per main category: products, joined reviews, mean stars, positive share."""
     inputs = DailyInputs(spark, folder)
-    joined = staging.join_reviews_products(inputs.stg_reviews, _meta_with_category(inputs),
-                                           product_extra=["main_category"])
-    return product_reports.category_performance(joined)
+    totals = marts.review_totals(inputs.stg_reviews, _meta_with_category(inputs), ["main_category"])
+    return product_reports.category_performance(totals)
 
 
 def category_path_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,18 +115,18 @@ def category_path_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """For each seller, its k most reviewed products, ties at the cut kept."""
-    return product_reports.seller_top_products(DailyInputs(spark, folder).joined)
+    return product_reports.seller_top_products(DailyInputs(spark, folder).totals)
 
 
 def price_band_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per price band: reviews, products, mean stars and five-star share."""
-    return product_reports.price_band_performance(DailyInputs(spark, folder).joined)
+    return product_reports.price_band_performance(DailyInputs(spark, folder).totals)
 
 
 def shared_title_products(spark: SparkSession, folder: str) -> DataFrame:
     """Titles held by two or more product keys, which compete for top reviews."""
     inputs = DailyInputs(spark, folder)
-    return product_reports.shared_title_products(inputs.stg_meta, inputs.joined)
+    return product_reports.shared_title_products(inputs.stg_meta, inputs.totals)
 
 
 def product_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:

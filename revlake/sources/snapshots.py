@@ -47,16 +47,6 @@ def latest_common_snapshot(reviews: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-def latest_day(df: DataFrame) -> str | None:
-    days = snapshot_days(df)
-    return days[-1] if days else None
-
-
-def previous_day(days: list[str], day: str) -> str | None:
-    earlier = [d for d in days if d < day]
-    return earlier[-1] if earlier else None
-
-
 def on_day(df: DataFrame, day: str | None) -> DataFrame:
     """Rows of one snapshot day; a literal filter the scan can prune with."""
     if day is None:
@@ -74,6 +64,11 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hadoop_path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs_path(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def store_days(spark: SparkSession, store: str) -> list[str]:
     """Days of a partitioned store, found by listing its partition folders.
 
@@ -153,6 +148,11 @@ def count_store_days(spark: SparkSession, store: str) -> DataFrame:
             .select(RUN_DATE, F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
+def _ddl(spark: SparkSession, schema: T.StructType) -> str:
+    """The columns as SQL, names quoted at every depth: a nested key may be `3D`."""
+    return spark._jvm.org.apache.spark.sql.types.StructType.fromJson(schema.json()).toDDL()
+
+
 def register_store(spark: SparkSession, table: str, store: str, schema: T.StructType) -> None:
     """Register a store as an external SQL table partitioned by ``run_date``.
 
@@ -160,11 +160,10 @@ def register_store(spark: SparkSession, table: str, store: str, schema: T.Struct
     partition column, then its partitions are recovered, so every day written
     so far is visible to SQL in this session.
     """
-    data_fields = [f for f in schema.fields if f.name != RUN_DATE]
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
+    columns = T.StructType([f for f in schema.fields if f.name != RUN_DATE]).add(RUN_DATE, "string")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE {table} ({cols}, {RUN_DATE} STRING) USING parquet "
+        f"CREATE TABLE {table} ({_ddl(spark, columns)}) USING parquet "
         f"PARTITIONED BY ({RUN_DATE}) LOCATION '{store}'"
     )
     spark.catalog.recoverPartitions(table)

@@ -24,10 +24,9 @@ BUILDS = "builds"
 
 
 def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
+    if snapshots.path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # no log written yet
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def on_batch(spark: SparkSession, lake: Lake, batch: DataFrame, batch_id: int) -> None:

@@ -81,9 +81,14 @@ def dedup_summary(spark: SparkSession, output: str, days: list[str]) -> DataFram
 
 
 def windowed_counts(reviews: DataFrame, tolerance: str = LATE_ROW_TOLERANCE) -> DataFrame:
-    """Daily review counts by event time; rows later than the watermark drop out."""
+    """Daily review counts by event time; rows later than the watermark drop out.
+
+    Each snapshot is a full copy, so a review comes again with every later one;
+    it counts once.
+    """
     return (
         reviews.withWatermark("review_time", tolerance)
+        .dropDuplicatesWithinWatermark(list(REVIEW_KEY))
         .groupBy(F.window("review_time", "1 day"))
         .agg(F.count("*").alias("reviews"),
              F.avg(clean_review_rating("rating")).alias("avg_rating"))

@@ -34,13 +34,23 @@ PRODUCTS = [
 
 
 @pytest.fixture(scope="module")
-def joined(spark):
+def staged(spark):
     reviews = spark.createDataFrame(
         REVIEWS, "parent_asin string, rating double, helpful_vote bigint, text string")
     products = spark.createDataFrame(
         PRODUCTS, "parent_asin string, title string, store string, price double, "
                   "average_rating double, rating_number bigint")
-    return staging.int_joined_product_data(staging.stg_reviews(reviews), staging.stg_meta(products))
+    return staging.stg_reviews(reviews), staging.stg_meta(products)
+
+
+@pytest.fixture(scope="module")
+def joined(staged):
+    return staging.int_joined_product_data(*staged)
+
+
+@pytest.fixture(scope="module")
+def totals(staged):
+    return marts.review_totals(*staged)
 
 
 def rows(df):
@@ -56,8 +66,8 @@ def test_join_multiplies_repeated_keys(joined):
     assert joined.columns == staging.JOINED_COLUMNS
 
 
-def test_product_reviews(joined):
-    out = marts.fact_product_reviews(joined)
+def test_product_reviews(totals):
+    out = marts.fact_product_reviews(totals)
     assert out.columns == ["parent_asin", "product_title", "number_of_reviews", "avg_rating",
                            "total_helpful_votes", "current_price"]
     assert rows(out) == rows_of([
@@ -73,8 +83,8 @@ def rows_of(values):
     return sorted(values, key=repr)
 
 
-def test_product_overall(joined):
-    assert rows(marts.fact_product_overall(joined)) == rows_of([
+def test_product_overall(totals):
+    assert rows(marts.fact_product_overall(totals)) == rows_of([
         ("A", "Scarf", "Acme", d("20.00"), 3, 4.5, 1, 0, 1),
         ("B", "Scarf", "Acme", None, 2, 2.5, 0, 0, 1),
         ("C", "Hat", None, d("0.00"), 1, None, 0, 0, 1),
@@ -83,28 +93,28 @@ def test_product_overall(joined):
         (None, None, None, None, 1, 3.0, 0, 0, 0)])
 
 
-def test_product_sentiment(joined):
-    assert rows(marts.fact_product_sentiment(joined)) == rows_of([
+def test_product_sentiment(totals):
+    assert rows(marts.fact_product_sentiment(totals)) == rows_of([
         ("A", "Scarf", 2, 0, 0, 66.67), ("B", "Scarf", 0, 1, 1, 0.0), ("C", "Hat", 0, 0, 0, 0.0),
         ("D", "Belt", 1, 0, 0, 100.0), ("D", "Belt XL", 1, 0, 0, 100.0), ("Z", None, 0, 0, 1, 0.0),
         (None, None, 0, 1, 0, 0.0)])
 
 
-def test_helpful_products(joined):
-    assert rows(marts.fact_helpful_products(joined)) == rows_of([
+def test_helpful_products(totals):
+    assert rows(marts.fact_helpful_products(totals)) == rows_of([
         ("A", "Scarf", 3, 1.0, 3), ("B", "Scarf", 14, 7.0, 7), ("C", "Hat", 1, 1.0, 1),
         ("D", "Belt", 2, 2.0, 2), ("D", "Belt XL", 2, 2.0, 2), ("Z", None, 0, 0.0, 0),
         (None, None, 4, 4.0, 4)])
 
 
-def test_review_quality(joined):
-    assert rows(marts.fact_review_quality(joined)) == rows_of([
+def test_review_quality(totals):
+    assert rows(marts.fact_review_quality(totals)) == rows_of([
         ("A", 3, 1, 33.33, 1.0), ("B", 2, 1, 50.0, 7.0), ("C", 1, 1, 100.0, 1.0),
         ("D", 2, 0, 0.0, 2.0), ("Z", 1, 0, 0.0, 0.0), (None, 1, 0, 0.0, 4.0)])
 
 
-def test_seller_reviews(joined):
-    out = marts.fact_seller_reviews(joined)
+def test_seller_reviews(totals):
+    out = marts.fact_seller_reviews(totals)
     assert rows(out) == rows_of([
         ("Acme", 5, 2, 1, 0, 3.5, 0.4, 0.2, 0.0), (None, 3, 1, 0, 1, 2.0, 1 / 3, 0.0, 1 / 3),
         ("Bolt", 1, 0, 1, 0, 5.0, 0.0, 1.0, 0.0), ("Zed", 1, 0, 1, 0, 5.0, 0.0, 1.0, 0.0)])
@@ -112,8 +122,8 @@ def test_seller_reviews(joined):
     assert totals == sorted(totals, reverse=True)
 
 
-def test_rating_distribution(joined):
-    out = marts.fact_rating_distribution(marts.fact_product_reviews(joined))
+def test_rating_distribution(totals):
+    out = marts.fact_rating_distribution(marts.fact_product_reviews(totals))
     assert [tuple(r) for r in out.collect()] == [(1.0, 1, 16.67), (3.0, 2, 33.33), (5.0, 3, 50.0)]
 
 

@@ -45,6 +45,7 @@ def test_row_count_laws(spark, reviews, products):
     stg_r, stg_m = staging.stg_reviews(r), staging.stg_meta(p)
     assert stg_r.count() == len(reviews) and stg_m.count() == len(products)
     joined = staging.int_joined_product_data(stg_r, stg_m).cache()
+    totals = marts.review_totals(stg_r, stg_m)
     n = joined.count()
     matches = {}
     for key in (row.parent_asin for row in stg_m.collect()):
@@ -53,11 +54,11 @@ def test_row_count_laws(spark, reviews, products):
     expected = sum(max(1, matches.get(row.parent_asin, 0)) if row.parent_asin is not None else 1
                    for row in stg_r.collect())
     assert n == expected
-    assert total(marts.fact_product_overall(joined), "total_reviews") == n
-    assert total(marts.fact_review_quality(joined), "total_reviews") == n
-    assert total(marts.fact_seller_reviews(joined), "total_reviews") == n
-    with_text = total(marts.fact_product_reviews(joined), "number_of_reviews")
-    assert with_text + total(marts.fact_review_quality(joined), "reviews_without_text") == n
+    assert total(marts.fact_product_overall(totals), "total_reviews") == n
+    assert total(marts.fact_review_quality(totals), "total_reviews") == n
+    assert total(marts.fact_seller_reviews(totals), "total_reviews") == n
+    with_text = total(marts.fact_product_reviews(totals), "number_of_reviews")
+    assert with_text + total(marts.fact_review_quality(totals), "reviews_without_text") == n
     top = marts.fact_top_helpful_reviews(joined, k=2)
     per_title = {}
     for row in joined.collect():
@@ -74,12 +75,12 @@ def test_row_count_laws(spark, reviews, products):
 @given(st.lists(REVIEW, min_size=1, max_size=25), st.lists(PRODUCT, max_size=10))
 def test_marts_do_not_depend_on_partitioning(spark, reviews, products):
     r, p = frames(spark, reviews, products)
-    one = staging.int_joined_product_data(staging.stg_reviews(r.coalesce(1)), staging.stg_meta(p.coalesce(1)))
-    many = staging.int_joined_product_data(staging.stg_reviews(r.repartition(5)),
-                                           staging.stg_meta(p.repartition(3)))
+    one = staging.stg_reviews(r.coalesce(1)), staging.stg_meta(p.coalesce(1))
+    many = staging.stg_reviews(r.repartition(5)), staging.stg_meta(p.repartition(3))
     for name in ("fact_product_reviews", "fact_product_overall", "fact_seller_reviews",
                  "fact_rating_distribution", "fact_top_helpful_reviews"):
-        a, b = marts.build_mart(name, one), marts.build_mart(name, many)
+        a, b = (marts.build_mart(name, marts.review_totals(*both), staging.int_joined_product_data(*both))
+                for both in (one, many))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
