@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlake.operators.quality import SUCCEEDED, runs_needing_restart
+from revlake.operators.quality import FAILED, STOPPED, SUCCEEDED, runs_needing_restart
 from revlake.sources import feeds, snapshots
 
 REVIEWS = "reviews"
 META_DATA = "meta_data"
 FEEDS = (REVIEWS, META_DATA)
 CORRUPT = "_corrupt_record"
+# Filled from the feed's epoch milliseconds where the stored days have it.
+REVIEW_TIME = "review_time"
 
 
 class Lake:
@@ -53,13 +55,6 @@ class Lake:
         return f"{self.root}/marts{suffix}/{name}"
 
 
-def _store_schema(spark: SparkSession, store: str) -> T.StructType | None:
-    days = snapshots.store_days(spark, store)
-    if not days:
-        return None
-    return snapshots.read_store(spark, store, snapshots.ALL).drop(snapshots.RUN_DATE).schema
-
-
 def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, lake: Lake,
                 run_date: str | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Ingest one feed's delivery as the snapshot day ``run_date``.
@@ -67,8 +62,9 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, lake: Lake,
     Blank lines are dropped, malformed lines are kept as rejects of the day,
     kept lines are normalized and stored as raw JSON Lines, then read with an
     inferred schema (or ``schema``) and stored as the day's Parquet snapshot,
-    replacing only that day. The feed's table is (re)registered. Returns the
-    normalized lines (file_name, line_no, value).
+    replacing only that day. The day takes the column types of the days already
+    stored, so the feed's table, which is (re)registered, reads all of them.
+    Returns the normalized lines (file_name, line_no, value).
     """
     day = run_date or snapshots.today()
     feed_lines = lines.filter(F.col("feed") == feed)
@@ -86,26 +82,23 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, lake: Lake,
     feeds.write_raw(good, lake.raw(feed))
 
     store = lake.snapshots(feed)
-    has_rows = not spark.read.text(lake.raw(feed)).isEmpty()
-    if has_rows:
-        records = feeds.infer_records(spark, lake.raw(feed), schema)
+    # What a stopped attempt left of this day says nothing about the table's columns.
+    known = snapshots.store_schema(spark, store, without=day)
+    if spark.read.text(lake.raw(feed)).isEmpty():
+        records = spark.createDataFrame([], schema or T.StructType())
     else:
-        fallback = schema or _store_schema(spark, store) or T.StructType(
-            [T.StructField(CORRUPT, T.StringType())])
-        records = spark.createDataFrame([], fallback)
+        records = feeds.infer_records(spark, lake.raw(feed), schema)
+    if REVIEW_TIME in known.names and "timestamp" in records.columns:
+        millis = F.col("timestamp").try_cast("long")
+        records = records.withColumn(REVIEW_TIME, F.timestamp_millis(millis))
+    records = snapshots.conform(records, known)
+    if not records.columns:  # nothing but empty objects, or no lines at all
+        records = records.withColumn(CORRUPT, F.lit(None).cast("string"))
     snapshots.write_day(records, store, day)
-    snapshots.register_store(spark, feed, store, _table_schema(spark, store, day))
+    snapshots.register_store(spark, feed, store, records.schema)
     return good
 
 
-def _table_schema(spark: SparkSession, store: str, day: str) -> T.StructType:
-    """Columns of all days merged; the new day's own if types conflict."""
-    try:
-        return snapshots.read_store(spark, store, snapshots.ALL).schema
-    except Exception:  # days whose inferred types differ cannot be merged
-        return snapshots.read_store(spark, store, day).schema
-
-
 def _can_checkpoint(spark: SparkSession) -> bool:
     return bool(spark.sparkContext.getCheckpointDir())
 
@@ -140,15 +133,17 @@ def record_attempt(spark: SparkSession, lake: Lake, feed: str, day: str, status:
 
 def restart_stopped_ingests(spark: SparkSession, lines: DataFrame, lake: Lake,
                             delivery_day: str) -> DataFrame:
-    """Rerun every feed day of the delivery whose ingest never succeeded.
+    """Rerun every feed day of the delivery whose ingest stopped or failed.
 
-    A (feed, day) needs a restart when none of its attempts succeeded. The
+    A (feed, day) needs a restart when its latest attempt stopped or failed and
+    none succeeded; one still running is left alone. The
     rerun replaces whatever a stopped attempt left in that day's folder, so
     the day ends exactly as a single clean run leaves it. Each rerun is
-    recorded in the run log. Returns one row per restarted feed day.
+    recorded in the run log, a failed one too. Returns one row per restarted feed day.
     """
     pending = (runs_needing_restart(read_run_log(spark, lake))
-               .filter(F.col("run_date") == delivery_day).select("feed", "run_date").collect())
+               .filter((F.col("run_date") == delivery_day) & F.col("last_status").isin(STOPPED, FAILED))
+               .select("feed", "run_date").collect())
     delivered = {r["feed"] for r in lines.select("feed").distinct().collect()}
     results = []
     for row in sorted(pending, key=lambda r: r["feed"]):
@@ -156,8 +151,12 @@ def restart_stopped_ingests(spark: SparkSession, lines: DataFrame, lake: Lake,
         if feed not in delivered:
             continue
         started = dt.datetime.now(dt.timezone.utc)
-        ingest_feed(spark, lines, feed, lake, delivery_day)
-        record_attempt(spark, lake, feed, delivery_day, SUCCEEDED, started, dt.datetime.now(dt.timezone.utc))
+        status = FAILED
+        try:
+            ingest_feed(spark, lines, feed, lake, delivery_day)
+            status = SUCCEEDED
+        finally:
+            record_attempt(spark, lake, feed, delivery_day, status, started, dt.datetime.now(dt.timezone.utc))
         results.append(feed)
     summary = feeds.reject_summary(lines.filter(F.col("feed").isin(results or [""])))
     counts = summary.groupBy("feed").agg(

@@ -22,10 +22,10 @@ BACKFILL_DAY = "2026-09-01"
 # An analyst's question over the published tables: sellers by review volume,
 # with how many products each represents in the per-product mart.
 SELLER_OVERVIEW_SQL = """
-SELECT s.seller, s.total_reviews, s.avg_rating, count(o.parent_asin) AS products
+SELECT s.seller, s.total_reviews, s.avg_rating, coalesce(p.products, 0) AS products
 FROM fact_seller_reviews s
-LEFT JOIN fact_product_overall o ON s.seller <=> o.seller
-GROUP BY s.seller, s.total_reviews, s.avg_rating
+LEFT JOIN (SELECT seller, count(parent_asin) AS products FROM fact_product_overall GROUP BY seller) p
+ON s.seller <=> p.seller
 ORDER BY s.total_reviews DESC
 """
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlake.functions.cleaning import lenient_double
+
 RUN_DATE = "run_date"
 LATEST = "latest"
 ALL = "all"
@@ -139,6 +141,47 @@ def read_store(spark: SparkSession, store: str, mode: str = LATEST,
     return df.withColumn(RUN_DATE, F.col(RUN_DATE).cast("string"))
 
 
+def store_schema(spark: SparkSession, store: str, without: str | None = None) -> T.StructType:
+    """The merged columns of a store's days, leaving out ``run_date`` and one day to be replaced."""
+    paths = [day_path(store, day) for day in store_days(spark, store) if day != without]
+    if not paths:
+        return T.StructType()
+    return spark.read.option("mergeSchema", "true").parquet(*paths).schema
+
+
+def conform(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Records with all columns of ``schema`` in its types, then the columns new to it.
+
+    Days stored this way can always be read together. A value that has no form in
+    the wanted type, such as the price "on request", becomes NULL.
+    """
+    have = {f.name: f.dataType for f in records.schema.fields}
+    known = [_converted(F.col(f"`{f.name}`"), have[f.name], f.dataType).alias(f.name) if f.name in have
+             else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return records.select(*known, *[F.col(f"`{name}`") for name in have if name not in schema.names])
+
+
+def _converted(value: Column, have: T.DataType, want: T.DataType) -> Column:
+    if have == want:
+        return value
+    if isinstance(have, T.StructType) and isinstance(want, T.StructType):
+        old = {f.name: f.dataType for f in have.fields}
+        fields = [(_converted(value.getField(f.name), old[f.name], f.dataType) if f.name in old
+                   else F.lit(None).cast(f.dataType)).alias(f.name) for f in want.fields]
+        fields += [value.getField(name).alias(name) for name in old if name not in want.names]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(have, T.ArrayType) and isinstance(want, T.ArrayType):
+        return F.transform(value, lambda v: _converted(v, have.elementType, want.elementType))
+    nested = (T.StructType, T.ArrayType, T.MapType)
+    if isinstance(have, nested):
+        value, have = F.to_json(value), T.StringType()
+    if isinstance(want, nested):
+        return F.from_json(value.cast("string"), want)
+    if isinstance(have, T.StringType) and isinstance(want, T.NumericType):
+        value = lenient_double(value, is_text=True)
+    return value.try_cast(want)
+
+
 def count_store_days(spark: SparkSession, store: str) -> DataFrame:
     """Rows per day folder of a store, empty days included with 0."""
     days = store_days(spark, store)

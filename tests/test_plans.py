@@ -58,3 +58,10 @@ def test_merge_reads_stored_version_without_a_shuffle(spark, sf0001, scratch_dir
     text = merged._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning") == 1
     spark.sql("DROP TABLE plan_test_reviews_v0")
+
+
+def test_reviews_are_added_up_before_the_product_join(spark, sf0001):
+    for job in (mart_jobs.fact_product_reviews, mart_jobs.fact_review_quality, mart_jobs.fact_seller_reviews):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        reviews_side = plan[plan.index("Join LeftOuter"):]
+        assert reviews_side.split("\n")[1].lstrip(" :+-").startswith("Aggregate [parent_asin")
