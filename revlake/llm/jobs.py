@@ -30,7 +30,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place and checksum in the token files, fetched by key after writing."""
     docs = documents(spark, folder)
     store = token_store.write_store(docs, tokenizer_path())
-    found = token_store.fetch(spark, store, docs, F.crc32("ids").alias("ids_crc32"))
+    found = token_store.fetch(spark, store, docs, "ids_crc32")
     # One row per file: small enough to add up in one task.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (token_store.read_sizes(spark, store)

@@ -10,11 +10,12 @@ holds a fingerprint of the key and the places of its documents.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.llm.storage import stored
@@ -24,7 +25,9 @@ from revlake.session import new_work_dir
 KEYS_PER_BUCKET = 20_000
 _SEEDS_PER_KEY = 0.3
 _ENTRY = np.dtype([("key", "<i8"), ("null", "<i8"), ("size", "<i8")])
-_DOCUMENTS = "shard int, offset long, doc_id long, run long, n_tokens long, ids binary"
+_PLACES = "shard int, offset long, doc_id long, run long, n_tokens long"
+# What can be read of a document's ids, given as little-endian bytes, 32 bits each.
+_READERS = {"ids": ("binary", bytes), "ids_crc32": ("long", zlib.crc32)}
 _INDEX = ("bucket long, seeds binary, fingerprints binary, firsts binary, "
           "shards binary, runs binary")
 
@@ -80,11 +83,13 @@ def write_store(docs: DataFrame, tokenizer_path: str) -> TokenStore:
     return store
 
 
-def read_documents(spark: SparkSession, store: TokenStore) -> DataFrame:
+def read_documents(spark: SparkSession, store: TokenStore, read: str | None = "ids") -> DataFrame:
     """All documents of the shards: `shard`, `offset` of the first id there, `doc_id`,
-    `run` (the offset of the shard's first document with this key), `n_tokens`, `ids`
-    (little-endian, 32 bits each)."""
+    `run` (the offset of the shard's first document with this key), `n_tokens`, and `ids`
+    (little-endian, 32 bits each), or `ids_crc32`, or neither."""
     id_bytes = store.id_bytes
+    schema = f"{_PLACES}, {read} {_READERS[read][0]}" if read else _PLACES
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches):
         for batch in batches:
@@ -100,16 +105,18 @@ def read_documents(spark: SparkSession, store: TokenStore) -> DataFrame:
                 runs = starts[np.maximum.accumulate(np.where(heads, np.arange(len(table)), 0))]
                 for k in range(0, len(table), 500):
                     part = slice(k, k + 500)
-                    yield pa.record_batch([
+                    columns = [
                         pa.array([shard.as_py()] * len(table[part]), pa.int32()),
                         starts[part], pa.array(table["key"][part], mask=table["null"][part] == 1),
-                        runs[part], table["size"][part],
-                        [ids[a:e].astype("<u4").tobytes() for a, e in zip(starts[part], ends[part])],
-                    ], [c.split()[0] for c in _DOCUMENTS.split(", ")])
+                        runs[part], table["size"][part]]
+                    if read:
+                        columns.append([_READERS[read][1](ids[a:e].astype("<u4"))
+                                        for a, e in zip(starts[part], ends[part])])
+                    yield pa.record_batch(columns, names)
 
     files = spark.read.format("binaryFile").load(store.shards)
     shard = F.regexp_extract("path", r"part-(\d+)-[^/]*$", 1).cast("int").alias("shard")
-    return files.where("length > 0").select(shard, "content").mapInArrow(run, _DOCUMENTS)
+    return files.where("length > 0").select(shard, "content").mapInArrow(run, schema)
 
 
 def read_sizes(spark: SparkSession, store: TokenStore) -> DataFrame:
@@ -123,7 +130,7 @@ def _digest():
 
 
 def _write_index(spark: SparkSession, store: TokenStore) -> None:
-    places = stored(read_documents(spark, store).drop("ids"), "token-places")
+    places = stored(read_documents(spark, store, None), "token-places")
     (places.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
      .write.parquet(f"{store.path}/sizes"))
     runs = places.where("offset = run").select("shard", "run", _digest().alias("digest"))
@@ -212,11 +219,11 @@ def _look_up(keys: pa.Table, index: pa.Table) -> pa.Table:
 
 
 def fetch(spark: SparkSession, store: TokenStore, keys: DataFrame,
-          read: Column | str = "ids") -> DataFrame:
+          read: str | None = "ids") -> DataFrame:
     """The documents of the keys, found through the index: `shard`, `offset`, `doc_id`,
-    `n_tokens`, and what is read of the ids. That is computed where the file is read, so a
-    digest instead of the ids keeps them from moving between machines."""
+    `n_tokens`, and what `read_documents` reads of the ids. A checksum is computed where the
+    file is read, which keeps the ids from moving between machines."""
     places = locate(spark, store, keys).withColumnRenamed("doc_id", "asked")
-    documents = read_documents(spark, store).select("shard", "run", "offset", "doc_id", "n_tokens", read)
+    documents = read_documents(spark, store, read)
     return documents.join(places, ["shard", "run"]).where(
         F.col("doc_id").eqNullSafe(F.col("asked"))).drop("asked", "run")
