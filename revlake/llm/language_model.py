@@ -1,38 +1,136 @@
 """Score documents with a bigram model of the whole corpus and stupid backoff.
 
-The count tables are partitioned by hash and joined to the documents' exploded word pairs. One
-occurrence, the document's own, is taken off each count, so a text can't vouch for itself.
+Words and word pairs are exploded block by block: a block asks for each of its n-grams once,
+with its own count. The counts are added up in tables partitioned by hash and joined back to
+the blocks, where each document's scores are summed. So an n-gram that fills a third of the
+corpus is one entry of each block and loads no task more than others.
+
+One occurrence, the document's own, is taken off each count, so a text can't vouch for itself.
 """
 
 from __future__ import annotations
 
+import uuid
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlake.llm.storage import stored
+from revlake.llm.tokens import slices
+
 BACKOFF = 0.4
+# Bytes of text in a block; a longer document is a block of its own.
+BLOCK = 16 << 20
+# Words of the corpus for each part of the count table, beyond the first parts.
+WORDS_A_PART, LEAST_PARTS = 1_000_000, 200
+
+
+def blocks(docs: DataFrame) -> DataFrame:
+    """Documents in blocks: their ids, where each one's words end, and the words as places in
+    the block's `vocabulary` of hashes (`codes`, compressed 32-bit numbers)."""
+    def run(batches):
+        for batch in slices(batches, BLOCK):
+            texts = pc.utf8_lower(pc.fill_null(batch.column("text").cast(pa.large_string()), ""))
+            words = pc.split_pattern_regex(texts, r"[\t-\r ]+")
+            coded = words.flatten().dictionary_encode()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            codes = coded.indices.to_numpy().astype(np.int32)
+            filled = (distinct != "")[codes]
+            ends = np.concatenate([[0], np.cumsum(filled)])[words.offsets.to_numpy()[1:]]
+            hashes = pd.util.hash_array(distinct, categorize=False).astype(np.int64)
+            codes = codes[filled]
+            yield pa.record_batch([
+                pa.array([uuid.uuid4().hex]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                pa.array([ends], pa.list_(pa.int64())), pa.array([hashes], pa.list_(pa.int64())),
+                pa.array([pa.compress(codes, "zstd", asbytes=True)]), pa.array([len(codes)], pa.int64()),
+            ], ["block", "doc_ids", "ends", "vocabulary", "codes", "n_words"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "block string, doc_ids array<long>, ends array<long>, vocabulary array<long>, "
+             "codes binary, n_words long")
+
+
+def _unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size * np.dtype(kind).itemsize, "zstd"), kind)
+
+
+def _grams(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a block's words and word pairs, and the document of each pair. A pair at
+    i is made of the words i and i + 1; one across two documents belongs to none (-1)."""
+    codes = _unpack(block["codes"], block["n_words"], np.int32)
+    words = np.array(block["vocabulary"], np.int64).view(np.uint64)[codes]
+    owner = np.repeat(np.arange(len(block["ends"])), np.diff(block["ends"], prepend=0))
+    pairs = words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
+    return np.concatenate([words, pairs]), np.where(owner[:-1] == owner[1:], owner[:-1], -1)
+
+
+def _ask(parts: int):
+    """Each block's distinct n-grams with their counts there, by part of the count table."""
+    width = np.uint64((1 << 64) // parts + 1)
+
+    def run(batches):
+        for batch in batches:
+            for block in batch.to_pylist():
+                grams, owner = _grams(block)
+                weights = np.concatenate([np.ones(block["n_words"]), owner >= 0])
+                distinct, place = np.unique(grams, return_inverse=True)
+                counts = np.bincount(place, weights, len(distinct)).astype(np.int32)
+                part, starts = np.unique(distinct // width, return_index=True)
+                offsets = pa.array(np.append(starts, len(distinct)).astype(np.int32))
+                yield pa.record_batch([
+                    part.astype(np.int32), pa.array([block["block"]] * len(part), pa.string()),
+                    pa.ListArray.from_arrays(offsets, distinct.view(np.int64)),
+                    pa.ListArray.from_arrays(offsets, counts)], ["part", "block", "grams", "counts"])
+
+    return run
+
+
+def _count(asked: pa.Table) -> pa.Table:
+    """What a part of the count table answers to each block, in the order of its n-grams."""
+    sizes = pc.list_value_length(asked["grams"]).to_numpy()
+    grams = pc.list_flatten(asked["grams"]).to_numpy()
+    _, place = np.unique(grams, return_inverse=True)
+    totals = np.bincount(place, pc.list_flatten(asked["counts"]).to_numpy()).astype(np.int64)[place]
+    answers = [pa.compress(own, "zstd", asbytes=True) for own in np.split(totals, np.cumsum(sizes)[:-1])]
+    return pa.table([asked["block"], asked["part"], pa.array(answers, pa.binary()), pa.array(sizes, pa.int32())],
+                    ["block", "part", "totals", "size"])
+
+
+def _score(total: int):
+    """Look up a block's n-grams in the answers, and sum up each document's scores."""
+    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        block = blocks.to_pylist()[0]
+        grams, owner = _grams(block)
+        _, place = np.unique(grams, return_inverse=True)
+        totals = [_unpack(a["totals"], a["size"], np.int64) for a in answers.sort_by("part").to_pylist()]
+        seen = np.concatenate([np.zeros(0, np.int64), *totals])[place]
+        words, pairs = seen[:block["n_words"]], seen[block["n_words"]:]
+        values = np.where(pairs > 1, (pairs - 1) / np.maximum(words[:-1] - 1, 1),
+                          BACKOFF * np.maximum(words[1:] - 1, 0.5) / max(total, 1))
+        inside, n = owner >= 0, len(block["ends"])
+        n_pairs = np.bincount(owner[inside], minlength=n)
+        sums = np.bincount(owner[inside], np.log10(values[inside]), n)
+        means = pa.array(sums / np.maximum(n_pairs, 1), pa.float64(), mask=n_pairs == 0)
+        return pa.table([pa.array(block["doc_ids"], pa.int64()), pa.array(n_pairs, pa.int64()), means],
+                        ["doc_id", "n_pairs", "score"])
+
+    return run
 
 
 def score(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `n_pairs` and `score`, the mean log10 of the pairs' scores.
+    """`doc_id`, `n_pairs` and `score`, the mean log10 of the pairs' scores, for each row.
 
-    Rows with the same `doc_id` are scored together. A text with fewer than two words, or a
-    null, has no pairs and a null score.
+    Rows with the same `doc_id` are scored by themselves. A text with fewer than two words, or
+    a null, has no pairs and a null score.
     """
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+"), "")
-    hashed = docs.select("doc_id", F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
-    pairs = hashed.select("doc_id", F.explode(F.arrays_zip(
-        F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(0))).alias("word"),
-        F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))).alias("next"))).alias("pair"),
-    ).select("doc_id", "pair.*")
-    seen = hashed.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("seen"))
-    total = seen.agg(F.sum("seen")).first()[0] or 1
-    together = pairs.groupBy("word", "next").agg(F.count("*").alias("together"))
-    model = together.join(seen, "word").join(seen.toDF("next", "next_seen"), "next")
-    rest = F.greatest(F.col("next_seen") - 1, F.lit(0.5))
-    value = F.when(F.col("together") > 1, (F.col("together") - 1) / F.greatest(F.col("seen") - 1, F.lit(1))
-                   ).otherwise(BACKOFF * rest / total)
-    scored = pairs.join(model.select("word", "next", F.log10(value).alias("value")), ["word", "next"])
-    sums = scored.groupBy("doc_id").agg(F.count("*").alias("n_pairs"), F.avg("value").alias("score"))
-    ids = docs.select("doc_id").distinct().withColumnRenamed("doc_id", "own")
-    return ids.join(sums, F.col("own").eqNullSafe(F.col("doc_id")), "left").select(
-        F.col("own").alias("doc_id"), F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), "score")
+    encoded = stored(blocks(docs), "blocks")
+    total = encoded.agg(F.sum("n_words")).first()[0] or 0
+    parts = LEAST_PARTS + total // WORDS_A_PART
+    asked = encoded.mapInArrow(_ask(parts), "part int, block string, grams array<long>, counts array<int>")
+    answers = asked.groupBy("part").applyInArrow(_count, "block string, part int, totals binary, size int")
+    return encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score(total), "doc_id long, n_pairs long, score double")

@@ -1,6 +1,8 @@
 """The corpus operators on small rows, against plain statements of what they return."""
 
+import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -142,6 +144,24 @@ def test_language_model_prefers_usual_pairs(spark, none):
     assert language_model.score(none).count() == 0
 
 
+def test_language_model_scores_equal_plain_counts(docs):
+    rows = [(row.doc_id, re.findall(r"[^\x20\x09-\x0D]+", (row.text or "").lower())) for row in docs.collect()]
+    seen = Counter(word for _, words in rows for word in words)
+    together = Counter(pair for _, words in rows for pair in zip(words, words[1:]))
+
+    def value(a, b):
+        if together[a, b] > 1:
+            return (together[a, b] - 1) / max(seen[a] - 1, 1)
+        return 0.4 * max(seen[b] - 1, 0.5) / seen.total()
+
+    expected = Counter()
+    for doc_id, words in rows:
+        scores = [math.log10(value(*pair)) for pair in zip(words, words[1:])]
+        expected[doc_id, len(scores), round(sum(scores) / len(scores), 9) if scores else None] += 1
+    found = language_model.score(docs.repartition(3)).collect()
+    assert Counter((r.doc_id, r.n_pairs, None if r.score is None else round(r.score, 9)) for r in found) == expected
+
+
 def test_shingle_sketches_fill_every_coordinate():
     for n in (1, 3, 500):
         cells = near_duplicates.sketch(np.arange(n, dtype=np.uint64) + np.uint64(5), np.zeros(n, np.int64), 1)
