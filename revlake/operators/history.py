@@ -74,21 +74,30 @@ def helpful_vote_growth(snapshots: DataFrame, latest: str, previous: str) -> Dat
     )
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A digest of a row's values; nulls count, and so do microseconds."""
+    text = F.to_json(F.struct(*columns), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def snapshot_diff_reviews(snapshots: DataFrame, days: list[str]) -> DataFrame:
     """Per day: reviews new, removed, changed or unchanged since the day before.
 
     A key's content in a day is the set of its distinct rows without
-    ``run_date``. One aggregation per review key gathers its distinct
-    (day, row) versions; identical copies collapse in the partial aggregate,
-    so a key holds at most one entry per distinct version and day, however
-    often the feed repeats it. Consecutive days are then compared inside each
-    key's row, and only (day, status) pairs leave it, so the whole diff costs
-    a single shuffle of the snapshot rows.
+    ``run_date``. Rows are reduced to digests where they are read. One
+    aggregation per review key gathers its distinct (day, digest) versions;
+    identical copies collapse in the partial aggregate, so a key holds at most
+    one entry per distinct version and day, however often the feed repeats it.
+    Consecutive days are then compared inside each key's row, and only
+    (day, status) pairs leave it, so the whole diff costs a single shuffle of
+    keys and digests.
     """
     content_cols = [c for c in snapshots.columns if c not in REVIEW_KEY and c != RUN_DATE]
     versions = (
         snapshots.select(*REVIEW_KEY, F.struct(F.col(RUN_DATE).alias("_day"),
-                                               F.struct(*content_cols).alias("_row")).alias("_v"))
+                                               row_digest(content_cols).alias("_row")).alias("_v"))
         .groupBy(*REVIEW_KEY)
         .agg(F.collect_set("_v").alias("_vs"))
     )

@@ -66,15 +66,16 @@ def fact_product_reviews(totals: DataFrame) -> DataFrame:
     mean covers every rated row. The highest price stands for the current
     one. Returned ordered by ``number_of_reviews`` ascending.
     """
-    return (
-        totals.groupBy(KEY, "product_title")
-        .agg(
-            total("with_text").alias("number_of_reviews"),
-            mean_stars().alias("avg_rating"),
-            total("votes").alias("total_helpful_votes"),
-            F.max("price").alias("current_price"),
-        )
-        .orderBy("number_of_reviews")
+    return product_reviews(totals).orderBy("number_of_reviews")
+
+
+def product_reviews(totals: DataFrame) -> DataFrame:
+    """The rows of ``fact_product_reviews`` in no order, as they are stored."""
+    return totals.groupBy(KEY, "product_title").agg(
+        total("with_text").alias("number_of_reviews"),
+        mean_stars().alias("avg_rating"),
+        total("votes").alias("total_helpful_votes"),
+        F.max("price").alias("current_price"),
     )
 
 
@@ -150,6 +151,11 @@ def fact_seller_reviews(totals: DataFrame) -> DataFrame:
     The ``pct_*`` columns are unrounded fractions between 0 and 1. Returned
     ordered by ``total_reviews`` descending.
     """
+    return seller_reviews(totals).orderBy(F.desc("total_reviews"))
+
+
+def seller_reviews(totals: DataFrame) -> DataFrame:
+    """The rows of ``fact_seller_reviews`` in no order, as they are stored."""
     return (
         totals.groupBy("seller")
         .agg(
@@ -163,7 +169,6 @@ def fact_seller_reviews(totals: DataFrame) -> DataFrame:
                     fraction("reviews_without_message", "total_reviews"))
         .withColumn("pct_five_star_reviews", fraction("five_star_reviews", "total_reviews"))
         .withColumn("pct_one_star_reviews", fraction("one_star_reviews", "total_reviews"))
-        .orderBy(F.desc("total_reviews"))
     )
 
 
@@ -207,15 +212,15 @@ def fact_top_helpful_reviews(joined: DataFrame, k: int = TOP_HELPFUL_K) -> DataF
         MESSAGE, STARS, VOTES, "seller", "product_title")
 
 
-# Mart name -> builder. The rating distribution reads the product-reviews mart, the most
+# Mart name -> builder of its stored rows. The rating distribution reads the product-reviews mart, the most
 # helpful reviews come from the joined reviews, and all others from the review totals.
 MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "fact_product_reviews": fact_product_reviews,
+    "fact_product_reviews": product_reviews,
     "fact_product_overall": fact_product_overall,
     "fact_product_sentiment": fact_product_sentiment,
     "fact_helpful_products": fact_helpful_products,
     "fact_review_quality": fact_review_quality,
-    "fact_seller_reviews": fact_seller_reviews,
+    "fact_seller_reviews": seller_reviews,
     "fact_rating_distribution": fact_rating_distribution,
     "fact_top_helpful_reviews": fact_top_helpful_reviews,
 }
@@ -229,5 +234,5 @@ def build_mart(name: str, totals: DataFrame, joined: DataFrame) -> DataFrame:
     if name == "fact_top_helpful_reviews":
         return fact_top_helpful_reviews(joined)
     if name == "fact_rating_distribution":
-        return fact_rating_distribution(fact_product_reviews(totals))
+        return fact_rating_distribution(product_reviews(totals))
     return MART_BUILDERS[name](totals)

@@ -33,6 +33,19 @@ def test_snapshot_diff(spark):
                    "2026-04-01": ("2026-03-01", 0, 0, 0, 2)}
 
 
+def test_snapshot_diff_sees_nulls_and_microseconds(spark):
+    # Made-up rows: a value moves from one column to the next, and a time by a microsecond.
+    schema = "user_id string, asin string, review_time timestamp, a string, b string, seen timestamp, run_date string"
+    later = T0.replace(microsecond=1)
+    df = spark.createDataFrame([
+        ("u1", "p", T0, "x", None, T0, "2026-02-01"), ("u1", "p", T0, None, "x", T0, "2026-03-01"),
+        ("u2", "p", T0, "x", None, T0, "2026-02-01"), ("u2", "p", T0, "x", None, later, "2026-03-01"),
+        ("u3", "p", T0, "x", None, None, "2026-02-01"), ("u3", "p", T0, "x", None, None, "2026-03-01"),
+    ], schema)
+    out = {r.run_date: tuple(r)[2:] for r in history.snapshot_diff_reviews(df, ["2026-02-01", "2026-03-01"]).collect()}
+    assert out["2026-03-01"] == (0, 0, 2, 1)
+
+
 def test_late_arrivals(spark):
     df = spark.createDataFrame(snapshot_rows(), SCHEMA)
     days = ["2026-02-01", "2026-03-01", "2026-04-01"]

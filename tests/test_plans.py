@@ -27,6 +27,16 @@ def test_top_helpful_reviews_limits_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in text
 
 
+def test_only_returned_marts_are_sorted(spark, sf0001):
+    from revlake.operators import marts
+    from revlake.plans.inputs import DailyInputs
+
+    totals = DailyInputs(spark, sf0001).totals
+    for name in ("fact_product_reviews", "fact_seller_reviews"):
+        assert "rangepartitioning" not in plan_text(marts.build_mart(name, totals, None))
+        assert "rangepartitioning" in plan_text(getattr(mart_jobs, name)(spark, sf0001))
+
+
 def test_snapshot_diff_shuffles_snapshot_rows_once(spark, sf0001):
     from revlake.plans import report_jobs
 
