@@ -80,7 +80,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, linked where sets share 85 % of their union."""
-    return near_duplicates.find_groups(documents(spark, folder), 85).drop("text_key")
+    return near_duplicates.find_groups(documents(spark, folder), 85).drop("text_key", "component_key")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,10 +178,12 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def find_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Per document: `doc_id`, `text_key`, `n_shingles`, `component_id` and `kept`.
+    """Per document: `doc_id`, `text_key`, `n_shingles`, `component_id`, `component_key` and `kept`.
 
     Documents whose sets share at least so many percent of their union are linked;
     `component_id` is the smallest `doc_id` reachable over links, and that document is kept.
+    Where ids are null or repeated, `component_key`, the `text_key` of the group's first
+    document by id and key, tells that one from the others.
     Documents without words are linked with nothing, and so is a null text. A null
     `doc_id` counts as larger than any other. Repeated rows are linked like any copies.
     """
@@ -204,9 +206,11 @@ def find_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
              .applyInArrow(lambda table: _linked(table, percent), "a binary, b binary"))
     groups = classes.join(components(links).toDF("digest", "label"), "digest", "left").select(
         "digest", "first", F.coalesce("label", "digest").alias("label"))
-    lowest = groups.groupBy("label").agg(F.min("first").getField("doc_id").alias("component_id"))
-    named = groups.join(lowest, "label").select("digest", "component_id")
-    alone = signed.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    lowest = groups.groupBy("label").agg(F.min("first").alias("lowest"))
+    named = groups.join(lowest, "label").select(
+        "digest", F.col("lowest.doc_id").alias("component_id"), F.col("lowest.text_key").alias("component_key"))
+    alone = signed.where("n_shingles = 0").withColumns(
+        {"component_id": F.col("doc_id"), "component_key": F.col("text_key")})
     grouped = signed.where("n_shingles > 0").join(named, "digest").unionByName(alone)
-    return grouped.select("doc_id", "text_key", "n_shingles", "component_id",
+    return grouped.select("doc_id", "text_key", "n_shingles", "component_id", "component_key",
                           F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from revlake.llm import (
     chat, classifier, decontamination, language_model, near_duplicates, packing, passages, personal_data,
     quality, token_store,
@@ -98,6 +99,15 @@ def test_near_duplicates_and_copies(docs, none):
     assert near_duplicates.find_groups(none).count() == 0
 
 
+def test_one_near_copy_stays_without_usable_ids(spark):
+    texts = [f"{PROSE} {PROSE.replace('word', 'term')} ending {k}" for k in range(3)]
+    for doc_id in (None, 7):
+        rows = [(doc_id, text) for text in texts + texts[:1]] + [(doc_id, "quite another text of its own")]
+        kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+        found = [r.text for r in kept.collect()]
+        assert len(found) == 2 and rows[-1][1] in found
+
+
 def test_benchmark_passages(spark, docs, none):
     words = PROSE.split()
     items = [(7, " ".join(words[5:20]).upper()), (8, "three FOUR"), (9, None), (None, "zz"), (8, "three four")]
