@@ -38,6 +38,11 @@ def _phrase(at: Column, size: Column) -> Column:
     return F.array_join(F.slice("words", at + 1, size), " ")
 
 
+def full_length(benchmark: DataFrame) -> DataFrame:
+    """The items long enough for a whole window; a shorter one can be any text's everyday words."""
+    return benchmark.where(F.size(_words("text")) >= WINDOW)
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Each distinct window: `hash`, `size`, `phrase` and `items`, the ids of its items.
 

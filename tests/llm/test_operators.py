@@ -119,6 +119,14 @@ def test_benchmark_passages(spark, docs, none):
     assert decontamination.find_contamination(none, benchmark).count() == 0
 
 
+def test_short_benchmark_items_delete_no_document(spark, scratch_dir):
+    passage = "ten words in a row are enough to tell this"
+    spark.createDataFrame([(1, "Yes"), (2, passage)], "item_id long, text string").write.parquet(
+        f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "yes it rains"), (2, f"so {passage} apart")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch_dir).collect()] == [1]
+
+
 def test_personal_data_is_found_and_redacted(docs, none):
     found = personal_data.redact(personal_data.find_personal_data(docs))
     texts = {r.doc_id: r.text for r in found.collect()}
