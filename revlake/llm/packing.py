@@ -6,8 +6,10 @@ filled with the unused neighbours that BM25 ranks highest. A neighbour that does
 not fit is cut, and its rest seeds the next window, so only the end of a shard
 is short. That end is cut at powers of two, which need no padding.
 
-Shards are runs of neighbouring input rows, so packing moves no data between
-machines and one source, key or group of copies loads no task more than others.
+Rests are sorted over the whole corpus by their most telling terms, the commonest
+of these first, and shards are stretches of that order. So similar documents meet
+wherever they came from. A term of many documents is divided by the next terms, and
+a group of copies by the row numbers. The terms' weights count all documents.
 """
 
 from __future__ import annotations
@@ -16,11 +18,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from revlake.llm.tokens import share_tokenizer, shared_encoder, slices
+from revlake.llm.storage import stored
+from revlake.llm.tokens import END_OF_DOCUMENT, share_tokenizer, shared_encoder, slices
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
+# BM25's bound on what repeats of a term add.
+K1 = 1.2
+# Terms by which a rest finds its shard.
+ROUTE_TERMS = 8
+# Beyond so many tasks, each one fills several shards.
+MOST_TASKS = 10_000
+# Sequences of rests are numbered from here, those of whole windows from 0.
+_FIRST_OF_RESTS = 1 << 60
 
 
 def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024,
@@ -30,39 +42,130 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024,
 
     Each document ends with the end id; a null or empty text is that id alone.
     Rows are independent, so null or repeated ids and other columns do no harm.
+    Shards hold about `shard_tokens` tokens, and at most about twice as many.
     """
+    encoded = stored(_encoded(docs, tokenizer_path), "encoded")
+    frequency = _document_frequencies(encoded)
+    rarity = _rarity(frequency)
+    waiting = encoded.agg(F.sum(F.col("doc_tokens") % window)).first()[0] or 0
+    tasks = min(waiting // shard_tokens + 1, MOST_TASKS)
+
+    def cut(batches):
+        packer = _Packer(window, TaskContext.get().partitionId() << 36)
+        for batch in slices(batches, column="ids"):
+            for row in batch.to_pylist():
+                packer.add_windows(row["doc_id"], _numbers(row["ids"], row["doc_tokens"]))
+            yield packer.take()
+
+    def fill(batches):
+        packer = _Packer(window, _FIRST_OF_RESTS + (TaskContext.get().partitionId() << 36), rarity)
+        for batch in batches:
+            for row in batch.to_pylist():
+                packer.add_rest(row["doc_id"], row["start"], _numbers(
+                    row["ids"], row["doc_tokens"] - row["start"]), row["doc_tokens"])
+                if packer.waiting >= 2 * shard_tokens:
+                    packer.close_shard()
+            yield packer.take()
+        packer.close_shard()
+        yield packer.take()
+
+    windows = encoded.where(F.col("doc_tokens") >= window).mapInArrow(cut, PIECES)
+    rests = _routed(encoded.where(F.col("doc_tokens") % window > 0), window, frequency)
+    shards = rests.repartitionByRange(tasks, "route", "row").sortWithinPartitions("route", "row")
+    return windows.unionAll(shards.mapInArrow(fill, PIECES))
+
+
+def _encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Each row's ids, in as few bytes as the vocabulary allows, and a number for the row."""
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def run(batches):
-        encoder = shared_encoder(tokenizer)
-        packer = _Packer(window, TaskContext.get().partitionId())
+        encoder, row = shared_encoder(tokenizer), TaskContext.get().partitionId() << 36
         for batch in slices(batches):
             ids, ends = encoder.encode(batch.column("text"))
-            starts = np.concatenate([[0], ends[:-1]])
-            for doc_id, start, end in zip(batch.column("doc_id").to_pylist(),
-                                          starts.tolist(), ends.tolist()):
-                packer.add(doc_id, ids[start:end])
-            if packer.waiting >= shard_tokens:
-                packer.close_shard()
-            yield packer.take()
-        packer.close_shard()
-        yield packer.take()
+            cells = [part.tobytes() for part in np.split(ids, ends[:-1])]
+            yield pa.record_batch([
+                batch.column("doc_id").cast(pa.int64()), pa.array(range(row, row + len(batch)), pa.int64()),
+                pa.array(np.diff(ends, prepend=0), pa.int64()), pa.array(cells, pa.binary())],
+                ["doc_id", "row", "doc_tokens", "ids"])
+            row += len(batch)
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, row long, doc_tokens long, ids binary")
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECES)
+def _numbers(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // count}")
+
+
+def _document_frequencies(encoded: DataFrame) -> np.ndarray:
+    """How many documents hold each term."""
+    def run(batches):
+        seen = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for data, count in zip(batch.column("ids").to_pylist(), batch.column("doc_tokens").to_pylist()):
+                terms = np.unique(_numbers(data, count))
+                seen = np.pad(seen, (0, max(int(terms[-1]) + 1 - len(seen), 0)))
+                seen[terms] += 1
+        terms = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(terms, pa.int64()), pa.array(seen[terms])], ["term", "n"])
+
+    # One row per term of the vocabulary.
+    counted = encoded.select("ids", "doc_tokens").mapInArrow(run, "term long, n long").groupBy("term").agg(
+        F.sum("n").alias("n")).collect()
+    frequency = np.zeros(max([END_OF_DOCUMENT, *[row["term"] for row in counted]]) + 1, np.int64)
+    for row in counted:
+        frequency[row["term"]] = row["n"]
+    return frequency
+
+
+def _rarity(frequency: np.ndarray) -> np.ndarray:
+    """BM25's weight of each term. Terms of more than half of the documents tell nothing
+    apart: their weight is 0."""
+    # Every document has the end id.
+    total = frequency[END_OF_DOCUMENT]
+    return np.maximum(np.log((total - frequency + 0.5) / (frequency + 0.5)), 0)
+
+
+def _routed(encoded: DataFrame, window: int, frequency: np.ndarray) -> DataFrame:
+    """What is left of each document after its whole windows, with a `route` to sort it by."""
+    # A term of a single document leads to no other.
+    telling = np.where(frequency > 1, _rarity(frequency), 0)
+    places = np.empty(len(frequency), ">u4")
+    places[np.argsort(-frequency, kind="stable")] = np.arange(len(frequency))
+
+    def route(ids: np.ndarray) -> bytes:
+        terms, counts = np.unique(ids, return_counts=True)
+        weights = telling[terms] * counts / (counts + K1)
+        best = np.argsort(-weights, kind="stable")[:ROUTE_TERMS]
+        return np.sort(places[terms[best[weights[best] > 0]]]).tobytes()
+
+    def run(batches):
+        for batch in slices(batches, column="ids"):
+            rows = []
+            for row in batch.to_pylist():
+                ids = _numbers(row["ids"], row["doc_tokens"])
+                start = len(ids) - len(ids) % window
+                rest = ids[start:]
+                rows.append((row["doc_id"], row["row"], start, len(ids), rest.tobytes(), route(rest)))
+            kinds = [pa.int64()] * 4 + [pa.binary()] * 2
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                  ["doc_id", "row", "start", "doc_tokens", "ids", "route"])
+
+    return encoded.mapInArrow(run, "doc_id long, row long, start long, doc_tokens long, ids binary, route binary")
 
 
 class _Packer:
-    def __init__(self, window: int, partition: int):
-        self.window, self.sequence = window, partition << 36
+    def __init__(self, window: int, first_sequence: int, rarity: np.ndarray | None = None):
+        self.window, self.sequence, self.rarity = window, first_sequence, rarity
         self.waiting, self.rests, self.rows = 0, [], []
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        whole = len(ids) - len(ids) % self.window
-        for start in range(0, whole, self.window):
+    def add_windows(self, doc_id: int | None, ids: np.ndarray) -> None:
+        for start in range(0, len(ids) - self.window + 1, self.window):
             self.put([(doc_id, start, ids[start:start + self.window], len(ids))])
-        if whole < len(ids):
-            self.rests.append((doc_id, whole, ids[whole:].copy(), len(ids)))
-            self.waiting += len(ids) - whole
+
+    def add_rest(self, doc_id: int | None, start: int, ids: np.ndarray, total: int) -> None:
+        self.rests.append((doc_id, start, ids, total))
+        self.waiting += len(ids)
 
     def put(self, pieces: list[tuple]) -> None:
         """One sequence of pieces (doc_id, start, ids, tokens of the document)."""
@@ -84,7 +187,7 @@ class _Packer:
         rests, self.rests, self.waiting = self.rests, [], 0
         if not rests:
             return
-        index = Bm25([ids for _, _, ids, _ in rests])
+        index = Bm25([ids for _, _, ids, _ in rests], self.rarity)
         unused = np.ones(len(rests), bool)
         pieces, room, carried, seed = [], self.window, None, 0
         while carried is not None or unused.any():
@@ -126,17 +229,15 @@ class _Packer:
 
 
 class Bm25:
-    """An inverted index over the token ids of a shard's texts."""
+    """An inverted index over the token ids of a shard's texts, with the terms' `rarity`."""
 
-    def __init__(self, texts: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, k1: float = K1, b: float = 0.75):
         self.sizes = np.array([len(ids) for ids in texts])
         pairs, counts = np.unique(
             (np.repeat(np.arange(len(texts)), self.sizes) << 32)
             | np.concatenate(texts).astype(np.int64), return_counts=True)
         items, terms = pairs >> 32, pairs & 0xFFFFFFFF
-        frequency = np.bincount(terms)[terms]
-        # Terms of more than half of the texts tell nothing apart: their weight is 0.
-        rarity = np.log((len(texts) - frequency + 0.5) / (frequency + 0.5))
+        rarity = rarity[terms]
         useful = rarity > 0
         items, terms, counts, rarity = (x[useful] for x in (items, terms, counts, rarity))
         norm = k1 * (1 - b + b * self.sizes[items] / self.sizes.mean())

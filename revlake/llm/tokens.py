@@ -104,11 +104,11 @@ class Encoder:
         return np.concatenate(parts), np.cumsum([len(a) + 1 for a in parts[::2]])
 
 
-def slices(batches, most_bytes: int = 8 << 20):
-    """Record batches cut so that their texts (column `text`) stay small; a
+def slices(batches, most_bytes: int = 8 << 20, column: str = "text"):
+    """Record batches cut so that their texts (or another column's bytes) stay small; a
     longer text is a slice of its own."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
         at, stops = 0, np.cumsum(sizes)
         while at < len(batch):
             before = stops[at - 1] if at else 0

@@ -57,6 +57,19 @@ def test_packing_places_every_token_once(docs, none):
     assert packing.pack(none, TOKENIZER).count() == 0
 
 
+def test_packing_joins_similar_documents_from_all_over_the_table(spark):
+    topics = ["harbour pilot anchor tide vessel", "oven flour yeast dough crust", "goal referee penalty striker league",
+              "violin sonata tempo chord opera"]
+    # Neighbouring rows are of different topics; each shard has room for one topic's rows.
+    rows = [(i, " ".join(np.random.default_rng(i).choice(topics[i % 4].split(), 100))) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    together = {}
+    for piece in packing.pack(docs, TOKENIZER, 256, 5000).collect():
+        together.setdefault(piece.sequence_id, []).append(piece.doc_id % 4)
+    mixed = sum(len(set(found)) > 1 for found in together.values())
+    assert mixed <= len(together) / 10
+
+
 def test_token_store_round_trip(spark, docs):
     store = token_store.write_store(docs, TOKENIZER)
     read = token_store.fetch(spark, store, docs).orderBy("shard", "offset").collect()
