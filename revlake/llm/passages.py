@@ -1,66 +1,184 @@
-"""Find passages that repeat an earlier text, sentence by sentence.
+"""Find passages that repeat an earlier text, to the word.
 
-Lines are cut at sentence ends, so that a passage inside a line is found too. Each unit's
-normalised text is hashed and the digests are grouped over all documents. The occurrence
-with the lowest (`doc_id`, place) stays. Later ones go where enough words repeat in a row, so
-common short sentences stay.
+A passage is found by its windows of words, so it may start and end inside sentences. Most
+windows stand nowhere else. To leave these out early, each text gets anchors: the shorter
+windows with the smallest hash around. Equal passages have an equal anchor, so only windows
+around anchors that occur again are compared over all documents.
+
+The occurrence with the lowest (`doc_id`, place) stays, and later ones go.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlake.llm.storage import stored
 from revlake.llm.tokens import slices
 
-# Shorter units tell nothing; a passage runs on across them.
-LEAST_WORDS = 3
-_UNIT = re.compile(r"[^.!?\n]+[.!?\n]*")
+# Bytes of text in a block; a longer document is a block of its own.
+BLOCK = 8 << 20
+# Words of the corpus for each part of the table of anchors, beyond the first parts.
+WORDS_A_PART, LEAST_PARTS = 10_000_000, 60
+_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
+_FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_NONE = np.uint64((1 << 64) - 1)
+_ARRAYS = {"codes": np.int32, "starts": np.int32, "lengths": np.int32}
 
 
-def units(docs: DataFrame) -> DataFrame:
-    """Each unit's `doc_id`, number `n` in its document, `digest`, `start`, `end` and `words`."""
+def blocks(docs: DataFrame) -> DataFrame:
+    """Documents in blocks: their ids, where each one's words end, and per word its place in the
+    block's `vocabulary` of hashes and its characters."""
     def run(batches):
-        for batch in slices(batches, 2 << 20):
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                n = 0
-                for found in _UNIT.finditer(text or ""):
-                    words = found[0].lower().split()
-                    if len(words) >= LEAST_WORDS:
-                        rows.append((doc_id, n, " ".join(words), found.start(), found.end(), len(words)))
-                        n += 1
-            if rows:
-                ids, n, texts, starts, ends, words = zip(*rows)
-                digests = pd.util.hash_array(np.array(texts, object), categorize=False).astype(np.int64)
-                yield pa.record_batch([
-                    pa.array(ids, pa.int64()), pa.array(n, pa.int32()), digests, pa.array(starts, pa.int32()),
-                    pa.array(ends, pa.int32()), pa.array(words, pa.int32())],
-                    ["doc_id", "n", "digest", "start", "end", "words"])
+        for batch in slices(batches, BLOCK):
+            words, starts, lengths, ends = [], [], [], []
+            for text in batch.column("text").to_pylist():
+                points = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
+                space = np.pad(_SPACE[np.minimum(points, len(_SPACE) - 1)], 1, constant_values=True)
+                edges = np.flatnonzero(space[1:] != space[:-1])
+                words += (text or "").lower().split()
+                starts.append(edges[::2])
+                lengths.append(edges[1::2] - edges[::2])
+                ends.append(len(words))
+            coded = pa.array(words, pa.large_string()).dictionary_encode()
+            hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+            arrays = [coded.indices.to_numpy(), *map(np.concatenate, (starts, lengths))]
+            packed = [pa.compress(a.astype(kind).tobytes(), "zstd", asbytes=True)
+                      for a, kind in zip(arrays, _ARRAYS.values())]
+            row = [uuid.uuid4().hex, batch.column("doc_id").to_pylist(), ends, len(words),
+                   hashes.astype(np.int64), *packed]
+            kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(),
+                     pa.list_(pa.int64()), *[pa.binary()] * 3]
+            yield pa.record_batch([pa.array([cell], kind) for cell, kind in zip(row, kinds)],
+                                  ["block", "doc_ids", "ends", "n_words", "vocabulary", *_ARRAYS])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n int, digest long, start int, end int, words int")
+        run, "block string, doc_ids array<long>, ends array<long>, n_words long, vocabulary array<long>, "
+             "codes binary, starts binary, lengths binary")
+
+
+def _mixed(sums: np.ndarray) -> np.ndarray:
+    sums = (sums ^ (sums >> np.uint64(31))) * _MIX
+    return sums ^ (sums >> np.uint64(29))
+
+
+class _Block:
+    """A block's words, with the hashes of its windows and anchors."""
+
+    def __init__(self, row: dict, least_words: int):
+        n = row["n_words"]
+        for name, kind in _ARRAYS.items():
+            data = pa.decompress(row[name], n * np.dtype(kind).itemsize, "zstd", asbytes=True)
+            setattr(self, name, np.frombuffer(data, kind))
+        self.words = np.array(row["vocabulary"], np.int64).view(np.uint64)[self.codes]
+        self.firsts = np.array([0, *row["ends"]])
+        self.owner = np.repeat(np.arange(len(row["ends"])), np.diff(self.firsts))
+        self.size = least_words
+        # Every window of least_words holds so many anchor-sized ones.
+        self.anchor_size = least_words // 2 + 1
+        self.spread = least_words - self.anchor_size + 1
+        self.anchors, self.anchor_hashes = self._anchors()
+
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of each window of words; one across two documents has none."""
+        n = max(len(self.words) - size + 1, 0)
+        sums = np.zeros(n, np.uint64)
+        for k in range(size if n else 0):
+            sums = sums * _FACTOR + self.words[k:n + k]
+        return np.where(self.owner[:n] == self.owner[size - 1:][:n], _mixed(sums), _NONE)
+
+    def _anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        hashes = self.windows(self.anchor_size)
+        if len(hashes) < self.spread:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        around = np.lib.stride_tricks.sliding_window_view(hashes, self.spread)
+        smallest = np.zeros(len(hashes), bool)
+        smallest[np.argmin(around, axis=1) + np.arange(len(around))] = True
+        at = np.flatnonzero(smallest & (hashes != _NONE))
+        return at, hashes[at]
+
+
+def _ask(parts: int, least_words: int):
+    """Each block's distinct anchors with their counts, by part of the table."""
+    width = np.uint64((1 << 64) // parts + 1)
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = _Block(row, least_words)
+                distinct, counts = np.unique(block.anchor_hashes, return_counts=True)
+                part, starts = np.unique(distinct // width, return_index=True)
+                offsets = pa.array(np.append(starts, len(distinct)).astype(np.int32))
+                yield pa.record_batch([
+                    part.astype(np.int32), pa.array([row["block"]] * len(part), pa.string()),
+                    pa.ListArray.from_arrays(offsets, distinct.view(np.int64)),
+                    pa.ListArray.from_arrays(offsets, (counts > 1))], ["part", "block", "hashes", "again"])
+
+    return run
+
+
+def _repeated(asked: pa.Table) -> pa.Table:
+    """Which of each block's hashes occur again, there or in another block."""
+    hashes = pc.list_flatten(asked["hashes"]).to_numpy()
+    again = pc.list_flatten(asked["again"]).to_numpy()
+    _, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    found = np.bincount(place, again) + counts > 1
+    stops = np.cumsum(pc.list_value_length(asked["hashes"]).to_numpy())[:-1]
+    own = [h[f] for h, f in zip(np.split(hashes, stops), np.split(found[place], stops))]
+    return pa.table([asked["block"], pa.array(own, pa.list_(pa.int64()))], ["block", "hashes"])
+
+
+def _units(least_words: int):
+    """A block's windows around anchors that occur again."""
+    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        row = blocks.to_pylist()[0]
+        block = _Block(row, least_words)
+        known = pc.list_flatten(answers["hashes"]).to_numpy().view(np.uint64)
+        hashes = block.windows(least_words)
+        marks = np.zeros(len(block.words) + 1, np.int64)
+        marks[block.anchors[np.isin(block.anchor_hashes, known)] + 1] = 1
+        near = np.cumsum(marks)
+        at = np.flatnonzero((near[block.spread:][:len(hashes)] > near[:len(hashes)]) & (hashes != _NONE))
+        last, owner = at + least_words - 1, block.owner[at]
+        first = at - block.firsts[owner]
+        return pa.table([
+            pa.array(row["doc_ids"], pa.int64()).take(pa.array(owner)), pa.array(first, pa.int32()),
+            pa.array(first + least_words, pa.int32()), pa.array(hashes[at].view(np.int64)), pa.array(block.starts[at]),
+            pa.array(block.starts[last] + block.lengths[last])],
+            ["doc_id", "n", "stop", "digest", "start", "end"])
+
+    return run
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """The passages to remove: `doc_id`, `start`, `end` (characters, end exclusive), `n_words`
-    and `first_doc_id`, where the passage's first unit stays.
+    and `first_doc_id`, where the passage's first words stay.
 
-    Null and empty texts have none. Rows that share a `doc_id` count as one place, so exact
+    A passage has at least so many words. Null and empty texts have none. Rows that share a `doc_id` count as one place, so exact
     copies of a row keep their text.
     """
-    all_units = units(docs)
+    encoded = stored(blocks(docs), "blocks")
+    parts = LEAST_PARTS + (encoded.agg(F.sum("n_words")).first()[0] or 0) // WORDS_A_PART
+    asked = encoded.mapInArrow(
+        _ask(parts, least_words), "part int, block string, hashes array<long>, again array<boolean>")
+    answers = asked.groupBy("part").applyInArrow(_repeated, "block string, hashes array<long>")
+    units = stored(encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _units(least_words), "doc_id long, n int, stop int, digest long, start int, end int"), "units")
+
     place = F.struct("doc_id", "n")
-    first = all_units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    later = all_units.join(first.where("count > 1"), "digest").where(~F.col("first").eqNullSafe(place))
-    in_order = Window.partitionBy("doc_id").orderBy("n")
-    runs = later.withColumn("run", F.col("n") - F.dense_rank().over(in_order))
+    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    later = units.join(first.where("count > 1"), "digest").where(~F.col("first").eqNullSafe(place))
+    in_order = Window.partitionBy("doc_id").orderBy("n", "stop")
+    before = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.withColumn("apart", F.coalesce(F.col("n") > before, F.lit(True)).cast("int")).withColumn(
+        "run", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return runs.groupBy("doc_id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"),
-        F.sum("words").alias("n_words"), F.min_by("first.doc_id", "n").alias("first_doc_id"),
-    ).where(F.col("n_words") >= least_words).drop("run")
+        (F.max("stop") - F.min("n")).cast("long").alias("n_words"),
+        F.min_by("first.doc_id", "n").alias("first_doc_id")).drop("run")
