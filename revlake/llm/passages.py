@@ -1,9 +1,9 @@
-"""Find passages that repeat an earlier text, to the word.
+"""Find passages and lines that repeat an earlier text, to the word.
 
 A passage is found by its windows of words, so it may start and end inside sentences. Most
 windows stand nowhere else. To leave these out early, each text gets anchors: the shorter
 windows with the smallest hash around. Equal passages have an equal anchor, so only windows
-around anchors that occur again are compared over all documents.
+around anchors that occur again are compared over all documents. Whole lines are units too.
 
 The occurrence with the lowest (`doc_id`, place) stays, and later ones go.
 """
@@ -29,38 +29,40 @@ WORDS_A_PART, LEAST_PARTS = 10_000_000, 60
 _SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _NONE = np.uint64((1 << 64) - 1)
-_ARRAYS = {"codes": np.int32, "starts": np.int32, "lengths": np.int32}
+_ARRAYS = {"codes": np.int32, "gaps": np.int32, "opens": np.bool_}
 
 
 def blocks(docs: DataFrame) -> DataFrame:
     """Documents in blocks: their ids, where each one's words end, and per word its place in the
-    block's `vocabulary` of hashes and its characters."""
+    block's `vocabulary` of hashes and `widths`, the gap before it, and whether it opens a line."""
     def run(batches):
         for batch in slices(batches, BLOCK):
-            words, starts, lengths, ends = [], [], [], []
+            words, gaps, opens, ends = [], [], [], []
             for text in batch.column("text").to_pylist():
                 points = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
                 space = np.pad(_SPACE[np.minimum(points, len(_SPACE) - 1)], 1, constant_values=True)
                 edges = np.flatnonzero(space[1:] != space[:-1])
-                words += (text or "").lower().split()
-                starts.append(edges[::2])
-                lengths.append(edges[1::2] - edges[::2])
+                line = np.searchsorted(np.flatnonzero(points == ord("\n")), edges[::2])
+                # The only letter that grows in lower case: widths must stay as they are.
+                words += (text or "").replace("\u0130", "i").lower().split()
+                gaps.append(edges[::2] - np.append(0, edges[1::2])[:-1])
+                opens.append(np.diff(line, prepend=-1) > 0)
                 ends.append(len(words))
             coded = pa.array(words, pa.large_string()).dictionary_encode()
             hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-            arrays = [coded.indices.to_numpy(), *map(np.concatenate, (starts, lengths))]
+            arrays = [coded.indices.to_numpy(), *map(np.concatenate, (gaps, opens))]
             packed = [pa.compress(a.astype(kind).tobytes(), "zstd", asbytes=True)
                       for a, kind in zip(arrays, _ARRAYS.values())]
             row = [uuid.uuid4().hex, batch.column("doc_id").to_pylist(), ends, len(words),
-                   hashes.astype(np.int64), *packed]
+                   hashes.astype(np.int64), pc.utf8_length(coded.dictionary).to_pylist(), *packed]
             kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(),
-                     pa.list_(pa.int64()), *[pa.binary()] * 3]
+                     pa.list_(pa.int64()), pa.list_(pa.int32()), *[pa.binary()] * 3]
             yield pa.record_batch([pa.array([cell], kind) for cell, kind in zip(row, kinds)],
-                                  ["block", "doc_ids", "ends", "n_words", "vocabulary", *_ARRAYS])
+                                  ["block", "doc_ids", "ends", "n_words", "vocabulary", "widths", *_ARRAYS])
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "block string, doc_ids array<long>, ends array<long>, n_words long, vocabulary array<long>, "
-             "codes binary, starts binary, lengths binary")
+             "widths array<int>, codes binary, gaps binary, opens binary")
 
 
 def _mixed(sums: np.ndarray) -> np.ndarray:
@@ -69,7 +71,7 @@ def _mixed(sums: np.ndarray) -> np.ndarray:
 
 
 class _Block:
-    """A block's words, with the hashes of its windows and anchors."""
+    """A block's words, with the hashes of its windows, anchors and lines."""
 
     def __init__(self, row: dict, least_words: int):
         n = row["n_words"]
@@ -79,11 +81,17 @@ class _Block:
         self.words = np.array(row["vocabulary"], np.int64).view(np.uint64)[self.codes]
         self.firsts = np.array([0, *row["ends"]])
         self.owner = np.repeat(np.arange(len(row["ends"])), np.diff(self.firsts))
-        self.size = least_words
+        lengths = np.array(row["widths"], np.int64)[self.codes]
+        passed = np.append(0, np.cumsum(self.gaps + lengths))
+        self.stops = passed[1:] - passed[self.firsts[self.owner]]
+        self.starts = self.stops - lengths
         # Every window of least_words holds so many anchor-sized ones.
         self.anchor_size = least_words // 2 + 1
         self.spread = least_words - self.anchor_size + 1
         self.anchors, self.anchor_hashes = self._anchors()
+        self.lines = np.flatnonzero(self.opens)
+        self.line_words = np.diff(self.lines, append=n)
+        self.line_hashes = self._line_hashes()
 
     def windows(self, size: int) -> np.ndarray:
         """The hash of each window of words; one across two documents has none."""
@@ -103,16 +111,24 @@ class _Block:
         at = np.flatnonzero(smallest & (hashes != _NONE))
         return at, hashes[at]
 
+    def _line_hashes(self) -> np.ndarray:
+        if not len(self.lines):
+            return np.zeros(0, np.uint64)
+        powers = np.multiply.accumulate(np.full(self.line_words.max(), _FACTOR))
+        place = np.arange(len(self.words)) - np.repeat(self.lines, self.line_words)
+        return _mixed(np.add.reduceat(self.words * powers[place], self.lines))
+
 
 def _ask(parts: int, least_words: int):
-    """Each block's distinct anchors with their counts, by part of the table."""
+    """Each block's distinct anchors and lines with their counts, by part of the table."""
     width = np.uint64((1 << 64) // parts + 1)
 
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 block = _Block(row, least_words)
-                distinct, counts = np.unique(block.anchor_hashes, return_counts=True)
+                distinct, counts = np.unique(
+                    np.concatenate([block.anchor_hashes, block.line_hashes]), return_counts=True)
                 part, starts = np.unique(distinct // width, return_index=True)
                 offsets = pa.array(np.append(starts, len(distinct)).astype(np.int32))
                 yield pa.record_batch([
@@ -135,7 +151,7 @@ def _repeated(asked: pa.Table) -> pa.Table:
 
 
 def _units(least_words: int):
-    """A block's windows around anchors that occur again."""
+    """A block's lines that occur again, and its windows around anchors that do."""
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         row = blocks.to_pylist()[0]
         block = _Block(row, least_words)
@@ -145,12 +161,17 @@ def _units(least_words: int):
         marks[block.anchors[np.isin(block.anchor_hashes, known)] + 1] = 1
         near = np.cumsum(marks)
         at = np.flatnonzero((near[block.spread:][:len(hashes)] > near[:len(hashes)]) & (hashes != _NONE))
-        last, owner = at + least_words - 1, block.owner[at]
-        first = at - block.firsts[owner]
+        lines = np.isin(block.line_hashes, known)
+        places = np.concatenate([at, block.lines[lines]])
+        sizes = np.concatenate([np.full(len(at), least_words), block.line_words[lines]])
+        # A line never equals a window: its hash is turned over.
+        digests = np.concatenate([hashes[at], ~block.line_hashes[lines]]).view(np.int64)
+        last, owner = places + sizes - 1, block.owner[places]
+        first = places - block.firsts[owner]
         return pa.table([
             pa.array(row["doc_ids"], pa.int64()).take(pa.array(owner)), pa.array(first, pa.int32()),
-            pa.array(first + least_words, pa.int32()), pa.array(hashes[at].view(np.int64)), pa.array(block.starts[at]),
-            pa.array(block.starts[last] + block.lengths[last])],
+            pa.array(first + sizes, pa.int32()), pa.array(digests), pa.array(block.starts[places], pa.int32()),
+            pa.array(block.stops[last], pa.int32())],
             ["doc_id", "n", "stop", "digest", "start", "end"])
 
     return run
@@ -160,7 +181,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """The passages to remove: `doc_id`, `start`, `end` (characters, end exclusive), `n_words`
     and `first_doc_id`, where the passage's first words stay.
 
-    A passage has at least so many words. Null and empty texts have none. Rows that share a `doc_id` count as one place, so exact
+    A passage has at least so many words, or is made of whole lines, which may be shorter.
+    Null and empty texts have none. Rows that share a `doc_id` count as one place, so exact
     copies of a row keep their text.
     """
     encoded = stored(blocks(docs), "blocks")

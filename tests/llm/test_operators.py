@@ -168,13 +168,14 @@ def test_repeated_passages(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
-def test_passages_inside_sentences(spark):
+def test_passages_inside_sentences_and_short_lines(spark):
     passage = " ".join(f"step{k}" + "." * (k == 14) for k in range(30))
     rows = [(1, f"We saw {passage} here\nShare this page\nold"), (2, f"They heard  {passage} there\nnew"),
             (3, "News\nshare  this page\nmore"), (4, f"only {passage[:90]} in part")]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     texts = dict(rows)
-    assert sorted((r.doc_id, texts[r.doc_id][r.start:r.end], r.n_words, r.first_doc_id) for r in found) == [(2, passage, 30, 1)]
+    assert sorted((r.doc_id, texts[r.doc_id][r.start:r.end], r.n_words, r.first_doc_id) for r in found) == [
+        (2, passage, 30, 1), (3, "share  this page", 3, 1)]
 
 
 def test_language_model_prefers_usual_pairs(spark, none):
