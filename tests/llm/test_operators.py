@@ -20,7 +20,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PROSE = " ".join(f"word{i} of text{i * 7 % 50}" for i in range(40))
 # Made up for the tests: odd texts, copies, and columns named like the operators' own.
 TEXTS = [PROSE, PROSE, PROSE + " end", None, "", " ", "a", "one two  three\n\n\nfour", "Ünï\x00códe " * 30,
-         "x " * 5000, "mail a.b@c.de or 10.0.0.1", "\n".join(["same line here"] * 9)]
+         "x " * 5000, "two <|endoftext|> ends\n\nhere", "mail a.b@c.de or 10.0.0.1", "\n".join(["same line here"] * 9)]
 SCHEMA = "doc_id long, text string, found string, measured string, spans string, label string"
 
 
@@ -37,7 +37,6 @@ def none(spark):
 
 def token_ids(text):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
