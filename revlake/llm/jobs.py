@@ -9,14 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlake.llm import (
-    classifier, decontamination, language_model, near_duplicates, packing, passages, personal_data,
-    quality, token_store,
+    alignment, classifier, decontamination, infilling, language_id, language_model, near_duplicates, packing,
+    passages, personal_data, quality, token_store,
 )
 from revlake.llm.storage import documents, stored
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +91,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How usual each document's word pairs are in the rest of the corpus."""
     return language_model.score(documents(spark, folder))
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged to learn filling in, with digests of the output and
+    of the document rebuilt from it."""
+    return infilling.fingerprints(documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from the documents outside the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = documents(spark, folder)
+    network = language_id.train(docs.where(~held_out))
+    return language_id.predict(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual their pairs are."""
+    return alignment.align(documents(spark, folder), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlake.llm import perfect_hash
 from revlake.llm.storage import stored
 from revlake.llm.tokens import share_tokenizer, shared_encoder, slices
 from revlake.session import new_work_dir
@@ -28,7 +29,6 @@ from revlake.session import new_work_dir
 KEYS_PER_BUCKET = 20_000
 # Text that goes into one shard; only a longer text makes a larger one.
 SHARD_BYTES = 64 << 20
-_SEEDS_PER_KEY = 0.3
 _ENTRY = np.dtype([("key", "<i8"), ("null", "<i8"), ("size", "<i8")])
 _PLACES = "shard int, offset long, doc_id long, n_tokens long"
 # What can be read of a document's ids, given as little-endian bytes, 32 bits each.
@@ -204,39 +204,10 @@ def _write_index(spark: SparkSession, store: TokenStore) -> None:
     keyed.groupBy("bucket").applyInArrow(_index_bucket, _INDEX).write.parquet(store.index)
 
 
-def _mix(digests: np.ndarray, seed) -> np.ndarray:
-    """Another 64-bit hash of the digests for each seed."""
-    x = digests.astype(np.uint64) ^ (np.asarray(seed, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
-
-
 def _index_bucket(table: pa.Table) -> pa.Table:
-    """Hash and displace: groups of keys, the largest first, each try seeds until
-    all their keys fall into free slots."""
     table = table.sort_by([("digest", "ascending"), ("shard", "ascending")])
     digests, firsts = np.unique(table["digest"].to_numpy(), return_index=True)
-    n = len(digests)
-    group = _mix(digests, 0) % np.uint64(max(1, round(n * _SEEDS_PER_KEY)))
-    seeds = np.zeros(max(1, round(n * _SEEDS_PER_KEY)), "<u4")
-    order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(len(seeds) + 1))
-    free, slot = np.ones(n, bool), np.zeros(n, np.int64)
-    for g in np.argsort(-np.diff(bounds), kind="stable"):
-        members = order[bounds[g]:bounds[g + 1]]
-        seed = 1
-        while len(members):
-            # Many seeds at a time: a key alone may find few free slots.
-            tried = np.arange(seed, seed + 64)
-            at = (_mix(digests[members][None, :], tried[:, None]) % np.uint64(n)).astype(np.int64)
-            ranked = np.sort(at, axis=1)
-            fits = free[at].all(axis=1) & (ranked[:, 1:] != ranked[:, :-1]).all(axis=1)
-            if fits.any():
-                k = int(np.argmax(fits))
-                seeds[g], slot[members], free[at[k]] = tried[k], at[k], False
-                break
-            seed += 64
+    seeds, slot = perfect_hash.build(digests)
     by_slot = np.argsort(slot)
     counts = np.diff(np.append(firsts, len(table)))[by_slot]
     rows = np.arange(len(table)) + np.repeat(
@@ -249,7 +220,7 @@ def _index_bucket(table: pa.Table) -> pa.Table:
 
 
 def _fingerprint(digests: np.ndarray) -> np.ndarray:
-    return (_mix(digests, 0xF1) >> np.uint64(48)).astype("<u2")
+    return (perfect_hash.mix(digests, 0xF1) >> np.uint64(48)).astype("<u2")
 
 
 def locate(spark: SparkSession, store: TokenStore, keys: DataFrame) -> DataFrame:
@@ -274,8 +245,7 @@ def _look_up(keys: pa.Table, index: pa.Table) -> pa.Table:
     cell = lambda name, kind: np.frombuffer(index[name][0].as_py(), kind)
     seeds, firsts = cell("seeds", "<u4"), cell("firsts", "<i8")
     digests = keys["digest"].to_numpy()
-    seed = seeds[(_mix(digests, 0) % np.uint64(len(seeds))).astype(np.int64)]
-    slot = (_mix(digests, seed) % np.uint64(len(firsts) - 1)).astype(np.int64)
+    slot = perfect_hash.find(digests, seeds, len(firsts) - 1)
     found = np.flatnonzero(cell("fingerprints", "<u2")[slot] == _fingerprint(digests))
     counts = (firsts[slot + 1] - firsts[slot])[found]
     rows = np.arange(counts.sum()) + np.repeat(firsts[slot[found]] - np.cumsum(counts) + counts, counts)

@@ -20,13 +20,13 @@ from pyspark.sql import SparkSession
 END_OF_DOCUMENT = 0
 
 # Unicode's white space.
-_WHITE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 # Texts are cut before the white space that a visible character follows, and between a letter
 # and punctuation: the tokenizer joins nothing across these places. Of several white spaces in
 # a row only the last is cut off, as the others form one word; a single line break is one itself.
 _CUT = "\x00"
-_SEVERAL = f"[{_WHITE}][{_WHITE}]"
-_LAST = (f"([{_WHITE}])([^{_WHITE}])", _CUT + r"\1\2")
+_SEVERAL = f"[{WHITE}][{WHITE}]"
+_LAST = (f"([{WHITE}])([^{WHITE}])", _CUT + r"\1\2")
 _PUNCTUATION = (r"(\pL)([.,])", r"\1" + _CUT + r"\2")
 # Words that are one word to the tokenizer, too: a space and Latin letters.
 _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
