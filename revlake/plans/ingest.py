@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlake.operators.quality import FAILED, STOPPED, SUCCEEDED, runs_needing_restart
+from revlake.session import materialize, new_work_dir
 from revlake.sources import feeds, snapshots
 
 REVIEWS = "reviews"
 META_DATA = "meta_data"
 FEEDS = (REVIEWS, META_DATA)
-CORRUPT = "_corrupt_record"
 # Filled from the feed's epoch milliseconds where the stored days have it.
 REVIEW_TIME = "review_time"
 
@@ -63,16 +63,16 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, lake: Lake,
     kept lines are normalized and stored as raw JSON Lines, then read with an
     inferred schema (or ``schema``) and stored as the day's Parquet snapshot,
     replacing only that day. The day takes the column types of the days already
-    stored, so the feed's table, which is (re)registered, reads all of them.
+    stored, so the feed's table, which is (re)registered, reads all of them. Values that
+    Spark's JSON reader can't take, such as numbers of a thousand digits, are stored as text.
     Returns the normalized lines (file_name, line_no, value).
     """
     day = run_date or snapshots.today()
     feed_lines = lines.filter(F.col("feed") == feed)
     # Parsed once and kept for both outputs; only rejects need the raw line.
-    parsed = feeds.parse(feeds.scan_lines(feed_lines), ("value",)).select(
+    parsed = materialize(feeds.parse(feeds.scan_lines(feed_lines), ("value", "record")).select(
         "file_name", "line_no", F.when(~F.col("kept"), F.col("raw_line")).alias("raw_line"),
-        "kept", "value", "reason")
-    parsed = parsed.checkpoint() if _can_checkpoint(spark) else parsed.cache()
+        "kept", "value", "record", "reason"))
 
     bad = parsed.filter(~F.col("kept")).select(
         "file_name", "line_no", F.col("raw_line").alias("line"), "reason")
@@ -84,23 +84,40 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, lake: Lake,
     store = lake.snapshots(feed)
     # What a stopped attempt left of this day says nothing about the table's columns.
     known = snapshots.store_schema(spark, store, without=day)
-    if spark.read.text(lake.raw(feed)).isEmpty():
+    if good.isEmpty():
         records = spark.createDataFrame([], schema or T.StructType())
     else:
-        records = feeds.infer_records(spark, lake.raw(feed), schema)
+        source = lake.raw(feed)
+        if not parsed.filter("record IS NOT NULL").isEmpty():
+            source = new_work_dir(spark, "records")
+            feeds.write_raw(parsed.filter("kept").select(F.coalesce("record", "value").alias("value")), source)
+        records = feeds.infer_records(spark, source, schema)
     if REVIEW_TIME in known.names and "timestamp" in records.columns:
         millis = F.col("timestamp").try_cast("long")
         records = records.withColumn(REVIEW_TIME, F.timestamp_millis(millis))
     records = snapshots.conform(records, known)
     if not records.columns:  # nothing but empty objects, or no lines at all
-        records = records.withColumn(CORRUPT, F.lit(None).cast("string"))
+        records = records.withColumn(feeds.CORRUPT, F.lit(None).cast("string"))
     snapshots.write_day(records, store, day)
     snapshots.register_store(spark, feed, store, records.schema)
     return good
 
 
-def _can_checkpoint(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir())
+def ingest_files(spark: SparkSession, root: str, lake: Lake, run_date: str | None = None) -> DataFrame:
+    """Ingest the files of both feeds, delivered as ``<root>/<feed>/<name>``, as one snapshot day.
+
+    A line feed, a carriage return or both end a line. Returns each line that isn't blank:
+    file_name, line_no (blank lines counted), whether it was rejected, as a line of other
+    bytes than UTF-8 or of anything but one JSON value, and its normalized value if not.
+    """
+    lines, day = feeds.read_delivery(spark, root, any_line_break=True), run_date or snapshots.today()
+    found = []
+    for feed in FEEDS:
+        good = ingest_feed(spark, lines, feed, lake, day).withColumn("rejected", F.lit(False))
+        bad = spark.read.parquet(snapshots.day_path(lake.rejects(feed), day)).select(
+            "file_name", "line_no", F.lit(None).cast("string").alias("value"), F.lit(True).alias("rejected"))
+        found.append(good.unionByName(bad).select("file_name", "line_no", "rejected", "value"))
+    return found[0].unionByName(found[1])
 
 
 def stored_rows(spark: SparkSession, lake: Lake, feed: str, day: str) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from revlake.operators import marts, staging
 from revlake.sources import snapshots, tables
+from revlake.sources.feeds import CORRUPT
 
 
 class DailyInputs:
@@ -153,6 +154,3 @@ class StoreInputs(DailyInputs):
     @cached_property
     def latest_raw_reviews(self) -> DataFrame:
         return self._records(self.review_store, self.latest_review_day)
-
-
-CORRUPT = "_corrupt_record"

@@ -23,7 +23,7 @@ from revlake.operators import (
     staging,
 )
 from revlake.plans.inputs import DailyInputs
-from revlake.session import new_work_dir
+from revlake.session import materialize, new_work_dir
 from revlake.sources import tables
 
 # ---------------------------------------------------------------- day R
@@ -263,7 +263,7 @@ def product_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
 def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train on day R's reviews, save the model and metrics, predict the holdout."""
     labelled = sentiment_model.labelled_reviews(DailyInputs(spark, folder).latest_raw_reviews)
-    labelled = labelled.checkpoint() if spark.sparkContext.getCheckpointDir() else labelled.cache()
+    labelled = materialize(labelled)
     model = sentiment_model.train(labelled)
     out = new_work_dir(spark, "sentiment-model")
     model.write().overwrite().save(f"{out}/model")

@@ -65,13 +65,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def materialize(df):
     """Compute a DataFrame once for several consumers.
 
-    With a checkpoint folder (the cluster's shared ``spark.checkpoint.dir``)
-    the rows are written there and lineage is cut, so losing an executor
-    later costs a re-read, not a recomputation; otherwise they are persisted
-    in memory and on local disk.
+    The rows are written to a table in the shared folder, so losing an executor
+    later costs a re-read, not a recomputation.
     """
-    from pyspark import StorageLevel
-
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

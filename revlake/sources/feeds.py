@@ -9,8 +9,7 @@ per line: ``feed, file_name, line_no, line``. The steps:
 3. store the normalized lines as uncompressed JSON Lines, one folder per feed;
 4. read that folder with schema inference and store it as a dated snapshot.
 
-Scanning and parsing are narrow: every line is handled in the task that read
-it, and nothing is shuffled until a report groups the results.
+Parsing is narrow: nothing is shuffled until a report groups the results.
 """
 
 from __future__ import annotations
@@ -18,19 +17,22 @@ from __future__ import annotations
 import functools
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlake.functions import jsonlines
 from revlake.functions.cleaning import strip_line
+from revlake.session import new_work_dir
 
+CORRUPT = "_corrupt_record"
 LINE_COLUMNS = ["feed", "file_name", "line_no", "line"]
 
 PARSE_SCHEMA = [
     T.StructField("kept", T.BooleanType()),
     T.StructField("value", T.StringType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("record", T.StringType()),
     T.StructField("keys", T.ArrayType(T.StructType([
         T.StructField("raw_key", T.StringType()),
         T.StructField("normalized_key", T.StringType()),
@@ -53,49 +55,52 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[jsonlines.__name__])
 
 
-BINARY_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modificationTime", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
-
-FILE_LINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
-
-
-def read_delivery(spark: SparkSession, root: str, pattern: str = "*/*") -> DataFrame:
+def read_delivery(spark: SparkSession, root: str, pattern: str = "*/*",
+                  any_line_break: bool = False) -> DataFrame:
     """Read delivered JSON Lines files under ``root`` as numbered lines.
 
     Files are ``<root>/<feed>/<name>`` (gzip when the name ends in .gz); the
-    feed is the first folder and ``file_name`` is the path below ``root``.
+    feed is the first folder and ``file_name`` is the path below ``root``. A line ends at
+    a line feed, so that a carriage return before it stays part of the line, or,
+    with ``any_line_break``, at a line feed, a carriage return or the two together.
+    Bytes are kept as delivered, valid UTF-8 or not, but for a byte order mark at a file's start.
     """
-    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{pattern}")
-    return landed_lines(files, root.rstrip("/").rsplit("/", 1)[-1])
+    reader = spark.read if any_line_break else spark.read.option("lineSep", "\n")
+    return numbered_lines(located(reader.text(f"{root.rstrip('/')}/{pattern}")), root)
 
 
-def landed_lines(files: DataFrame, root_name: str) -> DataFrame:
-    """Binary file rows (path, content) -> feed, file_name, line_no, line.
+def located(lines: DataFrame) -> DataFrame:
+    """Lines of text files with the path of their file and the place where their split of it begins."""
+    return lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_block_start").alias("split"))
 
-    Each file is one task (gzip cannot be split). Its lines are decompressed
-    lazily and emitted in bounded Arrow batches, so no file is ever held as
-    one decompressed value. Lines split on line feeds only: a carriage return
-    before the line feed stays part of the line, as delivered.
+
+def numbered_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Located lines -> feed, file_name, line_no, line.
+
+    The lines stream through the tasks that read them into a table of the shared
+    folder. There a line's number is its place in its split, after the lines of the
+    file's earlier splits. A gzip file is a single split, but all later steps share its lines.
     """
-    _ship_by_value()
-    split = functools.partial(jsonlines.split_files, root_name=root_name)
-    lines = files.select("path", "content").mapInArrow(split, FILE_LINE_SCHEMA)
-    return lines.select(F.regexp_extract("file_name", r"^([^/]+)/", 1).alias("feed"),
-                        "file_name", "line_no", "line")
+    spark, path = lines.sparkSession, new_work_dir(lines.sparkSession, "delivered-lines")
+    lines.withColumn("at", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = stored.groupBy("path", "split").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1
+    # The path comes as a URL, in which a plus sign stands for itself.
+    plain = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(plain, f"/{root.rstrip('/').rsplit('/', 1)[-1]}/", -1)
+    splits = splits.select("path", "split", before.alias("before"), name.alias("file_name"))
+    return stored.join(splits, ["path", "split"]).select(
+        F.regexp_extract("file_name", r"^([^/]+)/", 1).alias("feed"), "file_name",
+        (F.col("at") + F.col("before")).alias("line_no"), "line")
 
 
 def stripped(lines: DataFrame) -> DataFrame:
     """Every line with ``line`` stripped and the delivered text in ``raw_line``."""
     return lines.select("feed", "file_name", "line_no", F.col("line").alias("raw_line"),
-                        strip_line("line").alias("line"))
+                        F.when(F.is_valid_utf8("line"), strip_line("line")).otherwise(F.col("line")).alias("line"))
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
@@ -125,14 +130,16 @@ def parse(lines: DataFrame, outputs: tuple[str, ...] = ALL_OUTPUTS) -> DataFrame
 
     Other columns pass through. Adds kept (NULL for a blank line) and reason
     (why a line was rejected), then the requested ``outputs``: value (the
-    normalized JSON text of a kept line), keys (raw and normalized object
+    normalized JSON text of a kept line), record (that text as Spark's JSON reader can
+    take it, where it differs), keys (raw and normalized object
     keys) and collisions (keys renamed with a suffix, with their path).
     Asking for fewer outputs skips the work they need.
     """
     _ship_by_value()
-    lines = spread(lines)
+    broken = ~F.is_valid_utf8("line")
+    lines = spread(lines).withColumn("broken", broken).withColumn("line", F.when(~broken, F.col("line")))
     added = [f for f in PARSE_SCHEMA if f.name in ("kept", "reason") or f.name in outputs]
-    out_schema = T.StructType([f for f in lines.schema.fields if f.name != "line"] + added)
+    out_schema = T.StructType([f for f in lines.schema.fields if f.name not in ("line", "broken")] + added)
     body = functools.partial(jsonlines.parse_batches, fields=tuple(outputs))
     return lines.mapInArrow(body, out_schema)
 
@@ -225,7 +232,10 @@ def infer_records(spark: SparkSession, folder: str, schema: T.StructType | None
     reader = spark.read.option("allowNonNumericNumbers", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(folder)
+    records = reader.json(folder)
+    if records.columns == [CORRUPT]:  # no line is a record, which Spark's reader refuses to read
+        return read_raw(spark, folder).withColumnRenamed("value", CORRUPT)
+    return records
 
 
 def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -17,19 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from revlake.session import materialize
 from revlake.sources import feeds
 
-def write_batch(batch: DataFrame, batch_id: int, output: str, rejects: str) -> None:
+
+def write_batch(batch: DataFrame, batch_id: int, landing: str, output: str, rejects: str) -> None:
     """Normalize one micro-batch of files; replaying a batch id overwrites it."""
-    parsed = feeds.parse(feeds.scan_lines(batch), ("value",)).cache()
-    try:
-        (parsed.filter(F.col("kept")).select("feed", "file_name", "line_no", "value")
-         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
-        (parsed.filter(~F.col("kept"))
-         .select("feed", "file_name", "line_no", F.col("raw_line").alias("line"), "reason")
-         .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}"))
-    finally:
-        parsed.unpersist()
+    lines = feeds.numbered_lines(batch, landing)
+    parsed = materialize(feeds.parse(feeds.scan_lines(lines), ("value",)))
+    (parsed.filter(F.col("kept")).select("feed", "file_name", "line_no", "value")
+     .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
+    (parsed.filter(~F.col("kept"))
+     .select("feed", "file_name", "line_no", F.col("raw_line").alias("line"), "reason")
+     .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}"))
 
 
 def start_feed_normalizer(spark: SparkSession, landing: str, output: str, rejects: str,
@@ -41,17 +41,14 @@ def start_feed_normalizer(spark: SparkSession, landing: str, output: str, reject
     ``available_now`` processes what has landed and stops (a scheduled run);
     otherwise the query keeps running and picks up files as they arrive.
     """
-    root_name = landing.rstrip("/").rsplit("/", 1)[-1]
     # The source remembers every file it took for this long, so a file landed
     # again under the same name within the horizon is skipped, not re-read.
-    reader = (spark.readStream.format("binaryFile").schema(feeds.BINARY_FILE_SCHEMA)
-              .option("maxFileAge", remember_files_for))
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", remember_files_for)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{landing.rstrip('/')}/*/*")
-    lines = feeds.landed_lines(files, root_name)
+    lines = feeds.located(reader.load(f"{landing.rstrip('/')}/*/*"))
     writer = (lines.writeStream
-              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, output, rejects))
+              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, landing, output, rejects))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
