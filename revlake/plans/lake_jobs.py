@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlake.operators import change_log
 from revlake.session import new_work_dir
 from revlake.sources import snapshots, tables
 
@@ -87,3 +88,14 @@ def catalog_register_snapshots(spark: SparkSession, folder: str,
     snapshots.refresh_store_table(spark, REVIEWS_TABLE)
     return spark.sql(
         f"SELECT {RUN_DATE}, count(*) AS rows FROM {REVIEWS_TABLE} GROUP BY {RUN_DATE}")
+
+
+def review_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The review days stored as a log of changes, which is checked to give every day back."""
+    source = tables.review_snapshots(spark, folder)
+    store = _fresh_store(spark, "change-log")
+    snapshots.write_days(change_log.changes(source, snapshots.snapshot_days(source)), store)
+    log = snapshots.read_store(spark, store, snapshots.ALL).select(RUN_DATE, *[
+        name for name in source.columns if name != RUN_DATE], change_log.CHANGE)
+    change_log.check(log, source)
+    return log

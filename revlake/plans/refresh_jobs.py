@@ -7,11 +7,12 @@ under the session's shared root and are registered in the session catalog.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlake.plans import ingest, refresh
+from revlake.plans import erasure, ingest, publishing, refresh
 from revlake.plans.feed_jobs import DELIVERY_DAY
 from revlake.plans.inputs import DailyInputs, StoreInputs
-from revlake.session import new_work_dir
+from revlake.session import materialize, new_work_dir
 from revlake.sources import snapshots, tables
 
 # Marts rebuilt by the subset refresh.
@@ -85,3 +86,21 @@ def sql_over_marts(spark: SparkSession, folder: str, query: str = SELLER_OVERVIE
     refresh.publish_staging_views(spark, inputs)
     refresh.refresh_marts(spark, inputs, _lake(spark, "sql"))
     return spark.sql(query)
+
+
+def erase_reviewers(spark: SparkSession, folder: str, last: str = "7") -> DataFrame:
+    """Erase every reviewer whose id ends with a sign from all stored days, then rebuild all marts."""
+    lake = _lake(spark, "erase")
+    bootstrap_lake(spark, folder, lake)
+    asked = tables.review_snapshots(spark, folder).select("user_id").filter(F.col("user_id").endswith(last))
+    erased = erasure.erase_reviewers(spark, lake.snapshots(ingest.REVIEWS), asked)
+    erased = materialize(erased)
+    snapshots.refresh_store_table(spark, ingest.REVIEWS)
+    inputs = StoreInputs(spark, lake.snapshots(ingest.REVIEWS), lake.snapshots(ingest.META_DATA))
+    refresh.refresh_marts(spark, inputs, lake)
+    return erased
+
+
+def refresh_test_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the marts of day L, test them, and publish them together if no blocking test fails."""
+    return publishing.refresh_test_publish(spark, DailyInputs(spark, folder), _lake(spark, "tested"))

@@ -18,9 +18,11 @@ from revlake.operators import (
     marts,
     product_reports,
     quality,
+    related_products,
     review_reports,
     sentiment_model,
     staging,
+    words,
 )
 from revlake.plans.inputs import DailyInputs
 from revlake.session import materialize, new_work_dir
@@ -289,3 +291,21 @@ def seller_price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     inputs = DailyInputs(spark, folder)
     return history.seller_price_change_impact(inputs.products_all, inputs.latest_raw_reviews,
                                               inputs.product_days)
+
+
+def also_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product the ten others that most share its reviewers (latest review day)."""
+    return related_products.also_reviewed(DailyInputs(spark, folder).latest_raw_reviews)
+
+
+def complaint_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main category: words that unhappy customers use more often than happy ones."""
+    inputs = DailyInputs(spark, folder)
+    return words.complaint_words(inputs.stg_reviews, _meta_with_category(inputs))
+
+
+def style_word_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of product titles that gain or lose share of reviews from one year to the next."""
+    inputs = DailyInputs(spark, folder)
+    reviews = staging.stg_reviews(inputs.raw_reviews, extra=["review_time"])
+    return words.title_word_trends(reviews, inputs.stg_meta, inputs.day)
