@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.plans import erasure, ingest, publishing, refresh
+from revlake.plans import erasure, history, ingest, publishing, refresh
 from revlake.plans.feed_jobs import DELIVERY_DAY
 from revlake.plans.inputs import DailyInputs, StoreInputs
 from revlake.session import materialize, new_work_dir
@@ -104,3 +104,14 @@ def erase_reviewers(spark: SparkSession, folder: str, last: str = "7") -> DataFr
 def refresh_test_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Build the marts of day L, test them, and publish them together if no blocking test fails."""
     return publishing.refresh_test_publish(spark, DailyInputs(spark, folder), _lake(spark, "tested"))
+
+
+def append_delivery_to_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the delivery of both feeds to their histories; the product rows of all days, by SQL."""
+    lake, lines = _lake(spark, "history"), tables.feed_lines(spark, folder)
+    for feed, source, table in ((ingest.REVIEWS, tables.review_snapshots(spark, folder), "review_history"),
+                                (ingest.META_DATA, tables.product_snapshots(spark, folder), "product_history")):
+        snapshots.write_days(source, lake.snapshots(feed))
+        history.append_delivery(spark, lines, feed, lake.snapshots(feed), DELIVERY_DAY, table)
+    return spark.sql("""SELECT run_date, parent_asin, main_category, title, store, average_rating, rating_number, price
+                        FROM product_history""")

@@ -33,6 +33,10 @@ PARSE_SCHEMA = [
     T.StructField("value", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("record", T.StringType()),
+    T.StructField("fields", T.ArrayType(T.MapType(T.StringType(), T.StructType([
+        T.StructField("text", T.StringType()),
+        T.StructField("quoted", T.BooleanType()),
+    ])))),
     T.StructField("keys", T.ArrayType(T.StructType([
         T.StructField("raw_key", T.StringType()),
         T.StructField("normalized_key", T.StringType()),
@@ -131,7 +135,7 @@ def parse(lines: DataFrame, outputs: tuple[str, ...] = ALL_OUTPUTS) -> DataFrame
     Other columns pass through. Adds kept (NULL for a blank line) and reason
     (why a line was rejected), then the requested ``outputs``: value (the
     normalized JSON text of a kept line), record (that text as Spark's JSON reader can
-    take it, where it differs), keys (raw and normalized object
+    take it, where it differs), fields (each record's fields as text), keys (raw and normalized object
     keys) and collisions (keys renamed with a suffix, with their path).
     Asking for fewer outputs skips the work they need.
     """
