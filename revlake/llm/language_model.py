@@ -1,6 +1,6 @@
-"""Score documents with a bigram model of the whole corpus and stupid backoff.
+"""Score documents with a trigram model of the whole corpus and stupid backoff.
 
-Words and word pairs are exploded block by block: a block asks for each of its n-grams once,
+Words, word pairs and triples are exploded block by block: a block asks for each of its n-grams once,
 with its own count. The counts are added up in tables partitioned by hash and joined back to
 the blocks, where each document's scores are summed. So an n-gram that fills a third of the
 corpus is one entry of each block and loads no task more than others.
@@ -23,6 +23,7 @@ from revlake.llm.storage import stored
 from revlake.llm.tokens import slices
 
 BACKOFF = 0.4
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of text in a block; a longer document is a block of its own.
 BLOCK = 16 << 20
 # Words of the corpus for each part of the count table, beyond the first parts.
@@ -58,14 +59,16 @@ def _unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, size * np.dtype(kind).itemsize, "zstd"), kind)
 
 
-def _grams(block: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a block's words and word pairs, and the document of each pair. A pair at
-    i is made of the words i and i + 1; one across two documents belongs to none (-1)."""
+def _grams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of a block's words, word pairs and triples, in this order, whether each lies
+    in one document, and the document of each word. An n-gram at i begins with the word i."""
     codes = _unpack(block["codes"], block["n_words"], np.int32)
     words = np.array(block["vocabulary"], np.int64).view(np.uint64)[codes]
     owner = np.repeat(np.arange(len(block["ends"])), np.diff(block["ends"], prepend=0))
-    pairs = words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
-    return np.concatenate([words, pairs]), np.where(owner[:-1] == owner[1:], owner[:-1], -1)
+    pairs = words[:-1] * _FACTOR + words[1:]
+    triples = (pairs[:-1] ^ (pairs[:-1] >> np.uint64(29))) * _FACTOR + words[2:]
+    inside = [np.ones(len(words), bool), owner[:-1] == owner[1:], owner[:-2] == owner[2:]]
+    return np.concatenate([words, pairs, triples]), np.concatenate(inside), owner
 
 
 def _ask(parts: int):
@@ -75,10 +78,9 @@ def _ask(parts: int):
     def run(batches):
         for batch in batches:
             for block in batch.to_pylist():
-                grams, owner = _grams(block)
-                weights = np.concatenate([np.ones(block["n_words"]), owner >= 0])
-                distinct, place = np.unique(grams, return_inverse=True)
-                counts = np.bincount(place, weights, len(distinct)).astype(np.int32)
+                grams, inside, _ = _grams(block)
+                distinct, counts = np.unique(grams[inside], return_counts=True)
+                counts = counts.astype(np.int32)
                 part, starts = np.unique(distinct // width, return_index=True)
                 offsets = pa.array(np.append(starts, len(distinct)).astype(np.int32))
                 yield pa.record_batch([
@@ -104,16 +106,23 @@ def _score(total: int):
     """Look up a block's n-grams in the answers, and sum up each document's scores."""
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         block = blocks.to_pylist()[0]
-        grams, owner = _grams(block)
-        _, place = np.unique(grams, return_inverse=True)
+        grams, inside, owner = _grams(block)
+        _, place = np.unique(grams[inside], return_inverse=True)
         totals = [_unpack(a["totals"], a["size"], np.int64) for a in answers.sort_by("part").to_pylist()]
-        seen = np.concatenate([np.zeros(0, np.int64), *totals])[place]
-        words, pairs = seen[:block["n_words"]], seen[block["n_words"]:]
-        values = np.where(pairs > 1, (pairs - 1) / np.maximum(words[:-1] - 1, 1),
-                          BACKOFF * np.maximum(words[1:] - 1, 0.5) / max(total, 1))
-        inside, n = owner >= 0, len(block["ends"])
-        n_pairs = np.bincount(owner[inside], minlength=n)
-        sums = np.bincount(owner[inside], np.log10(values[inside]), n)
+        seen = np.zeros(len(grams), np.int64)
+        seen[inside] = np.concatenate([np.zeros(0, np.int64), *totals])[place]
+        size = block["n_words"]
+        words, pairs, triples = seen[:size], seen[size:2 * size - 1], seen[2 * size - 1:]
+        # Each word after a document's first is foretold by the two words before it, where there
+        # are two, or else by one, or else by none. A step back costs a factor.
+        one = BACKOFF * np.maximum(words[1:] - 1, 0.5) / max(total, 1)
+        values = np.where(pairs > 1, (pairs - 1) / np.maximum(words[:-1] - 1, 1), one)
+        third = owner[:-2] == owner[2:]
+        values[1:] = np.where(triples > 1, (triples - 1) / np.maximum(pairs[:-1] - 1, 1),
+                              values[1:] * np.where(third, BACKOFF, 1))
+        inside, n = owner[:-1] == owner[1:], len(block["ends"])
+        n_pairs = np.bincount(owner[:-1][inside], minlength=n)
+        sums = np.bincount(owner[:-1][inside], np.log10(values[inside]), n)
         means = pa.array(sums / np.maximum(n_pairs, 1), pa.float64(), mask=n_pairs == 0)
         return pa.table([pa.array(block["doc_ids"], pa.int64()), pa.array(n_pairs, pa.int64()), means],
                         ["doc_id", "n_pairs", "score"])
@@ -122,7 +131,9 @@ def _score(total: int):
 
 
 def score(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `n_pairs` and `score`, the mean log10 of the pairs' scores, for each row.
+    """`doc_id`, `n_pairs` and `score`, the mean log10 of the scores of all words but the
+    first, for each row. A score is the share of a word among those that follow the same two
+    words, or one, in the rest of the corpus.
 
     Rows with the same `doc_id` are scored by themselves. A text with fewer than two words, or
     a null, has no pairs and a null score.
