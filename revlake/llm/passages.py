@@ -195,7 +195,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
 
     place = F.struct("doc_id", "n")
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    later = units.join(first.where("count > 1"), "digest").where(~F.col("first").eqNullSafe(place))
+    # What overlaps the occurrence that stays, in a text that repeats itself, stays too.
+    apart = ~F.col("first.doc_id").eqNullSafe(F.col("doc_id")) | (F.col("n") >= F.col("first.n") + F.col("stop") - F.col("n"))
+    later = units.join(first.where("count > 1"), "digest").where(apart)
     in_order = Window.partitionBy("doc_id").orderBy("n", "stop")
     before = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = later.withColumn("apart", F.coalesce(F.col("n") > before, F.lit(True)).cast("int")).withColumn(
