@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -20,7 +21,8 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PROSE = " ".join(f"word{i} of text{i * 7 % 50}" for i in range(40))
 # Made up for the tests: odd texts, copies, and columns named like the operators' own.
 TEXTS = [PROSE, PROSE, PROSE + " end", None, "", " ", "a", "one two  three\n\n\nfour", "Ünï\x00códe " * 30,
-         "x " * 5000, "two <|endoftext|> ends\n\nhere", "mail a.b@c.de or 10.0.0.1", "\n".join(["same line here"] * 9)]
+         "x " * 5000, "mail a.b@c.de or 10.0.0.1", "\n".join(["same line here"] * 9),
+         "two <|endoftext|> ends\n\nhere"]
 SCHEMA = "doc_id long, text string, found string, measured string, spans string, label string"
 
 
@@ -147,6 +149,27 @@ def test_personal_data_is_found_and_redacted(docs, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_personal_data_in_other_spellings(spark):
+    # Made up for the test: addresses and numbers that avoid the usual forms, and things like them.
+    rows = [(k, f"Write to name{k} (at) host (dot) org, or 1-555-123-{4000 + k}.") for k in range(100)]
+    clean = [(k, f"In version 4.{k}.12 we (at last) saw 300.1.2.{k} and 1234 5678 9012 34{k:02d} {k}") for k in range(100, 150)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows + clean, "doc_id long, text string"))
+    kinds = {r.doc_id: [personal_data.KINDS[s.kind] for s in r.spans] for r in found.collect()}
+    assert all(kinds[k] == ["email", "phone"] for k, _ in rows)
+    assert sum(map(len, (kinds[k] for k, _ in clean))) <= 5
+
+
+def test_personal_data_in_long_texts(spark):
+    # Made up for the test: an endless word, and very many addresses.
+    addresses = " ".join(f"10.0.{k % 250}.{k // 250}" for k in range(10_000))
+    rows = [(1, "x" * 1_000_000 + " a.b@c.de"), (2, addresses), (3, "a@b.c_d@e.f")]
+    started = time.monotonic()
+    found = personal_data.redact(personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    texts = {r.doc_id: (len(r.strict), r.text) for r in found.collect()}
+    assert time.monotonic() - started < 60
+    assert texts == {1: (1, "x" * 1_000_000 + " [EMAIL]"), 2: (10_000, " ".join(["[IP]"] * 10_000)), 3: (2, "[EMAIL][EMAIL]")}
+
+
 def test_classifier_tells_held_out_texts(spark):
     # Made up for the test: shouted texts are the bad ones.
     rows = [(i, (PROSE.upper() + "!!!" * 9) if i % 3 == 0 else f"{PROSE} {i}", int(i % 3 > 0)) for i in range(150)]
@@ -177,6 +200,14 @@ def test_passages_inside_sentences_and_short_lines(spark):
         (2, passage, 30, 1), (3, "share  this page", 3, 1)]
 
 
+def test_a_text_that_repeats_itself_keeps_one_occurrence(spark):
+    # Made up for the test: three words in a cycle.
+    text = " ".join(["round", "and", "about"] * 30)
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = passages.repeated_passages(table).collect()
+    assert [(r.start, r.end) for r in found] == [(len(" ".join(text.split()[:27])) + 1, len(text))]
+
+
 def test_language_model_prefers_usual_pairs(spark, none):
     rows = [(i, "the cat sat on the mat") for i in range(5)] + [(9, "mat the on sat cat the"), (10, None)]
     scores = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
@@ -187,16 +218,21 @@ def test_language_model_prefers_usual_pairs(spark, none):
 def test_language_model_scores_equal_plain_counts(docs):
     rows = [(row.doc_id, re.findall(r"[^\x20\x09-\x0D]+", (row.text or "").lower())) for row in docs.collect()]
     seen = Counter(word for _, words in rows for word in words)
-    together = Counter(pair for _, words in rows for pair in zip(words, words[1:]))
-
-    def value(a, b):
+    together = Counter(gram for _, words in rows for gram in [*zip(words, words[1:]), *zip(words, words[1:], words[2:])])
+
+    def value(words, i):
+        a, b, cost = words[i - 1], words[i], 1
+        if i > 1:
+            if together[words[i - 2], a, b] > 1:
+                return (together[words[i - 2], a, b] - 1) / (together[words[i - 2], a] - 1)
+            cost = 0.4
         if together[a, b] > 1:
-            return (together[a, b] - 1) / max(seen[a] - 1, 1)
-        return 0.4 * max(seen[b] - 1, 0.5) / seen.total()
+            return cost * (together[a, b] - 1) / max(seen[a] - 1, 1)
+        return cost * 0.4 * max(seen[b] - 1, 0.5) / seen.total()
 
     expected = Counter()
     for doc_id, words in rows:
-        scores = [math.log10(value(*pair)) for pair in zip(words, words[1:])]
+        scores = [math.log10(value(words, i)) for i in range(1, len(words))]
         expected[doc_id, len(scores), round(sum(scores) / len(scores), 9) if scores else None] += 1
     found = language_model.score(docs.repartition(3)).collect()
     assert Counter((r.doc_id, r.n_pairs, None if r.score is None else round(r.score, 9)) for r in found) == expected
