@@ -21,9 +21,7 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of 1024 tokens, with a checksum of their ids."""
-    pieces = packing.pack(documents(spark, folder), tokenizer_path())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", "offset")
+    return packing.pack(documents(spark, folder), tokenizer_path(), content="ids_crc32")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

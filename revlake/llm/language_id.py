@@ -135,13 +135,16 @@ def train(docs: DataFrame, most_documents: int = 3000, most_words: int = 60_000,
           steps: int = 1500, batch: int = 512, seed: int = 3) -> Network:
     """Learn from the texts and languages of labelled documents (`text`, `lang`).
 
-    The network learns from at most so many documents, chosen by a hash of their texts, and
+    The network learns from at most so many different documents, chosen by a hash of their texts, and
     at most so many of their words, chosen by a hash likewise. Rows without text or language teach
     nothing; without any others, the network knows no language. All languages count alike,
     however many documents they have.
     """
     known = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    chosen = known.orderBy(F.xxhash64("text"), "lang").limit(most_documents)
+    # About twice as many are drawn first, so that no task has to rank whole tables.
+    share = min(1.0, 2 * most_documents / max(1, docs.where("lang IS NOT NULL").count()))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)) + 1)
+    chosen = known.where(drawn).dropDuplicates(["text", "lang"]).orderBy(F.xxhash64("text"), "lang").limit(most_documents)
     words = chosen.select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
     bare = F.btrim("word", F.lit(_EDGES)).alias("word")
     counted = words.select("lang", bare).where("word != ''").groupBy("word", "lang").count()

@@ -14,6 +14,8 @@ a group of copies by the row numbers. The terms' weights count all documents.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 from revlake.llm.storage import stored
 from revlake.llm.tokens import END_OF_DOCUMENT, share_tokenizer, shared_encoder, slices
 
-PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
-          "sequence_id long, offset long")
+_PIECES = ("doc_id long, start long, length long, {} {}, doc_tokens long, "
+           "sequence_id long, offset long")
+# What a piece can carry of its ids, given as little-endian bytes, 32 bits each.
+_CONTENTS = {"ids": ("binary", bytes), "ids_crc32": ("long", zlib.crc32)}
 # BM25's bound on what repeats of a term add.
 K1 = 1.2
 # Terms by which a rest finds its shard.
@@ -36,81 +40,97 @@ _FIRST_OF_RESTS = 1 << 60
 
 
 def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024,
-         shard_tokens: int = 1 << 20) -> DataFrame:
+         shard_tokens: int = 1 << 20, content: str = "ids") -> DataFrame:
     """One row per piece of a document (`doc_id`, `text`): where it starts in the
-    document, its ids (little-endian, 32 bits each), and its sequence and place there.
+    document, its `ids` (little-endian, 32 bits each) or their checksum `ids_crc32`,
+    and its sequence and place there.
 
     Each document ends with the end id; a null or empty text is that id alone.
     Rows are independent, so null or repeated ids and other columns do no harm.
     Shards hold about `shard_tokens` tokens, and at most about twice as many.
     """
-    encoded = stored(_encoded(docs, tokenizer_path), "encoded")
-    frequency = _document_frequencies(encoded)
+    pieces = _PIECES.format(content, _CONTENTS[content][0])
+    cut = stored(_cut(docs, tokenizer_path, window, content, pieces), "cut")
+    frequency = _document_frequencies(cut)
     rarity = _rarity(frequency)
-    waiting = encoded.agg(F.sum(F.col("doc_tokens") % window)).first()[0] or 0
+    waiting = cut.where("rest IS NOT NULL").agg(F.sum(F.col("doc_tokens") - F.col("start"))).first()[0] or 0
     tasks = min(waiting // shard_tokens + 1, MOST_TASKS)
 
-    def cut(batches):
-        packer = _Packer(window, TaskContext.get().partitionId() << 36)
-        for batch in slices(batches, column="ids"):
-            for row in batch.to_pylist():
-                packer.add_windows(row["doc_id"], _numbers(row["ids"], row["doc_tokens"]))
-            yield packer.take()
-
     def fill(batches):
-        packer = _Packer(window, _FIRST_OF_RESTS + (TaskContext.get().partitionId() << 36), rarity)
+        packer = _Packer(window, _FIRST_OF_RESTS + (TaskContext.get().partitionId() << 36), content, rarity)
         for batch in batches:
             for row in batch.to_pylist():
                 packer.add_rest(row["doc_id"], row["start"], _numbers(
-                    row["ids"], row["doc_tokens"] - row["start"]), row["doc_tokens"])
+                    row["rest"], row["doc_tokens"] - row["start"]), row["doc_tokens"])
                 if packer.waiting >= 2 * shard_tokens:
                     packer.close_shard()
             yield packer.take()
         packer.close_shard()
         yield packer.take()
 
-    windows = encoded.where(F.col("doc_tokens") >= window).mapInArrow(cut, PIECES)
-    rests = _routed(encoded.where(F.col("doc_tokens") % window > 0), window, frequency)
-    shards = rests.repartitionByRange(tasks, "route", "row").sortWithinPartitions("route", "row")
-    return windows.unionAll(shards.mapInArrow(fill, PIECES))
+    windows = cut.where("sequence_id IS NOT NULL").select(*_names(pieces))
+    shards = _routed(cut, frequency).repartitionByRange(tasks, "route", "row").sortWithinPartitions("route", "row")
+    return windows.unionAll(shards.mapInArrow(fill, pieces))
 
 
-def _encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each row's ids, in as few bytes as the vocabulary allows, and a number for the row."""
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _cut(docs: DataFrame, tokenizer_path: str, window: int, content: str, pieces: str) -> DataFrame:
+    """The whole windows of each document as finished pieces, and what is left of it as a row with
+    a number and the `rest` of its ids, in as few bytes as the vocabulary allows. Each task's last
+    row holds the number of its documents with each term, as `terms`."""
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    schema = f"{pieces}, row long, rest binary, terms binary"
 
     def run(batches):
         encoder, row = shared_encoder(tokenizer), TaskContext.get().partitionId() << 36
+        packer, seen = _Packer(window, row, content), np.zeros(1 << 16, np.int64)
         for batch in slices(batches):
             ids, ends = encoder.encode(batch.column("text"))
-            cells = [part.tobytes() for part in np.split(ids, ends[:-1])]
-            yield pa.record_batch([
-                batch.column("doc_id").cast(pa.int64()), pa.array(range(row, row + len(batch)), pa.int64()),
-                pa.array(np.diff(ends, prepend=0), pa.int64()), pa.array(cells, pa.binary())],
-                ["doc_id", "row", "doc_tokens", "ids"])
-            row += len(batch)
+            rests = []
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), np.split(ids, ends[:-1])):
+                terms = np.unique(own)
+                seen = np.pad(seen, (0, max(int(terms[-1]) + 1 - len(seen), 0)))
+                seen[terms] += 1
+                packer.add_windows(doc_id, own)
+                if start := len(own) % window:
+                    rests.append((doc_id, len(own) - start, len(own), row, own[-start:].tobytes()))
+                row += 1
+            yield _filled(packer.take(), schema)
+            columns = [pa.array(c, k) for c, k in zip(zip(*rests), [pa.int64()] * 4 + [pa.binary()])]
+            if rests:
+                yield _filled(pa.record_batch(columns, ["doc_id", "start", "doc_tokens", "row", "rest"]), schema)
+        if row & ((1 << 36) - 1):
+            yield _filled(pa.record_batch([pa.array([seen.tobytes()], pa.binary())], ["terms"]), schema)
+
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, row long, doc_tokens long, ids binary")
+
+def _filled(batch: pa.RecordBatch, schema: str) -> pa.RecordBatch:
+    """The batch with all columns of the schema, null where it has none."""
+    kinds = {"long": pa.int64(), "binary": pa.binary()}
+    fields = [column.split() for column in schema.split(", ")]
+    return pa.record_batch([batch.column(name) if name in batch.schema.names else pa.nulls(len(batch), kinds[kind])
+                            for name, kind in fields], [name for name, _ in fields])
 
 
 def _numbers(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, f"<u{len(data) // count}")
 
 
-def _document_frequencies(encoded: DataFrame) -> np.ndarray:
+def _document_frequencies(cut: DataFrame) -> np.ndarray:
     """How many documents hold each term."""
     def run(batches):
-        seen = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for data, count in zip(batch.column("ids").to_pylist(), batch.column("doc_tokens").to_pylist()):
-                terms = np.unique(_numbers(data, count))
-                seen = np.pad(seen, (0, max(int(terms[-1]) + 1 - len(seen), 0)))
-                seen[terms] += 1
-        terms = np.flatnonzero(seen)
-        yield pa.record_batch([pa.array(terms, pa.int64()), pa.array(seen[terms])], ["term", "n"])
+            for data in batch.column("terms").to_pylist():
+                seen = np.frombuffer(data, np.int64)
+                terms = np.flatnonzero(seen)
+                yield pa.record_batch([pa.array(terms, pa.int64()), pa.array(seen[terms])], ["term", "n"])
 
     # One row per term of the vocabulary.
-    counted = encoded.select("ids", "doc_tokens").mapInArrow(run, "term long, n long").groupBy("term").agg(
+    counted = cut.select("terms").where("terms IS NOT NULL").mapInArrow(run, "term long, n long").groupBy("term").agg(
         F.sum("n").alias("n")).collect()
     frequency = np.zeros(max([END_OF_DOCUMENT, *[row["term"] for row in counted]]) + 1, np.int64)
     for row in counted:
@@ -126,7 +146,7 @@ def _rarity(frequency: np.ndarray) -> np.ndarray:
     return np.maximum(np.log((total - frequency + 0.5) / (frequency + 0.5)), 0)
 
 
-def _routed(encoded: DataFrame, window: int, frequency: np.ndarray) -> DataFrame:
+def _routed(cut: DataFrame, frequency: np.ndarray) -> DataFrame:
     """What is left of each document after its whole windows, with a `route` to sort it by."""
     # A term of a single document leads to no other.
     telling = np.where(frequency > 1, _rarity(frequency), 0)
@@ -140,23 +160,19 @@ def _routed(encoded: DataFrame, window: int, frequency: np.ndarray) -> DataFrame
         return np.sort(places[terms[best[weights[best] > 0]]]).tobytes()
 
     def run(batches):
-        for batch in slices(batches, column="ids"):
-            rows = []
-            for row in batch.to_pylist():
-                ids = _numbers(row["ids"], row["doc_tokens"])
-                start = len(ids) - len(ids) % window
-                rest = ids[start:]
-                rows.append((row["doc_id"], row["row"], start, len(ids), rest.tobytes(), route(rest)))
-            kinds = [pa.int64()] * 4 + [pa.binary()] * 2
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                  ["doc_id", "row", "start", "doc_tokens", "ids", "route"])
+        for batch in batches:
+            sizes = (batch.column("doc_tokens").to_numpy() - batch.column("start").to_numpy()).tolist()
+            routes = [route(_numbers(data, size)) for data, size in zip(batch.column("rest").to_pylist(), sizes)]
+            yield pa.record_batch([*batch.columns, pa.array(routes, pa.binary())], [*batch.schema.names, "route"])
 
-    return encoded.mapInArrow(run, "doc_id long, row long, start long, doc_tokens long, ids binary, route binary")
+    return cut.where("rest IS NOT NULL").select("doc_id", "row", "start", "doc_tokens", "rest").mapInArrow(
+        run, "doc_id long, row long, start long, doc_tokens long, rest binary, route binary")
 
 
 class _Packer:
-    def __init__(self, window: int, first_sequence: int, rarity: np.ndarray | None = None):
+    def __init__(self, window: int, first_sequence: int, content: str, rarity: np.ndarray | None = None):
         self.window, self.sequence, self.rarity = window, first_sequence, rarity
+        self.content, self.read = content, _CONTENTS[content][1]
         self.waiting, self.rests, self.rows = 0, [], []
 
     def add_windows(self, doc_id: int | None, ids: np.ndarray) -> None:
@@ -171,7 +187,7 @@ class _Packer:
         """One sequence of pieces (doc_id, start, ids, tokens of the document)."""
         offset = 0
         for doc_id, start, ids, total in pieces:
-            self.rows.append((doc_id, start, len(ids), ids.astype("<u4").tobytes(), total,
+            self.rows.append((doc_id, start, len(ids), self.read(ids.astype("<u4")), total,
                               self.sequence, offset))
             offset += len(ids)
         self.sequence += 1
@@ -179,8 +195,8 @@ class _Packer:
     def take(self) -> pa.RecordBatch:
         rows, self.rows = self.rows, []
         columns = list(zip(*rows)) or [()] * 7
-        kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
-        names = [column.split()[0] for column in PIECES.split(", ")]
+        kinds = [pa.int64()] * 3 + [pa.binary() if self.content == "ids" else pa.int64()] + [pa.int64()] * 3
+        names = _names(_PIECES.format(self.content, ""))
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     def close_shard(self) -> None:

@@ -273,5 +273,7 @@ def fetch(spark: SparkSession, store: TokenStore, keys: DataFrame,
                     if found.column("doc_id")[0].as_py() == place["doc_id"]:
                         yield found
 
-    places = locate(spark, store, keys).repartition("shard").sortWithinPartitions("shard", "offset")
+    # A fixed number of tasks: a place is small, but its document may not be.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = locate(spark, store, keys).repartition(tasks, "shard").sortWithinPartitions("shard", "offset")
     return places.mapInArrow(run, _schema(read))
