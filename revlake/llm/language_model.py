@@ -25,9 +25,12 @@ from revlake.llm.tokens import slices
 BACKOFF = 0.4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of text in a block; a longer document is a block of its own.
-BLOCK = 16 << 20
+BLOCK = 24 << 20
 # Words of the corpus for each part of the count table, beyond the first parts.
 WORDS_A_PART, LEAST_PARTS = 1_000_000, 200
+# Bits that tell the n-grams of a part apart. A part holds a few million of them at any size of
+# the corpus, so about one in a million shares its bits with another and gets their common count.
+GRAM_BITS = 41
 
 
 def blocks(docs: DataFrame) -> DataFrame:
@@ -71,9 +74,20 @@ def _grams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([words, pairs, triples]), np.concatenate(inside), owner
 
 
+def _steps(places: np.ndarray) -> bytes:
+    """Rising numbers as the steps between them, which need fewer bytes."""
+    steps = np.diff(places, prepend=np.uint64(0))
+    return steps.astype("<u4" if steps.max() < 1 << 32 else "<u8").tobytes()
+
+
+def _places(steps: bytes, count: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, f"<u{len(steps) // count}"), dtype=np.uint64)
+
+
 def _ask(parts: int):
     """Each block's distinct n-grams with their counts there, by part of the count table."""
-    width = np.uint64((1 << 64) // parts + 1)
+    width = (1 << 64) // parts + 1
+    shift, width = np.uint64(max(width.bit_length() - GRAM_BITS, 0)), np.uint64(width)
 
     def run(batches):
         for batch in batches:
@@ -83,9 +97,10 @@ def _ask(parts: int):
                 counts = counts.astype(np.int32)
                 part, starts = np.unique(distinct // width, return_index=True)
                 offsets = pa.array(np.append(starts, len(distinct)).astype(np.int32))
+                places = (distinct % width) >> shift
                 yield pa.record_batch([
                     part.astype(np.int32), pa.array([block["block"]] * len(part), pa.string()),
-                    pa.ListArray.from_arrays(offsets, distinct.view(np.int64)),
+                    pa.array([_steps(own) for own in np.split(places, starts[1:])], pa.binary()),
                     pa.ListArray.from_arrays(offsets, counts)], ["part", "block", "grams", "counts"])
 
     return run
@@ -93,8 +108,8 @@ def _ask(parts: int):
 
 def _count(asked: pa.Table) -> pa.Table:
     """What a part of the count table answers to each block, in the order of its n-grams."""
-    sizes = pc.list_value_length(asked["grams"]).to_numpy()
-    grams = pc.list_flatten(asked["grams"]).to_numpy()
+    sizes = pc.list_value_length(asked["counts"]).to_numpy()
+    grams = np.concatenate([_places(own, n) for own, n in zip(asked["grams"].to_pylist(), sizes)])
     _, place = np.unique(grams, return_inverse=True)
     totals = np.bincount(place, pc.list_flatten(asked["counts"]).to_numpy()).astype(np.int64)[place]
     answers = [pa.compress(own, "zstd", asbytes=True) for own in np.split(totals, np.cumsum(sizes)[:-1])]
@@ -141,7 +156,7 @@ def score(docs: DataFrame) -> DataFrame:
     encoded = stored(blocks(docs), "blocks")
     total = encoded.agg(F.sum("n_words")).first()[0] or 0
     parts = LEAST_PARTS + total // WORDS_A_PART
-    asked = encoded.mapInArrow(_ask(parts), "part int, block string, grams array<long>, counts array<int>")
+    asked = encoded.mapInArrow(_ask(parts), "part int, block string, grams binary, counts array<int>")
     answers = asked.groupBy("part").applyInArrow(_count, "block string, part int, totals binary, size int")
     return encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score(total), "doc_id long, n_pairs long, score double")
