@@ -25,7 +25,7 @@ from revlake.llm.tokens import slices
 BACKOFF = 0.4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of text in a block; a longer document is a block of its own.
-BLOCK = 16 << 20
+BLOCK = 24 << 20
 # Words of the corpus for each part of the count table, beyond the first parts.
 WORDS_A_PART, LEAST_PARTS = 1_000_000, 200
 # Bits that tell the n-grams of a part apart. A part holds a few million of them at any size of
