@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revlake.session import new_work_dir
@@ -17,5 +19,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by_key(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Like `stored`, in buckets by a key: later groupings by it don't shuffle the table again."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{purpose}_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key)
+     .option("path", new_work_dir(spark, purpose)).saveAsTable(name))
+    return spark.table(name)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")

@@ -208,6 +208,49 @@ def test_a_text_that_repeats_itself_keeps_one_occurrence(spark):
     assert [(r.start, r.end) for r in found] == [(len(" ".join(text.split()[:27])) + 1, len(text))]
 
 
+def plain_passages(rows, least_words):
+    """Spans of words in windows or lines that stand at a lower place, too, by comparing words."""
+    units, words = [], []
+    for row, (doc_id, text) in enumerate(rows):
+        found = list(re.finditer(r"\S+", text or ""))
+        own = [match.group().lower() for match in found]
+        line = [text[:match.start()].count("\n") for match in found]
+        words.append(found)
+        rank = (doc_id is not None, doc_id or 0)
+        for n in range(len(own) - least_words + 1):
+            units.append((("window", *own[n:n + least_words]), rank, n, least_words, row))
+        for n in (n for n in range(len(own)) if n == 0 or line[n] > line[n - 1]):
+            size = line.count(line[n])
+            units.append((("line", *own[n:n + size]), rank, n, size, row))
+    lowest = {}
+    for key, rank, n, *_ in units:
+        lowest[key] = min(lowest.get(key, (rank, n)), (rank, n))
+    spans = set()
+    for row, (doc_id, _) in enumerate(rows):
+        later = sorted((n, n + size) for key, rank, n, size, at in units
+                       if at == row and (rank != lowest[key][0] or n >= lowest[key][1] + size))
+        runs = []
+        for n, stop in later:
+            if runs and n <= runs[-1][1]:
+                runs[-1][1] = max(runs[-1][1], stop)
+            else:
+                runs.append([n, stop])
+        spans |= {(doc_id, words[row][n].start(), words[row][stop - 1].end(), stop - n) for n, stop in runs}
+    return spans
+
+
+def test_repeated_passages_equal_a_plain_search(spark):
+    # Made up for the test: few different words, so passages and lines repeat at all lengths.
+    random = np.random.default_rng(3)
+    pieces = [" ".join(random.choice(list("abcdefgh"), 9)) for _ in range(12)]
+    rows = [(int(k) if k % 9 else None, "".join(
+        str(random.choice(pieces))[:random.integers(1, 18)] + random.choice([" ", "  ", "\n", " \n\n"])
+        for _ in range(random.integers(0, 9)))) for k in random.integers(0, 60, 80)]
+    rows += [rows[5], (3, None), (4, " \n ")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), 6)
+    assert {(r.doc_id, r.start, r.end, r.n_words) for r in found.collect()} == plain_passages(rows, 6)
+
+
 def test_language_model_prefers_usual_pairs(spark, none):
     rows = [(i, "the cat sat on the mat") for i in range(5)] + [(9, "mat the on sat cat the"), (10, None)]
     scores = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
