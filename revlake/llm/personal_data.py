@@ -189,31 +189,31 @@ def _tree(node):
     return split.featureIndex(), split.threshold(), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def fit_spans(proposed: DataFrame, most_rows: int = 20_000, recall: float = 0.98) -> SpanModel:
-    """Fit the trees on at most so many proposals and set each kind's threshold.
+def fit_spans(proposed: DataFrame, recall: float = 0.98) -> SpanModel:
+    """Fit the trees on all proposals and set each kind's threshold.
 
-    The sample is one proposal for each of `most_rows` ranges of a hash of text and place. A
+    Proposals that look the same to the trees are one row, weighted by their number. A
     threshold lets the given share of a kind's evident proposals pass, or fewer where more than
     the rest of the others would. A kind without evident proposals accepts none. If all are evident,
     there is nothing to tell apart, and all are accepted.
     """
-    drawn = F.xxhash64("text", "span.start", "span.kind")
-    rows = proposed.select("text", F.explode("proposals").alias("span")).select(drawn.alias("drawn"), "span")
-    sample = rows.groupBy(F.pmod("drawn", F.lit(most_rows)).alias("range")).agg(F.min_by(
-        "span", F.struct("drawn", "span.start", "span.kind")).alias("span")).select(
+    formats = proposed.select(F.explode("proposals").alias("span")).groupBy(
         F.col("span.evident").cast("double").alias("label"),
-        *[F.col(f"span.{name}").cast("double").alias(name) for name in _FORMAT])
-    sample = stored(sample, "proposals")
-    found = {(row["kind"], row["label"]) for row in sample.select("kind", "label").distinct().collect()}
+        *[F.col(f"span.{name}").cast("double").alias(name) for name in _FORMAT]).agg(F.count("*").alias("n"))
+    # In a fixed order, so that another fit adds up the same way.
+    formats = stored(formats.sortWithinPartitions("label", *_FORMAT), "formats")
+    found = {(row["kind"], row["label"]) for row in formats.select("kind", "label").distinct().collect()}
     if len({label for _, label in found}) < 2:
         return SpanModel((), {int(kind): 0.0 for kind, label in found if label})
-    vectors = VectorAssembler(inputCols=list(_FORMAT), outputCol="format").transform(sample)
-    fitted = GBTClassifier(featuresCol="format", labelCol="label", maxIter=10, maxDepth=4, seed=7).fit(vectors)
+    vectors = VectorAssembler(inputCols=list(_FORMAT), outputCol="format").transform(formats)
+    # With a bin for each value, all values are tried as splits.
+    fitted = GBTClassifier(featuresCol="format", labelCol="label", weightCol="n", maxIter=10, maxDepth=4, maxBins=1024,
+                           seed=7).fit(vectors)
     trees = tuple((weight, _tree(tree._java_obj.rootNode())) for weight, tree in
                   zip(fitted.treeWeights, fitted.trees))
     margin = SpanModel(trees, {}).margin(F.struct(*_FORMAT)).alias("margin")
-    of = lambda label, share: F.percentile(F.when(F.col("label") == label, F.col("margin")), F.lit(share))
-    least = sample.select("kind", "label", margin).groupBy("kind").agg(
+    of = lambda label, share: F.percentile(F.when(F.col("label") == label, F.col("margin")), F.lit(share), F.col("n"))
+    least = formats.select("kind", "label", "n", margin).groupBy("kind").agg(
         of(1, 1 - recall).alias("evident"), of(0, recall).alias("others")).where("evident IS NOT NULL").collect()
     return SpanModel(trees, {int(row["kind"]): max(row["evident"], row["others"] or row["evident"]) for row in least})
 

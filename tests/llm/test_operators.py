@@ -159,6 +159,14 @@ def test_personal_data_in_other_spellings(spark):
     assert sum(map(len, (kinds[k] for k, _ in clean))) <= 5
 
 
+def test_a_single_phone_number_among_many_addresses(spark):
+    # Made up for the test: the model must learn from the one number, too.
+    rows = [(k, " ".join(f"10.{k}.0.{i}" for i in range(200))) for k in range(200)]
+    table = spark.createDataFrame(rows + [(200, "Call 1-555-123-4567.")], "doc_id long, text string")
+    found = personal_data.find_personal_data(table).where("doc_id = 200").first()
+    assert [(s.start, s.end, personal_data.KINDS[s.kind]) for s in found.spans] == [(5, 19, "phone")]
+
+
 def test_personal_data_in_long_texts(spark):
     # Made up for the test: an endless word, and very many addresses.
     addresses = " ".join(f"10.0.{k % 250}.{k // 250}" for k in range(10_000))
