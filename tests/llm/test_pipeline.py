@@ -31,3 +31,11 @@ def test_pipeline_with_clashing_columns(spark, scratch_dir):
     assert last.n_chars == len(last.text)
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} == {1, 2, 6}
+
+
+def test_redaction_learns_from_every_document(spark, scratch_dir):
+    # Made up for the test: one phone number among very many addresses.
+    rows = [(k, " ".join(f"10.{k}.0.{i}" for i in range(200))) for k in range(200)]
+    docs = spark.createDataFrame(rows + [(200, "Call 1-555-123-4567.")], "doc_id long, text string")
+    redacted = corpus_pipeline.redact_personal_data(spark, docs, scratch_dir)
+    assert redacted.where("doc_id = 200").first().text == "Call [PHONE]."
