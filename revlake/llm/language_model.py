@@ -31,6 +31,8 @@ WORDS_A_PART, LEAST_PARTS = 1_000_000, 200
 # Bits that tell the n-grams of a part apart. A part holds a few million of them at any size of
 # the corpus, so about one in a million shares its bits with another and gets their common count.
 GRAM_BITS = 41
+# A block's n-grams are sorted in so many ranges of hashes, one by one, to need little memory.
+RANGES = 8
 
 
 def blocks(docs: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def blocks(docs: DataFrame) -> DataFrame:
             distinct = coded.dictionary.to_numpy(zero_copy_only=False)
             codes = coded.indices.to_numpy().astype(np.int32)
             filled = (distinct != "")[codes]
-            ends = np.concatenate([[0], np.cumsum(filled)])[words.offsets.to_numpy()[1:]]
+            ends = words.offsets.to_numpy()[1:]
+            ends = ends - np.searchsorted(np.flatnonzero(~filled), ends)
             hashes = pd.util.hash_array(distinct, categorize=False).astype(np.int64)
             codes = codes[filled]
             yield pa.record_batch([
@@ -65,13 +68,33 @@ def _unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
 def _grams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of a block's words, word pairs and triples, in this order, whether each lies
     in one document, and the document of each word. An n-gram at i begins with the word i."""
-    codes = _unpack(block["codes"], block["n_words"], np.int32)
-    words = np.array(block["vocabulary"], np.int64).view(np.uint64)[codes]
-    owner = np.repeat(np.arange(len(block["ends"])), np.diff(block["ends"], prepend=0))
-    pairs = words[:-1] * _FACTOR + words[1:]
-    triples = (pairs[:-1] ^ (pairs[:-1] >> np.uint64(29))) * _FACTOR + words[2:]
-    inside = [np.ones(len(words), bool), owner[:-1] == owner[1:], owner[:-2] == owner[2:]]
-    return np.concatenate([words, pairs, triples]), np.concatenate(inside), owner
+    codes, size = _unpack(block["codes"], block["n_words"], np.int32), block["n_words"]
+    grams = np.empty(size + max(size - 1, 0) + max(size - 2, 0), np.uint64)
+    words, pairs, triples = np.split(grams, [size, size + max(size - 1, 0)])
+    words[:] = np.array(block["vocabulary"], np.int64).view(np.uint64)[codes]
+    np.multiply(words[:-1], _FACTOR, out=pairs)
+    pairs += words[1:]
+    np.right_shift(pairs[:-1], np.uint64(29), out=triples)
+    triples ^= pairs[:-1]
+    triples *= _FACTOR
+    triples += words[2:]
+    owner = np.repeat(np.arange(len(block["ends"]), dtype=np.int32), np.diff(block["ends"], prepend=0))
+    inside = [np.ones(size, bool), owner[:-1] == owner[1:], owner[:-2] == owner[2:]]
+    return grams, np.concatenate(inside), owner
+
+
+def _width(parts: int) -> int:
+    """How many hashes belong to each part of the count table."""
+    return (1 << 64) // parts + 1
+
+
+def _by_range(grams: np.ndarray, inside: np.ndarray, parts: int):
+    """The n-grams' places by ranges of their hashes, with the parts of each range."""
+    several = parts // RANGES + 1
+    for first in range(0, parts, several):
+        low, high = first * _width(parts), min((first + several) * _width(parts), 1 << 64) - 1
+        yield range(first, first + several), np.flatnonzero(
+            inside & (grams >= np.uint64(low)) & (grams <= np.uint64(high)))
 
 
 def _steps(places: np.ndarray) -> bytes:
@@ -86,24 +109,27 @@ def _places(steps: bytes, count: int) -> np.ndarray:
 
 def _ask(parts: int):
     """Each block's distinct n-grams with their counts there, by part of the count table."""
-    width = (1 << 64) // parts + 1
+    width = _width(parts)
     shift, width = np.uint64(max(width.bit_length() - GRAM_BITS, 0)), np.uint64(width)
 
+    def ask(name: str, grams: np.ndarray) -> pa.RecordBatch:
+        distinct, counts = np.unique(grams, return_counts=True)
+        part, starts = np.unique(distinct // width, return_index=True)
+        offsets = pa.array(np.append(starts, len(distinct)).astype(np.int32))
+        places = (distinct % width) >> shift
+        return pa.record_batch([
+            part.astype(np.int32), pa.array([name] * len(part), pa.string()),
+            pa.array([_steps(own) for own in np.split(places, starts[1:])], pa.binary()),
+            pa.ListArray.from_arrays(offsets, counts.astype(np.int32))], ["part", "block", "grams", "counts"])
+
     def run(batches):
         for batch in batches:
-            for block in batch.to_pylist():
+            for k in range(len(batch)):
+                block = batch.slice(k, 1).to_pylist()[0]
                 grams, inside, _ = _grams(block)
-                distinct, counts = np.unique(grams[inside], return_counts=True)
-                if not len(distinct):
-                    continue
-                counts = counts.astype(np.int32)
-                part, starts = np.unique(distinct // width, return_index=True)
-                offsets = pa.array(np.append(starts, len(distinct)).astype(np.int32))
-                places = (distinct % width) >> shift
-                yield pa.record_batch([
-                    part.astype(np.int32), pa.array([block["block"]] * len(part), pa.string()),
-                    pa.array([_steps(own) for own in np.split(places, starts[1:])], pa.binary()),
-                    pa.ListArray.from_arrays(offsets, counts)], ["part", "block", "grams", "counts"])
+                for _, places in _by_range(grams, inside, parts):
+                    if len(places):
+                        yield ask(block["block"], grams[places])
 
     return run
 
@@ -119,15 +145,18 @@ def _count(asked: pa.Table) -> pa.Table:
                     ["block", "part", "totals", "size"])
 
 
-def _score(total: int):
+def _score(total: int, parts: int):
     """Look up a block's n-grams in the answers, and sum up each document's scores."""
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         block = blocks.to_pylist()[0]
         grams, inside, owner = _grams(block)
-        _, place = np.unique(grams[inside], return_inverse=True)
-        totals = [_unpack(a["totals"], a["size"], np.int64) for a in answers.sort_by("part").to_pylist()]
+        answers = answers.sort_by("part").to_pylist()
         seen = np.zeros(len(grams), np.int64)
-        seen[inside] = np.concatenate([np.zeros(0, np.int64), *totals])[place]
+        for own, places in _by_range(grams, inside, parts):
+            totals = [_unpack(a["totals"], a["size"], np.int64) for a in answers if a["part"] in own]
+            if totals:
+                seen[places] = np.concatenate(totals)[np.unique(grams[places], return_inverse=True)[1]]
+        del grams
         size = block["n_words"]
         words, pairs, triples = seen[:size], seen[size:2 * size - 1], seen[2 * size - 1:]
         # Each word after a document's first is foretold by the two words before it, where there
@@ -161,4 +190,4 @@ def score(docs: DataFrame) -> DataFrame:
     asked = encoded.mapInArrow(_ask(parts), "part int, block string, grams binary, counts array<int>")
     answers = asked.groupBy("part").applyInArrow(_count, "block string, part int, totals binary, size int")
     return encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(total), "doc_id long, n_pairs long, score double")
+        _score(total, parts), "doc_id long, n_pairs long, score double")

@@ -4,9 +4,11 @@ import math
 import os
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -289,6 +291,32 @@ def test_language_model_scores_equal_plain_counts(docs):
     assert Counter((r.doc_id, r.n_pairs, None if r.score is None else round(r.score, 9)) for r in found) == expected
 
 
+def test_language_model_needs_little_memory_for_a_block():
+    # Made up for the test: a block of two documents with random words.
+    size, parts = 400_000, 40
+    draw = np.random.default_rng(1)
+    codes = (draw.random(size) ** 4 * 20_000).astype(np.int32)
+    hashes = draw.integers(-1 << 63, (1 << 63) - 1, 20_000)
+    block = pa.RecordBatch.from_pylist([{
+        "block": "b", "doc_ids": [1, 2], "ends": [size // 3, size], "vocabulary": hashes.tolist(),
+        "codes": pa.compress(codes, "zstd", asbytes=True), "n_words": size}])
+
+    def bytes_a_word(work):
+        tracemalloc.start()
+        result = work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return result, peak / size
+
+    asked, _ = bytes_a_word(lambda: list(language_model._ask(parts)(iter([block]))))
+    _, asking = bytes_a_word(lambda: sum(len(part) for part in language_model._ask(parts)(iter([block]))))
+    parts_asked = pa.Table.from_batches(asked)
+    answers = pa.concat_tables([language_model._count(parts_asked.slice(k, 1)) for k in range(len(parts_asked))])
+    scores, scoring = bytes_a_word(lambda: language_model._score(size, parts)(pa.Table.from_batches([block]), answers))
+    assert scores["n_pairs"].to_pylist() == [size // 3 - 1, size - size // 3 - 1]
+    assert asking < 80 and scoring < 110
+
+
 def test_shingle_sketches_fill_every_coordinate():
     for n in (1, 3, 500):
         cells = near_duplicates.sketch(np.arange(n, dtype=np.uint64) + np.uint64(5), np.zeros(n, np.int64), 1)
