@@ -33,6 +33,8 @@ _CONTENTS = {"ids": ("binary", bytes), "ids_crc32": ("long", zlib.crc32)}
 K1 = 1.2
 # Terms by which a rest finds its shard.
 ROUTE_TERMS = 8
+# Neighbours that are ranked first; all others only if these don't fill a window.
+BEST = 32
 # Beyond so many tasks, each one fills several shards.
 MOST_TASKS = 10_000
 # Sequences of rests are numbered from here, those of whole windows from 0.
@@ -89,11 +91,10 @@ def _cut(docs: DataFrame, tokenizer_path: str, window: int, content: str, pieces
         packer, seen = _Packer(window, row, content), np.zeros(1 << 16, np.int64)
         for batch in slices(batches):
             ids, ends = encoder.encode(batch.column("text"))
-            rests = []
+            counts = _holders(ids, ends, len(seen))
+            counts[:len(seen)] += seen
+            seen, rests = counts, []
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), np.split(ids, ends[:-1])):
-                terms = np.unique(own)
-                seen = np.pad(seen, (0, max(int(terms[-1]) + 1 - len(seen), 0)))
-                seen[terms] += 1
                 packer.add_windows(doc_id, own)
                 if start := len(own) % window:
                     rests.append((doc_id, len(own) - start, len(own), row, own[-start:].tobytes()))
@@ -108,6 +109,16 @@ def _cut(docs: DataFrame, tokenizer_path: str, window: int, content: str, pieces
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _holders(ids: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """How many of the documents, given by where their ids end, hold each term. There are at least `size` counts."""
+    # A stable order keeps a document's equal ids together.
+    order = np.argsort(ids, kind="stable")
+    terms, owner = ids[order], np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))[order]
+    fresh = np.ones(len(ids), bool)
+    fresh[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
+    return np.bincount(terms[fresh], minlength=size)
+
+
 def _filled(batch: pa.RecordBatch, schema: str) -> pa.RecordBatch:
     """The batch with all columns of the schema, null where it has none."""
     kinds = {"long": pa.int64(), "binary": pa.binary()}
@@ -270,6 +281,12 @@ class Bm25:
         at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
         scores = np.bincount(self._items[at], self._weights[at], len(unused))
         free = np.flatnonzero(unused)
-        ranked = free[np.argsort(-scores[free], kind="stable")]
+        scores = -scores[free]
+        if len(free) > BEST:
+            # Mostly the best few fill the room, and the others need no order.
+            best = np.flatnonzero(scores <= np.partition(scores, BEST - 1)[BEST - 1])
+            if self.sizes[free[best]].sum() >= room:
+                free, scores = free[best], scores[best]
+        ranked = free[np.argsort(scores, kind="stable")]
         enough = int(np.searchsorted(np.cumsum(self.sizes[ranked]), room)) + 1
         return ranked[:enough].tolist()

@@ -73,6 +73,29 @@ def test_packing_joins_similar_documents_from_all_over_the_table(spark):
     assert mixed <= len(together) / 10
 
 
+def test_packing_counts_the_terms_of_many_short_documents_at_once(spark):
+    texts = spark.range(0, 200_000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text"))
+    cut = packing._cut(texts, TOKENIZER, 1024, "ids", packing._PIECES.format("ids", "binary"))
+    started = time.monotonic()
+    frequency = packing._document_frequencies(cut)
+    took = time.monotonic() - started
+    assert {k: int(frequency[k]) for k in np.flatnonzero(frequency)} == dict.fromkeys(token_ids("a few words"), 200_000)
+    assert took < 12, took
+
+
+def test_packing_ranks_the_best_neighbours_like_all():
+    draw = np.random.default_rng(2)
+    texts = [draw.integers(1, 60, draw.integers(1, 30)) for _ in range(300)]
+    index, unused = packing.Bm25(texts, draw.random(60)), draw.random(300) < 0.7
+    terms = [set(ids.tolist()) for ids in texts]
+    everyone = index.neighbours(0, unused, 10 ** 6)
+    assert sorted(everyone) == np.flatnonzero(unused).tolist()
+    assert terms[everyone[0]] & terms[0]
+    for room in (0, 1, 40, 200, 450, 2000):
+        enough = next(n for n in range(1, 301) if sum(len(texts[k]) for k in everyone[:n]) >= room)
+        assert index.neighbours(0, unused, room) == everyone[:enough]
+
+
 def test_token_store_round_trip(spark, docs):
     store = token_store.write_store(docs, TOKENIZER)
     read = token_store.fetch(spark, store, docs).orderBy("shard", "offset").collect()
