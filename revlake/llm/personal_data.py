@@ -41,6 +41,9 @@ _VERSION = r"(?i)(?:version|release|section|chapter|\bv)\W*$"
 # What a text must hold for any match, tested before the patterns.
 _NEEDS = {"email": r"@|\(at\)|\[at\]", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": "[0-9]"}
 _AROUND = 16
+# The trees try every value as a split while there are no more formats than the square of this,
+# and only the values of a sample beyond. It is the largest whose square is a 32-bit integer.
+MOST_BINS = 46_340
 
 
 def _running_ends(sizes: Column) -> Column:
@@ -206,9 +209,8 @@ def fit_spans(proposed: DataFrame, recall: float = 0.98) -> SpanModel:
     if len({label for _, label in found}) < 2:
         return SpanModel((), {int(kind): 0.0 for kind, label in found if label})
     vectors = VectorAssembler(inputCols=list(_FORMAT), outputCol="format").transform(formats)
-    # With a bin for each value, all values are tried as splits.
-    fitted = GBTClassifier(featuresCol="format", labelCol="label", weightCol="n", maxIter=10, maxDepth=4, maxBins=1024,
-                           seed=7).fit(vectors)
+    fitted = GBTClassifier(featuresCol="format", labelCol="label", weightCol="n", maxIter=10, maxDepth=4,
+                           maxBins=MOST_BINS, seed=7).fit(vectors)
     trees = tuple((weight, _tree(tree._java_obj.rootNode())) for weight, tree in
                   zip(fitted.treeWeights, fitted.trees))
     margin = SpanModel(trees, {}).margin(F.struct(*_FORMAT)).alias("margin")

@@ -192,6 +192,20 @@ def test_a_single_phone_number_among_many_addresses(spark):
     assert [(s.start, s.end, personal_data.KINDS[s.kind]) for s in found.spans] == [(5, 19, "phone")]
 
 
+def test_rare_formats_among_very_many(spark):
+    # Made up for the test: four evident proposals, each with a mark of its own, among 1.5 million formats.
+    marks = ["plus", "joined_before", "calling", "version"]
+    values = {name: F.lit(0.0) for name in personal_data._FORMAT} | {
+        "size": F.col("id") % 120, "digits": F.floor(F.col("id") / 120) % 120, "marks": F.floor(F.col("id") / 14_400),
+        **{name: (F.col("id") == 300_000 * k + 7_260).cast("int") for k, name in enumerate(marks)}}
+    evident = F.col("id").isin([300_000 * k + 7_260 for k in range(len(marks))])
+    span = F.struct(evident.alias("evident"), *[value.cast("double").alias(name) for name, value in values.items()])
+    proposed = spark.range(1_500_000).select(F.array(span).alias("proposals"))
+    model = personal_data.fit_spans(proposed)
+    accepted = proposed.select(F.explode("proposals").alias("span")).where(model.accepts(F.col("span")))
+    assert accepted.groupBy("span.evident").count().collect() == [(True, len(marks))]
+
+
 def test_personal_data_in_long_texts(spark):
     # Made up for the test: an endless word, and very many addresses.
     addresses = " ".join(f"10.0.{k % 250}.{k // 250}" for k in range(10_000))
